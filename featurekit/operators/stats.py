@@ -77,3 +77,53 @@ def zscore(value: str, mean: str, stddev: str):
     v = finite_or_null(value)
     sd = F.col(stddev)
     return F.when((sd.isNotNull()) & (sd != 0), (v - F.col(mean)) / sd)
+
+
+# Exact sums use decimals with 18 fractional digits: values up to 1e20.
+EXACT_SUM_TYPE = "decimal(38,18)"
+
+
+def exact_mean_sd(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """Per group: mean and sample standard deviation of each column, in
+    columns ``<c>__mean`` and ``<c>__sd``, that do not depend on row order or
+    partitioning.
+
+    Floating-point sums change in their last bits with the order rows are
+    added, and scaled features inherit that noise; a neighbour search on them
+    could then rank near-ties differently from run to run.  Here the sums are
+    exact decimal sums and each statistic is rounded to a double once:
+    the mean from the exact sum of values, the deviation from the exact sum
+    of squared deviations from that mean (a second pass joined to the means,
+    which are one row per group).  Columns must hold finite values below
+    1e20; NULLs are ignored.
+    """
+    first = df.groupBy(*keys).agg(
+        *[F.count(c).alias(f"{c}__n") for c in columns],
+        *[F.sum(F.col(c).cast(EXACT_SUM_TYPE)).alias(f"{c}__sum") for c in columns],
+    )
+    means = first.select(
+        *keys,
+        *[F.col(f"{c}__n") for c in columns],
+        *[(F.col(f"{c}__sum").cast("double") / F.col(f"{c}__n")).alias(f"{c}__mean") for c in columns],
+    )
+    joined = df.crossJoin(F.broadcast(means)) if not keys else df.join(F.broadcast(means), list(keys))
+    second = joined.groupBy(*keys).agg(
+        *[F.first(f"{c}__n").alias(f"{c}__n") for c in columns],
+        *[F.first(f"{c}__mean").alias(f"{c}__mean") for c in columns],
+        *[
+            F.sum(((F.col(c) - F.col(f"{c}__mean")) * (F.col(c) - F.col(f"{c}__mean"))).cast(EXACT_SUM_TYPE)).alias(
+                f"{c}__ss"
+            )
+            for c in columns
+        ],
+    )
+    return second.select(
+        *keys,
+        *[F.col(f"{c}__mean") for c in columns],
+        *[
+            F.when(F.col(f"{c}__n") >= 2, F.sqrt(F.col(f"{c}__ss").cast("double") / (F.col(f"{c}__n") - 1))).alias(
+                f"{c}__sd"
+            )
+            for c in columns
+        ],
+    )
