@@ -1,0 +1,83 @@
+"""Approximate k-nearest neighbours by an inverted file of k-means cells.
+
+The space is cut into cells around centres fitted by k-means on a bounded
+sample.  Every candidate is filed under its nearest centre; every query
+searches the ``n_probe`` cells whose centres are nearest to it, with the
+exact tiled kernel inside each cell.  Work drops from ``n^2`` to about
+``n^2 * n_probe / n_cells`` distance evaluations, and every reported
+distance is the true distance of its pair.  Queries that find no candidate
+in their probed cells (rare) are searched exactly against all candidates,
+so every query with at least one admissible candidate gets results.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from featurekit.operators.neighbours import nearest_neighbours
+
+# Rows used to fit the cell centres: enough for stable centres, a bound
+# that does not grow with the table.
+FIT_SAMPLE_ROWS = 200_000
+
+
+def _probe_cells(features: str, centres, n_probe: int):
+    """Array of the ``n_probe`` nearest cell ids, nearest first."""
+    f = F.col(features)
+    entries = []
+    for i, c in enumerate(centres):
+        total = None
+        for j, v in enumerate(c):
+            d = f[j] - F.lit(float(v))
+            total = d * d if total is None else total + d * d
+        entries.append(F.struct(total.alias("sq"), F.lit(i).alias("cell")))
+    ranked = F.array_sort(F.array(*entries))
+    return F.transform(F.slice(ranked, 1, n_probe), lambda e: e["cell"])
+
+
+def approx_nearest_neighbours(
+    rows: DataFrame,
+    k: int,
+    *,
+    row_id: str,
+    features: str = "features",
+    n_cells: int | None = None,
+    n_probe: int = 3,
+    seed: int = 1,
+) -> DataFrame:
+    """Approximate ``k`` nearest other rows of every row (self excluded).
+
+    Returns ``row_id, rank, neighbour_id, distance``; ranks order by
+    distance, then neighbour id, among the candidates found.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
+    n = rows.count()
+    if n_cells is None:
+        n_cells = max(1, min(1024, int(math.sqrt(n) / 4)))
+    fraction = min(1.0, FIT_SAMPLE_ROWS / max(n, 1))
+    sample = rows.sample(fraction=fraction, seed=seed) if fraction < 1.0 else rows
+    model = KMeans(k=n_cells, seed=seed, maxIter=10, featuresCol="_v").fit(
+        sample.select(array_to_vector(features).alias("_v"))
+    )
+    centres = [list(map(float, c)) for c in model.clusterCenters()]
+    probes = min(n_probe, len(centres))
+
+    filed = rows.select(row_id, features, _probe_cells(features, centres, probes).alias("_cells"))
+    candidates = filed.select(row_id, features, F.col("_cells")[0].alias("_cell"))
+    queries = filed.select(row_id, features, F.explode("_cells").alias("_cell"))
+    found = nearest_neighbours(
+        queries, candidates, k, query_id=row_id, candidate_id=row_id, features=features,
+        exclude_self=True, cell="_cell",
+    )
+    # Queries alone in all their probed cells: exact search over all rows.
+    missing = rows.join(found.select(row_id).distinct(), row_id, "left_anti")
+    rescue = nearest_neighbours(
+        missing.select(row_id, features), rows.select(row_id, features), k,
+        query_id=row_id, candidate_id=row_id, features=features, exclude_self=True,
+    )
+    return found.unionByName(rescue).select(row_id, "rank", "neighbour_id", "distance")

@@ -144,6 +144,7 @@ def nearest_neighbours(
     query_scaling: tuple[str, str] | None = None,
     query_payload: Sequence[str] = (),
     candidate_payload: Sequence[str] = (),
+    cell: str | None = None,
     tile_queries: int = DEFAULT_TILE_QUERIES,
     tile_candidates: int = DEFAULT_TILE_CANDIDATES,
 ) -> DataFrame:
@@ -158,8 +159,20 @@ def nearest_neighbours(
     ``group`` names a column present on both sides; pairs with equal group
     values are skipped.  ``query_scaling`` names (centre, scale) array columns
     of the query side, see the module notes.
+
+    ``cell`` names a column present on both sides; only pairs with equal
+    cell values are compared, and each cell is tiled by its own row counts.
+    The per-cell counts come to the driver, so cells must be few (a
+    partition of the space into, say, hundreds of cells).  A query row may
+    appear in several cells; its results are merged.
     """
     spark = queries.sparkSession
+    if cell is not None:
+        return _cell_neighbours(
+            queries, candidates, k, query_id=query_id, candidate_id=candidate_id, features=features,
+            exclude_self=exclude_self, query_payload=query_payload, candidate_payload=candidate_payload,
+            cell=cell, tile_queries=tile_queries, tile_candidates=tile_candidates,
+        )
     n_q = queries.count()
     n_c = candidates.count()
     bq, bc = block_counts(spark, n_q, n_c, tile_queries, tile_candidates)
@@ -218,6 +231,70 @@ def nearest_neighbours(
     )
 
 
+def _cell_neighbours(
+    queries, candidates, k, *, query_id, candidate_id, features, exclude_self,
+    query_payload, candidate_payload, cell, tile_queries, tile_candidates,
+) -> DataFrame:
+    spark = queries.sparkSession
+    nq = {r[0]: r[1] for r in queries.groupBy(cell).count().collect()}
+    nc = {r[0]: r[1] for r in candidates.groupBy(cell).count().collect()}
+    blocks = []
+    for value in set(nq) & set(nc):
+        bq = max(1, math.ceil(nq[value] / tile_queries))
+        bc = max(1, math.ceil(nc[value] / tile_candidates))
+        blocks.append((value, bq, bc))
+    cell_type = queries.schema[cell].dataType
+    table = spark.createDataFrame(
+        blocks,
+        T.StructType([
+            T.StructField("_cell", cell_type),
+            T.StructField("_nbq", T.LongType()),
+            T.StructField("_nbc", T.LongType()),
+        ]),
+    )
+    q_cols = [F.col(query_id).alias("_qid"), F.col(features).alias("_f"), F.col(cell).alias("_cell")]
+    q_cols += [F.col(c) for c in query_payload]
+    c_cols = [F.col(candidate_id).alias("_cid"), F.col(features).alias("_f"), F.col(cell).alias("_cell")]
+    c_cols += [F.col(c) for c in candidate_payload]
+    # One row per cell: its size is the cell count checked above.
+    q = queries.select(*q_cols).join(F.broadcast(table), "_cell").select(
+        "*",
+        F.pmod(F.xxhash64("_qid"), F.col("_nbq")).alias("_qb"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("_nbc") - 1)).alias("_cb"),
+    ).drop("_nbq", "_nbc")
+    c = candidates.select(*c_cols).join(F.broadcast(table), "_cell").select(
+        "*",
+        F.pmod(F.xxhash64("_cid"), F.col("_nbc")).alias("_cb"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("_nbq") - 1)).alias("_qb"),
+    ).drop("_nbq", "_nbc")
+    q_schema = {f.name: f.dataType for f in queries.schema.fields}
+    c_schema = {f.name: f.dataType for f in candidates.schema.fields}
+    out_fields = [
+        T.StructField("_qid", q_schema[query_id]),
+        T.StructField("_cid", c_schema[candidate_id]),
+        T.StructField("distance", T.DoubleType()),
+    ]
+    out_fields += [T.StructField(c, q_schema[c]) for c in query_payload]
+    out_fields += [T.StructField(c, c_schema[c]) for c in candidate_payload]
+    kernel = _tile_kernel(
+        k, exclude_self, False, False, list(query_payload), list(candidate_payload),
+        [f.name for f in out_fields],
+    )
+    per_tile = q.groupBy("_cell", "_qb", "_cb").cogroup(c.groupBy("_cell", "_qb", "_cb")).applyInPandas(
+        kernel, T.StructType(out_fields)
+    )
+    w = Window.partitionBy("_qid").orderBy(F.col("distance"), F.col("_cid"))
+    ranked = per_tile.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return ranked.select(
+        F.col("_qid").alias(query_id),
+        F.col("rank").cast("int"),
+        F.col("_cid").alias("neighbour_id"),
+        "distance",
+        *query_payload,
+        *candidate_payload,
+    )
+
+
 def euclidean(a, b, dims: int):
     """sqrt of the sum of squared differences of two array columns, summed
     left to right over ``dims`` elements as plain arithmetic."""
