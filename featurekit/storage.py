@@ -18,14 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    In local mode, when the setting is absent, a new temporary folder is made
-    and registered as the checkpoint folder.  On a cluster the setting is
-    required.
+    The setting is read from the session, then from the SparkContext (its
+    checkpoint folder).  In local mode, when neither names a folder, a new
+    temporary folder is registered as the context's checkpoint folder.  On a
+    cluster the setting is required.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
-    sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
@@ -34,10 +35,8 @@ def shared_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at shared storage "
             "(HDFS, S3, ...) so jobs can write tables that survive executor loss"
         )
-    root = tempfile.mkdtemp(prefix="featurekit-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    sc.setCheckpointDir(root)
-    return root
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="featurekit-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
