@@ -1,0 +1,26 @@
+"""Column-level helpers of the labelled-table jobs: reorder, replace and
+co-locate.  All are projections or one repartition; none reads data."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+
+
+def label_last(df: DataFrame, label: str) -> DataFrame:
+    """The same rows with ``label`` moved to the end, other columns in order."""
+    return df.select(*[c for c in df.columns if c != label], label)
+
+
+def replace_columns(df: DataFrame, replacements: dict[str, Column]) -> DataFrame:
+    """Replace each named column by its new expression, in place and in one
+    projection (so a chain of per-column steps costs one pass)."""
+    return df.withColumns(replacements)
+
+
+def repartition_by_label(df: DataFrame, label: str, num_partitions: int | None = None) -> DataFrame:
+    """Hash-partition rows by label so each label's rows share a partition.
+
+    Opt-in only: a label holding a large share of the rows makes one large
+    partition, which is why no job in this library calls it on its own.
+    """
+    return df.repartition(num_partitions, label) if num_partitions else df.repartition(label)

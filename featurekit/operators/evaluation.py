@@ -95,3 +95,45 @@ def sweep_summary(per_fold: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("int").alias("folds_scored"),
         F.avg("accuracy_pct").alias("accuracy_pct"),
     )
+
+
+def accuracy(df: DataFrame, actual: str, predicted: str, keys: Sequence[str] = ()) -> DataFrame:
+    """``n_rows``, ``n_correct`` and ``accuracy_pct = 100 * correct / rows``
+    per group; a NULL prediction counts as wrong."""
+    hit = F.when(F.col(actual) == F.col(predicted), 1).otherwise(0)
+    return df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum(hit).cast("bigint").alias("n_correct"),
+    ).withColumn("accuracy_pct", F.lit(100.0) * F.col("n_correct") / F.col("n_rows"))
+
+
+def cross_validate_with(
+    rows: DataFrame,
+    classifier,
+    *,
+    row_id: str,
+    label: str,
+    fold: str = "fold",
+    n_folds: int = 5,
+) -> DataFrame:
+    """Per held-out fold accuracy of any classifier.
+
+    ``classifier(train, test)`` takes two DataFrames (test rows keep their
+    label column out of reach: it is dropped) and returns ``row_id,
+    predicted``.  Each fold's plan is built lazily and the folds are
+    unioned, so the whole evaluation runs as one job; test rows without a
+    prediction count as wrong.  Returns ``fold, n_rows, n_correct,
+    accuracy_pct`` for each non-empty fold.
+    """
+    parts = []
+    for f in range(n_folds):
+        train = rows.where(F.col(fold) != f)
+        test = rows.where(F.col(fold) == f)
+        pred = classifier(train, test.drop(label)).select(row_id, "predicted")
+        parts.append(
+            test.select(row_id, label, fold).join(pred, row_id, "left")
+        )
+    scored = parts[0]
+    for p in parts[1:]:
+        scored = scored.unionByName(p)
+    return accuracy(scored, label, "predicted", [fold])

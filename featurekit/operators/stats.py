@@ -127,3 +127,12 @@ def exact_mean_sd(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = (
             for c in columns
         ],
     )
+
+
+def table_shapes(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per named table: ``table_name, n_rows, n_columns``."""
+    parts = [shape(df, name) for name, df in tables.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -17,7 +17,8 @@ from featurekit.operators.labels import index_labels, label_dictionary
 from featurekit.operators.stats import column_stats as _column_stats
 from featurekit.operators.stats import _unpivot
 from featurekit.operators.quantiles import DEFAULT_ACCURACY
-from featurekit.sources.tables import read_table
+from featurekit.operators.stats import table_shapes
+from featurekit.sources.tables import INPUT_TABLES, read_table
 
 MEASURES = ("culm_len", "culm_wid", "bract_len", "bract_wid")
 LABEL = "class"
@@ -135,6 +136,11 @@ def approx_feature_medians(spark: SparkSession, folder: str) -> DataFrame:
     return _unpivot(s.agg(*aggs), MEASURES, ["n", "median_est"])
 
 
+def shape(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count (every stored row) and column count of each input table."""
+    return table_shapes({t: read_table(spark, folder, t) for t in INPUT_TABLES})
+
+
 # --- DuckDB statements of the same results --------------------------------
 
 _DISTINCT_SQL = "s AS (SELECT DISTINCT ON (specimen_id) * FROM specimens)"
@@ -195,3 +201,9 @@ SELECT f.fold, lab.specimen_id, lab.class
 FROM lab, (SELECT range::INTEGER AS fold FROM range(5)) f
 WHERE lab.fold <> f.fold
 """
+
+SHAPE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS n_rows, "
+    f"(SELECT count(*) FROM (DESCRIBE {t}))::INTEGER AS n_columns"
+    for t in ("readings", "sensors", "specimens", "specimen_csv", "field_points", "feature_vectors", "sentences")
+)
