@@ -70,6 +70,8 @@ def bucket_index(
     computed by the same plan (for example approximate quantiles).
     """
     v = col_of(value)
+    if inner is None and splits is None:
+        splits = FIXED_SPLITS
     points: list = list(inner) if inner is not None else list(splits[1:-1])
     expr = None
     for b, s in enumerate(points):

@@ -172,3 +172,9 @@ SELECT reading_id, sensor_id, value,
        CASE WHEN sd IS NOT NULL AND sd <> 0 AND v IS NOT NULL THEN (v - mean) / sd END AS z
 FROM f JOIN s USING (sensor_id)
 """
+
+HOURLY_BUCKET_COUNTS_SQL = f"""
+WITH {_FIRST_DELIVERY_SQL}, b AS (SELECT date_trunc('hour', read_at) AS window_start, {_BUCKET_SQL} AS bucket FROM first
+                                WHERE read_at IS NOT NULL)
+SELECT window_start, bucket, count(*) AS cnt FROM b WHERE bucket IS NOT NULL GROUP BY ALL
+"""
