@@ -1,25 +1,32 @@
 """Streaming jobs over readings as they arrive.
 
-Redelivered copies share every value but ``arrived_at``, so the counting
-jobs drop repeats with Spark's streaming deduplication on ``reading_id``
-(its state is the set of ids seen).  The clean-table job keeps the earliest
-copy with ``first_arrivals``.  No watermark is set: a copy or a late
-measurement counts however late it comes, so the state grows with the
-number of readings and should live in the RocksDB state store on a cluster.
+Only rows equal in (reading_id, arrived_at) are promised to be copies, so a
+redelivery may differ and the copy that counts is the earliest.  Every job
+therefore starts from ``first_arrivals``: a streaming aggregate whose state
+is, per reading_id seen, its earliest copy.  Each micro-batch's update names
+the readings that are new in that batch; the clean-table job appends them,
+and the counting jobs aggregate just them into a per-batch delta written to
+``deltas/batch=<id>`` (overwritten on a replay, so nothing doubles).  The
+current result merges the deltas: counts add, and per-sensor statistics
+merge as (n, mean, M2, min, max) partials with the parallel-variance rule.
+
+No watermark is set: a copy or a late measurement is handled however late it
+comes, so the state grows with the number of readings and should live in
+the RocksDB state store on a cluster.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurekit.functions.numeric import bucket_index
+from featurekit.functions.numeric import bucket_index, finite_or_null
 from featurekit.operators.bucketing import bucket_histogram
-from featurekit.operators.stats import finite_stats
 from featurekit.storage import run_folder
 from featurekit.streaming.runner import (
     first_arrivals,
-    latest,
     log_writer,
     new_rows,
     read_log,
@@ -29,61 +36,102 @@ from featurekit.streaming.runner import (
 
 HISTOGRAM_SCHEMA = "bucket double, cnt bigint"
 HOURLY_SCHEMA = "window_start timestamp, bucket double, cnt bigint"
-STATS_SCHEMA = "sensor_id bigint, n bigint, mean double, stddev double, min double, max double"
+PARTIAL_SCHEMA = "sensor_id bigint, n bigint, mean double, m2 double, min double, max double"
 READING_SCHEMA = "reading_id bigint, sensor_id bigint, read_at timestamp, arrived_at timestamp, value double"
 
 
-def unique_readings(stream: DataFrame) -> DataFrame:
-    return stream.dropDuplicates(["reading_id"])
+def run_new_readings(stream: DataFrame, root: str, out: str, per_batch: Callable[[DataFrame], DataFrame]) -> None:
+    """Run ``first_arrivals`` over the stream and write ``per_batch`` of each
+    batch's new readings to the log ``root/out``."""
+    write = log_writer(f"{root}/{out}")
+
+    def batch(updates: DataFrame, batch_id: int) -> None:
+        write(per_batch(new_rows(updates, "reading_id")), batch_id)
+
+    agg = first_arrivals(stream.select(*[c.split()[0] for c in READING_SCHEMA.split(", ")]), "reading_id", "arrived_at")
+    run_available(agg.writeStream.outputMode("update").foreachBatch(batch), f"{root}/checkpoint")
+
+
+def _summed(spark: SparkSession, root: str, schema: str, keys) -> DataFrame:
+    log = read_log(spark, f"{root}/deltas", schema)
+    return log.groupBy(*keys).agg(F.sum("cnt").cast("bigint").alias("cnt"))
 
 
 def run_bucket_histogram(stream: DataFrame, root: str) -> None:
-    counts = bucket_histogram(unique_readings(stream.select("reading_id", "value")), "value")
-    run_available(counts.writeStream.outputMode("update").foreachBatch(log_writer(f"{root}/updates")),
-                  f"{root}/checkpoint")
+    run_new_readings(stream, root, "deltas", lambda new: bucket_histogram(new, "value"))
 
 
 def bucket_histogram_result(spark: SparkSession, root: str) -> DataFrame:
-    return latest(spark, f"{root}/updates", HISTOGRAM_SCHEMA, ["bucket"])
+    return _summed(spark, root, HISTOGRAM_SCHEMA, ["bucket"])
 
 
-def run_hourly_bucket_counts(stream: DataFrame, root: str) -> None:
-    r = unique_readings(stream.select("reading_id", "read_at", "value"))
-    counts = (
-        r.where(F.col("read_at").isNotNull())
+def _hourly(new: DataFrame) -> DataFrame:
+    return (
+        new.where(F.col("read_at").isNotNull())
         .select(F.date_trunc("hour", "read_at").alias("window_start"), bucket_index("value").alias("bucket"))
         .where(F.col("bucket").isNotNull())
         .groupBy("window_start", "bucket")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
-    run_available(counts.writeStream.outputMode("update").foreachBatch(log_writer(f"{root}/updates")),
-                  f"{root}/checkpoint")
+
+
+def run_hourly_bucket_counts(stream: DataFrame, root: str) -> None:
+    run_new_readings(stream, root, "deltas", _hourly)
 
 
 def hourly_bucket_counts_result(spark: SparkSession, root: str) -> DataFrame:
-    return latest(spark, f"{root}/updates", HOURLY_SCHEMA, ["window_start", "bucket"])
+    return _summed(spark, root, HOURLY_SCHEMA, ["window_start", "bucket"])
+
+
+def _partials(new: DataFrame) -> DataFrame:
+    v = finite_or_null("value")
+    return new.groupBy("sensor_id").agg(
+        F.count(v).alias("n"),
+        F.avg(v).alias("mean"),
+        (F.var_pop(v) * F.count(v)).alias("m2"),
+        F.min(v).alias("min"),
+        F.max(v).alias("max"),
+    )
 
 
 def run_sensor_stats(stream: DataFrame, root: str) -> None:
-    r = unique_readings(stream.select("reading_id", "sensor_id", "value"))
-    stats = finite_stats(r, ["sensor_id"], "value")
-    run_available(stats.writeStream.outputMode("update").foreachBatch(log_writer(f"{root}/updates")),
-                  f"{root}/checkpoint")
+    run_new_readings(stream, root, "deltas", _partials)
 
 
 def sensor_stats_result(spark: SparkSession, root: str) -> DataFrame:
-    return latest(spark, f"{root}/updates", STATS_SCHEMA, ["sensor_id"])
+    """Merge the per-batch partials: n and the extremes directly, the mean
+    weighted by n, M2 as the partials' M2 plus their spread around the
+    merged mean.  A NaN deviation can only come from overflow of finite
+    values and is reported as +inf, as the batch statistics do."""
+    parts = read_log(spark, f"{root}/deltas", PARTIAL_SCHEMA).where(F.col("n") > 0)
+    sensors = read_log(spark, f"{root}/deltas", PARTIAL_SCHEMA).select("sensor_id").distinct()
+    first = parts.groupBy("sensor_id").agg(
+        F.sum("n").alias("n"),
+        (F.sum(F.col("mean") * F.col("n")) / F.sum("n")).alias("mean"),
+        F.min("min").alias("min"),
+        F.max("max").alias("max"),
+    )
+    spread = parts.join(first.select("sensor_id", F.col("mean").alias("_m")), "sensor_id").groupBy("sensor_id").agg(
+        F.sum(F.col("m2") + F.col("n") * (F.col("mean") - F.col("_m")) * (F.col("mean") - F.col("_m"))).alias("m2")
+    )
+    sd = F.sqrt(F.col("m2") / (F.col("n") - 1))
+    return (
+        sensors.join(first, "sensor_id", "left")
+        .join(spread, "sensor_id", "left")
+        .select(
+            "sensor_id",
+            F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
+            "mean",
+            F.when(F.col("n") >= 2, F.when(F.isnan(sd), F.lit(float("inf"))).otherwise(sd)).alias("stddev"),
+            "min",
+            "max",
+        )
+    )
 
 
 def run_dedup_readings(stream: DataFrame, root: str) -> None:
     """Append each reading once, its earliest copy, to ``root/clean``."""
-    clean_log = log_writer(f"{root}/clean")
-
-    def write(updates: DataFrame, batch_id: int) -> None:
-        clean_log(new_rows(updates, "reading_id"), batch_id)
-
-    agg = first_arrivals(stream, "reading_id", "arrived_at")
-    run_available(agg.writeStream.outputMode("update").foreachBatch(write), f"{root}/checkpoint")
+    run_new_readings(stream, root, "clean", lambda new: new)
 
 
 def dedup_readings_result(spark: SparkSession, root: str) -> DataFrame:
