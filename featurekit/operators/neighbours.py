@@ -71,6 +71,7 @@ def _tile_kernel(k, exclude_self, has_group, has_scaling, q_payload, c_payload,
             a = qf[rows]
             b = cf
             acc = np.zeros((len(rows), nc), dtype=np.float64)
+            diff = np.empty_like(acc)
             for j in range(a.shape[1]):
                 if scale is not None:
                     if scale[j] == 0 or np.isnan(scale[j]):
@@ -80,9 +81,13 @@ def _tile_kernel(k, exclude_self, has_group, has_scaling, q_payload, c_payload,
                 else:
                     aj = a[:, j]
                     bj = b[:, j]
-                diff = aj[:, None] - bj[None, :]
-                acc += diff * diff
-            dist[rows] = np.sqrt(acc)
+                # In place: the same sums, in the same order, without a new
+                # tile-sized array per dimension.
+                np.subtract(aj[:, None], bj[None, :], out=diff)
+                np.multiply(diff, diff, out=diff)
+                acc += diff
+            np.sqrt(acc, out=acc)
+            dist[rows] = acc
 
         if has_scaling:
             centres = qpdf["_centre"].to_numpy()
@@ -99,18 +104,24 @@ def _tile_kernel(k, exclude_self, has_group, has_scaling, q_payload, c_payload,
         else:
             fill(np.arange(nq))
 
-        valid = np.ones((nq, nc), dtype=bool)
-        if exclude_self:
-            valid &= qid[:, None] != cid[None, :]
-        if has_group:
-            valid &= qpdf["_g"].to_numpy()[:, None] != cpdf["_g"].to_numpy()[None, :]
-        masked = np.where(valid, dist, np.inf)
+        if exclude_self or has_group:
+            valid = np.ones((nq, nc), dtype=bool)
+            if exclude_self:
+                valid &= qid[:, None] != cid[None, :]
+            if has_group:
+                valid &= qpdf["_g"].to_numpy()[:, None] != cpdf["_g"].to_numpy()[None, :]
+            masked = np.where(valid, dist, np.inf)
+        else:
+            valid = None
+            masked = dist
 
         if nc > k:
             kth = np.partition(masked, k - 1, axis=1)[:, k - 1]
-            pick = (masked <= kth[:, None]) & valid
+            pick = masked <= kth[:, None]
+            if valid is not None:
+                pick &= valid
         else:
-            pick = valid
+            pick = valid if valid is not None else np.ones((nq, nc), dtype=bool)
         rows, cols = np.nonzero(pick)
         # Order by query, distance, then candidate id (columns are id-sorted).
         order = np.lexsort((cols, dist[rows, cols], rows))
@@ -338,3 +349,32 @@ def pairwise_distance(
     return q.join(c, ["_qb", "_cb"]).select(
         "query_id", "neighbour_id", euclidean(F.col("_qf"), F.col("_cf"), dims).alias("distance")
     )
+
+
+def knn_classify(
+    queries: DataFrame,
+    labelled: DataFrame,
+    k: int,
+    *,
+    row_id: str,
+    label: str,
+    features: str = "features",
+    skip_nearest: int = 0,
+) -> DataFrame:
+    """Predict each query's label by majority vote of its ``k`` nearest
+    labelled rows (ranks ``skip_nearest + 1 .. skip_nearest + k``).
+
+    The most frequent label wins and ties go to the smallest label.  Returns
+    ``row_id, predicted, votes``; a query without labelled rows gets NULL
+    and 0.
+    """
+    from featurekit.operators.evaluation import vote
+
+    nb = nearest_neighbours(
+        queries.select(row_id, features), labelled.select(row_id, features, label), k + skip_nearest,
+        query_id=row_id, candidate_id=row_id, features=features, candidate_payload=[label],
+    )
+    votes = vote(nb, [row_id], label, k, skip_nearest=skip_nearest, k_min=k).where(F.col("k") == k)
+    return queries.select(row_id).join(votes, row_id, "left").select(
+        row_id, "predicted", F.coalesce("votes", F.lit(0)).cast("int").alias("votes")
+    )

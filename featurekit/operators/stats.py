@@ -136,3 +136,24 @@ def table_shapes(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def zscore_columns(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Replace each of ``columns`` by ``(x - mean) / stddev`` under the same
+    name, with the statistics of ``column_stats`` (NULL and NaN ignored).
+    A value is NULL when it is NULL or the deviation is 0 or undefined; NaN
+    stays NaN.  Output: ``keep`` columns, the scaled columns, in that order.
+
+    The statistics are one row, broadcast to every row; one aggregate and
+    one projection in all.
+    """
+    aggs = []
+    for c in columns:
+        v = not_nan_or_null(c)
+        aggs += [F.avg(v).alias(f"{c}__mean"), F.stddev_samp(v).alias(f"{c}__sd")]
+    stats = df.agg(*aggs)
+    scaled = []
+    for c in columns:
+        sd = F.col(f"{c}__sd")
+        scaled.append(F.when(sd.isNotNull() & (sd != 0), (F.col(c) - F.col(f"{c}__mean")) / sd).alias(c))
+    return df.crossJoin(F.broadcast(stats)).select(*keep, *scaled)

@@ -22,7 +22,7 @@ from featurekit.operators.stats import exact_mean_sd
 from featurekit.operators.evaluation import assign_folds, fold_accuracy, sweep_summary, vote
 from featurekit.operators.labels import label_dictionary
 from featurekit.operators.joins import checked_broadcast
-from featurekit.operators.neighbours import nearest_neighbours, pairwise_distance
+from featurekit.operators.neighbours import knn_classify, nearest_neighbours, pairwise_distance
 from featurekit.plans.specimens import LABEL, MEASURES, labelled_specimens, unlabelled_specimens
 
 K_SWEEP = tuple(range(1, 11))
@@ -82,17 +82,8 @@ def specimen_neighbours(spark: SparkSession, folder: str, k: int = 5) -> DataFra
 
 
 def _classify(queries: DataFrame, labelled: DataFrame, k: int) -> DataFrame:
-    nb = _query_neighbours(queries, labelled, k)
-    votes = vote(nb, ["query_id"], LABEL, k, k_min=k).where(F.col("k") == k)
-    # Queries with no labelled rows at all keep a row with a NULL prediction.
-    return (
-        queries.select(F.col("specimen_id"))
-        .join(votes.withColumnRenamed("query_id", "specimen_id"), "specimen_id", "left")
-        .select(
-            "specimen_id",
-            F.col("predicted").alias("predicted_class"),
-            F.coalesce("votes", F.lit(0)).cast("int").alias("votes"),
-        )
+    return knn_classify(queries, labelled, k, row_id="specimen_id", label=LABEL).select(
+        "specimen_id", F.col("predicted").alias("predicted_class"), "votes"
     )
 
 

@@ -15,6 +15,7 @@ from featurekit.operators.dedupe import one_per_key
 from featurekit.operators.evaluation import assign_folds, training_sets
 from featurekit.operators.labels import index_labels, label_dictionary
 from featurekit.operators.stats import column_stats as _column_stats
+from featurekit.operators.stats import zscore_columns as _zscore_columns
 from featurekit.operators.stats import _unpivot
 from featurekit.operators.quantiles import DEFAULT_ACCURACY
 from featurekit.operators.stats import table_shapes
@@ -60,20 +61,9 @@ def column_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def zscore_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Each measurement replaced by its z-score, class kept last.
-
-    The statistics are one row, joined to every specimen by broadcast."""
-    s = distinct_specimens(spark, folder)
-    aggs = []
-    for c in MEASURES:
-        v = F.when(~F.isnan(c), F.col(c))
-        aggs += [F.avg(v).alias(f"{c}__mean"), F.stddev_samp(v).alias(f"{c}__sd")]
-    stats = s.agg(*aggs)
-    out = [F.col("specimen_id")]
-    for c in MEASURES:
-        sd = F.col(f"{c}__sd")
-        out.append(F.when(sd.isNotNull() & (sd != 0), (F.col(c) - F.col(f"{c}__mean")) / sd).alias(c))
-    return s.crossJoin(F.broadcast(stats)).select(*out, F.col(LABEL))
+    """Each measurement replaced by its z-score, class kept last."""
+    z = _zscore_columns(distinct_specimens(spark, folder), MEASURES, keep=["specimen_id", LABEL])
+    return z.select("specimen_id", *MEASURES, LABEL)
 
 
 def class_dictionary(spark: SparkSession, folder: str) -> DataFrame:
