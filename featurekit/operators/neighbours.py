@@ -49,7 +49,17 @@ def block_counts(spark, n_queries: int, n_candidates: int, tile_q: int, tile_c:
     return bq, bc
 
 
-def _tile_kernel(k, exclude_self, has_group, has_scaling, q_payload, c_payload, out_columns):
+def pandas_dtypes(schema: T.StructType) -> dict[str, str]:
+    """pandas dtype names for the fields of an output schema, so an empty
+    result still converts to Arrow with the declared types."""
+    names = {
+        T.LongType: "int64", T.IntegerType: "int32", T.ShortType: "int16", T.ByteType: "int8",
+        T.DoubleType: "float64", T.FloatType: "float32", T.BooleanType: "bool",
+    }
+    return {f.name: names.get(type(f.dataType), "object") for f in schema.fields}
+
+
+def _tile_kernel(k, exclude_self, has_group, has_scaling, q_payload, c_payload, out_columns, dtypes):
     """Build the per-tile function.  It imports only NumPy and pandas so it
     runs on executors that do not have this package installed."""
 
@@ -58,7 +68,7 @@ def _tile_kernel(k, exclude_self, has_group, has_scaling, q_payload, c_payload,
         import pandas as pd
 
         if len(qpdf) == 0 or len(cpdf) == 0:
-            return pd.DataFrame({c: [] for c in out_columns})
+            return pd.DataFrame({c: pd.Series([], dtype=dtypes[c]) for c in out_columns})
         cpdf = cpdf.sort_values("_cid", kind="stable").reset_index(drop=True)
         qf = np.stack(qpdf["_f"].to_numpy()).astype(np.float64)
         cf = np.stack(cpdf["_f"].to_numpy()).astype(np.float64)
@@ -227,6 +237,7 @@ def nearest_neighbours(
         list(query_payload),
         list(candidate_payload),
         [f.name for f in out_fields],
+        pandas_dtypes(out_schema),
     )
     per_tile = q.groupBy("_qb", "_cb").cogroup(c.groupBy("_qb", "_cb")).applyInPandas(kernel, out_schema)
 
@@ -289,7 +300,7 @@ def _cell_neighbours(
     out_fields += [T.StructField(c, c_schema[c]) for c in candidate_payload]
     kernel = _tile_kernel(
         k, exclude_self, False, False, list(query_payload), list(candidate_payload),
-        [f.name for f in out_fields],
+        [f.name for f in out_fields], pandas_dtypes(T.StructType(out_fields)),
     )
     per_tile = q.groupBy("_cell", "_qb", "_cb").cogroup(c.groupBy("_cell", "_qb", "_cb")).applyInPandas(
         kernel, T.StructType(out_fields)
