@@ -248,6 +248,22 @@ def knn_cv_fold_scaled(spark: SparkSession, folder: str, k: int = 5) -> DataFram
     return per_fold.select("fold", "n_rows", "n_correct", "accuracy_pct")
 
 
+def knn_confusion_matrix(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Counts of (actual class, predicted class) over all held-out rows of
+    the five-fold, k-neighbour vote on unscaled measurements.  Rows whose
+    vote had no voters are counted under a NULL prediction.  The diagonal
+    sums to the correct predictions of ``knn_fold_accuracy``."""
+    rows = _folded(labelled_specimens(spark, folder))
+    nb = cross_validated_neighbours(rows, k)
+    votes = vote(nb, ["specimen_id"], "neighbour_label", k, k_min=k).where(F.col("k") == k)
+    return (
+        rows.select("specimen_id", F.col(LABEL).alias("actual"))
+        .join(votes.select("specimen_id", "predicted"), "specimen_id", "left")
+        .groupBy("actual", "predicted")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
 # --- DuckDB statements of the same results --------------------------------
 # Brute force: every admissible pair, ranked with row_number.
 
@@ -349,3 +365,9 @@ SELECT q.specimen_id,
 FROM lab q JOIN lab c ON q.specimen_id <> c.specimen_id
 QUALIFY rank <= 10
 """
+
+KNN_CONFUSION_MATRIX_SQL = _cv_sql("SELECT * FROM lab", [5], 0, "class").split("per_fold AS")[0].rstrip().rstrip(",") + """
+SELECT r.class AS actual, p.nlabel AS predicted, count(*) AS n
+FROM rows r LEFT JOIN pred p ON p.qid = r.specimen_id AND p.k = 5
+GROUP BY ALL
+"""

@@ -34,6 +34,7 @@ def test_specimens_match_sql(spark, request, which, job, sql, key):
         (K.knn_k_sweep, K.KNN_K_SWEEP_RAW_SQL, ["k"]),
         (K.knn_indexed_cv, K.KNN_INDEXED_CV_SQL, ["k"]),
         (K.knn_indexed_cv_clean, K.KNN_INDEXED_CV_CLEAN_SQL, ["k"]),
+        (K.knn_confusion_matrix, K.KNN_CONFUSION_MATRIX_SQL, ["actual", "predicted"]),
     ],
 )
 @pytest.mark.parametrize("which", ["sf001", "odd"])
