@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurekit.operators.neighbours import nearest_neighbours
+from featurekit.storage import stable
 
-# Rows used to fit the cell centres: enough for stable centres, a bound
-# that does not grow with the table.
-FIT_SAMPLE_ROWS = 200_000
+# Rows used to fit the cell centres, per cell: enough to place each centre,
+# a bound that does not grow with the table.
+FIT_ROWS_PER_CELL = 64
 
 
 def _probe_cells(features: str, centres, n_probe: int):
@@ -56,10 +57,11 @@ def approx_nearest_neighbours(
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
+    rows = stable(rows.select(row_id, features))
     n = rows.count()
     if n_cells is None:
         n_cells = max(1, min(1024, int(math.sqrt(n) / 4)))
-    fraction = min(1.0, FIT_SAMPLE_ROWS / max(n, 1))
+    fraction = min(1.0, FIT_ROWS_PER_CELL * n_cells / max(n, 1))
     sample = rows.sample(fraction=fraction, seed=seed) if fraction < 1.0 else rows
     model = KMeans(k=n_cells, seed=seed, maxIter=10, featuresCol="_v").fit(
         sample.select(array_to_vector(features).alias("_v"))
@@ -67,13 +69,13 @@ def approx_nearest_neighbours(
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     probes = min(n_probe, len(centres))
 
-    filed = rows.select(row_id, features, _probe_cells(features, centres, probes).alias("_cells"))
+    filed = stable(rows.select(row_id, features, _probe_cells(features, centres, probes).alias("_cells")))
     candidates = filed.select(row_id, features, F.col("_cells")[0].alias("_cell"))
     queries = filed.select(row_id, features, F.explode("_cells").alias("_cell"))
-    found = nearest_neighbours(
+    found = stable(nearest_neighbours(
         queries, candidates, k, query_id=row_id, candidate_id=row_id, features=features,
         exclude_self=True, cell="_cell",
-    )
+    ))
     # Queries alone in all their probed cells: exact search over all rows.
     missing = rows.join(found.select(row_id).distinct(), row_id, "left_anti")
     rescue = nearest_neighbours(

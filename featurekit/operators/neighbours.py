@@ -33,6 +33,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from featurekit.storage import stable
+
 DEFAULT_TILE_QUERIES = 1024
 DEFAULT_TILE_CANDIDATES = 4096
 
@@ -194,6 +196,10 @@ def nearest_neighbours(
             exclude_self=exclude_self, query_payload=query_payload, candidate_payload=candidate_payload,
             cell=cell, tile_queries=tile_queries, tile_candidates=tile_candidates,
         )
+    q_keep = [query_id, features] + ([group] if group else []) + (list(query_scaling) if query_scaling else [])
+    c_keep = [candidate_id, features] + ([group] if group else [])
+    queries = stable(queries.select(*dict.fromkeys(q_keep + list(query_payload))))
+    candidates = stable(candidates.select(*dict.fromkeys(c_keep + list(candidate_payload))))
     n_q = queries.count()
     n_c = candidates.count()
     bq, bc = block_counts(spark, n_q, n_c, tile_queries, tile_candidates)
@@ -258,6 +264,8 @@ def _cell_neighbours(
     query_payload, candidate_payload, cell, tile_queries, tile_candidates,
 ) -> DataFrame:
     spark = queries.sparkSession
+    queries = stable(queries.select(*dict.fromkeys([query_id, features, cell, *query_payload])))
+    candidates = stable(candidates.select(*dict.fromkeys([candidate_id, features, cell, *candidate_payload])))
     nq = {r[0]: r[1] for r in queries.groupBy(cell).count().collect()}
     nc = {r[0]: r[1] for r in candidates.groupBy(cell).count().collect()}
     blocks = []
@@ -346,6 +354,8 @@ def pairwise_distance(
     broadcast whatever its size.
     """
     spark = queries.sparkSession
+    queries = stable(queries.select(query_id, features))
+    candidates = stable(candidates.select(candidate_id, features))
     bq, bc = block_counts(spark, queries.count(), candidates.count(), tile_queries, tile_candidates)
     q = queries.select(F.col(query_id).alias("query_id"), F.col(features).alias("_qf")).select(
         "*",

@@ -61,3 +61,14 @@ def materialize(df: DataFrame, spark: SparkSession, job: str, name: str) -> Data
     path = f"{run_folder(spark, job)}/{name}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def stable(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed (reliably, under the shared checkpoint folder).
+
+    Used where one input feeds several actions, such as a count that sizes
+    tiles and the join that follows: the upstream plan runs once, and a lost
+    executor re-reads the checkpoint instead of recomputing it.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
