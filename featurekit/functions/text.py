@@ -4,7 +4,7 @@ Tokens: the text is lower-cased with full, locale-independent case mapping
 (Spark's ``lower``), then split at every single whitespace character among
 space, tab, newline, vertical tab, form feed and carriage return.  Empty tokens
 before or between separators are kept and trailing ones dropped, as the
-classic Spark ML ``Tokenizer`` does: ``''`` gives ``['']`` and a
+Spark ML ``Tokenizer`` does: ``''`` gives ``['']`` and a
 whitespace-only text gives ``[]``.  No-break spaces and punctuation stay
 inside tokens.  NULL text gives NULL tokens.
 

@@ -7,10 +7,10 @@ every labelled row is a query and a candidate at once, pairs in the same fold
 are masked, and each held-out row keeps its best neighbours from the other
 folds.  A sweep over k ranks once to the largest k.
 
-Two settings reproduce the classic labelled-kNN programs this library
-re-implements: ``skip_nearest=1`` lets ranks 2..k+1 vote (the nearest
-neighbour is discarded), and ``label_in_distance`` adds the class index as
-an extra coordinate.  Both change results and are off unless asked for.
+Two settings give the variants some kNN evaluations use: ``skip_nearest=1``
+lets ranks 2..k+1 vote (the nearest neighbour is discarded), and the
+indexed-label job can add the class index as an extra coordinate of the
+distance.  Both change results and are off unless asked for.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from featurekit.operators.labels import label_dictionary
 from featurekit.operators.joins import checked_broadcast
 from featurekit.operators.neighbours import knn_classify, nearest_neighbours, pairwise_distance
 from featurekit.plans.specimens import LABEL, MEASURES, labelled_specimens, unlabelled_specimens
+from featurekit.storage import stable
 
 K_SWEEP = tuple(range(1, 11))
 
@@ -126,6 +127,8 @@ def cross_validated_neighbours(
     """For each labelled row (with ``fold``), its k_max nearest rows of the
     other folds, carrying the row's fold and actual label and the
     neighbour's label."""
+    scaling = [] if query_scaling is None else list(query_scaling)
+    rows = stable(rows.select("specimen_id", "features", "fold", label, *scaling))
     q = rows.select("specimen_id", "features", "fold", F.col(label).alias("actual"),
                     *([] if query_scaling is None else list(query_scaling)))
     c = rows.select("specimen_id", "features", "fold", F.col(label).alias("neighbour_label"))
@@ -157,6 +160,8 @@ def cross_validate(
     """
     k_values = sorted(set(int(k) for k in k_values))
     k_max = max(k_values)
+    scaling = [] if query_scaling is None else list(query_scaling)
+    rows = stable(rows.select("specimen_id", "features", "fold", label, *scaling))
     nb = cross_validated_neighbours(rows, k_max + skip_nearest, label=label, query_scaling=query_scaling)
     votes = vote(
         nb, ["specimen_id", "fold", "actual"], "neighbour_label", k_max,
@@ -189,7 +194,7 @@ def _zscored_labelled(spark: SparkSession, folder: str) -> DataFrame:
 def knn_cv_sweep(spark: SparkSession, folder: str, skip_nearest: int = 1) -> DataFrame:
     """The whole labelled-kNN job: z-score the measurements over all
     labelled rows, fold, and report the mean held-out accuracy for
-    k = 1..10.  By default ranks 2..k+1 vote, as the classic program does;
+    k = 1..10.  By default ranks 2..k+1 vote (the nearest neighbour is skipped);
     ``skip_nearest=0`` lets the nearest neighbour vote."""
     per_fold = cross_validate(_folded(_zscored_labelled(spark, folder)), K_SWEEP, skip_nearest=skip_nearest)
     return sweep_summary(per_fold).select("k", "folds_scored", "accuracy_pct")
@@ -210,7 +215,7 @@ def _indexed(spark: SparkSession, folder: str, label_in_distance: bool) -> DataF
 
 
 def knn_indexed_cv(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
-    """The indexed-label kNN job as the classic program runs it: classes
+    """The indexed-label kNN job with both variants on: classes
     encoded by frequency index, the index used as a fifth coordinate of the
     distance, ranks 2..k+1 vote, five folds."""
     per_fold = cross_validate(_indexed(spark, folder, True), [k], label="class_index", skip_nearest=1)
