@@ -41,3 +41,26 @@ def test_specimens_match_sql(spark, request, which, job, sql, key):
 def test_knn_match_sql(spark, request, which, job, sql, key):
     folder = request.getfixturevalue(which)
     assert_same(job(spark, folder), duck(folder, sql), key)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_shape(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_same(S.shape(spark, folder), duck(folder, S.SHAPE_SQL), ["table_name"])
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_feature_medians_rank_bound(spark, request, which):
+    import numpy as np
+
+    folder = request.getfixturevalue(which)
+    got = {r.column_name: (r.n, r.median_est) for r in S.approx_feature_medians(spark, folder).collect()}
+    vals = duck(folder, "SELECT DISTINCT ON (specimen_id) * FROM specimens")
+    for c in S.MEASURES:
+        x = vals[c].to_numpy(dtype=float)
+        x = x[np.isfinite(x)]
+        n, est = got[c]
+        assert n == len(x)
+        assert (x < est).sum() <= (0.5 + 0.001) * n
+        assert (x <= est).sum() >= (0.5 - 0.001) * n
+        assert est in set(x)

@@ -83,3 +83,13 @@ def test_kmeans_laws(spark, folder):
         members = x[best == i]
         assert len(members) == centres["size"][i]
         assert np.all(np.abs(members.mean(axis=0) - c[i]) <= 1e-3 * sd)
+
+
+def test_kmeans_k_sweep_laws(spark, folder):
+    n = duck(folder, """SELECT count(DISTINCT point_id) AS n FROM field_points
+                        WHERE isfinite(col1) AND isfinite(col2) AND isfinite(col3)""")["n"][0]
+    rows = P.kmeans_k_sweep(spark, folder).orderBy("k").collect()
+    assert [r.k for r in rows] == list(P.SWEEP_K)
+    for r in rows:
+        assert r.n_clusters == r.k and r.min_size > 0 and r.cost >= 0
+    assert sum(1 for _ in rows) == len(P.SWEEP_K) and n >= max(P.SWEEP_K)
