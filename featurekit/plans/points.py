@@ -67,11 +67,13 @@ def kmeans_assign(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
 
 def kmeans_k_sweep(spark: SparkSession, folder: str, k_values=SWEEP_K) -> DataFrame:
     """Clustering cost (sum of squared distances to the nearest centre) and
-    the smallest cluster size for each k, to choose k."""
+    the smallest cluster size for each k, to choose k.  The fitted centres
+    are used as Spark ML returns them: the cost compares k, and needs no
+    refinement to a fixed point."""
     points = clustering_input(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
     parts = []
     for k in k_values:
-        centres = kmeans_fit(points, "features", k)
+        centres = kmeans_fit(points, "features", k, refine_steps=0)
         a = assign_clusters(points, "features", centres)
         per_cluster = a.groupBy("cluster_id").agg(
             F.count(F.lit(1)).alias("size"), F.sum(F.col("distance") * F.col("distance")).alias("sse")
