@@ -128,22 +128,23 @@ def _tile_kernel(k, exclude_self, has_group, has_scaling, q_payload, c_payload,
             masked = dist
 
         if nc > k:
-            kth = np.partition(masked, k - 1, axis=1)[:, k - 1]
-            pick = masked <= kth[:, None]
+            kth = np.partition(masked, k - 1, axis=1)[:, k - 1][:, None]
+            # Strictly closer candidates (fewer than k per row), then only as
+            # many candidates at the k-th distance as are still needed, in
+            # id order (columns are id-sorted): at most k per row however
+            # many rows tie.
+            closer = masked < kth
+            need = k - closer.sum(axis=1, keepdims=True)
+            at_kth = masked == kth
             if valid is not None:
-                pick &= valid
+                at_kth &= valid
+            pick = closer | (at_kth & (np.cumsum(at_kth, axis=1) <= need))
         else:
             pick = valid if valid is not None else np.ones((nq, nc), dtype=bool)
         rows, cols = np.nonzero(pick)
         # Order by query, distance, then candidate id (columns are id-sorted).
         order = np.lexsort((cols, dist[rows, cols], rows))
         rows, cols = rows[order], cols[order]
-        if len(rows):
-            starts = np.r_[0, np.flatnonzero(np.diff(rows)) + 1]
-            lengths = np.diff(np.r_[starts, len(rows)])
-            pos = np.arange(len(rows)) - np.repeat(starts, lengths)
-            keep = pos < k
-            rows, cols = rows[keep], cols[keep]
         out = {"_qid": qid[rows], "_cid": cid[cols], "distance": dist[rows, cols]}
         for c in q_payload:
             out[c] = qpdf[c].to_numpy()[rows]

@@ -89,3 +89,26 @@ def test_pluggable_cross_validation(spark):
     assert got == {f: (10, 5, 50.0) for f in range(5)}
     scored = rows.withColumn("predicted", F.lit(None).cast("string"))
     assert [tuple(r) for r in accuracy(scored, "label", "predicted").collect()] == [(50, 0, 0.0)]
+
+
+@pytest.mark.parametrize("tiles", [(16, 32), (64, 4096), (1024, 4096)])
+def test_neighbours_with_a_hot_group_match_brute_force(spark, tiles):
+    import numpy as np
+
+    # Made-up points: a third of them identical, the rest spread out.
+    rng = np.random.default_rng(7)
+    pts = [(i, [1.0, 1.0]) for i in range(100)] + [
+        (100 + i, [float(x), float(y)]) for i, (x, y) in enumerate(rng.integers(0, 5, size=(200, 2)))
+    ]
+    df = spark.createDataFrame(pts, "id bigint, features array<double>")
+    got = nearest_neighbours(df, df, 4, query_id="id", candidate_id="id", exclude_self=True,
+                             tile_queries=tiles[0], tile_candidates=tiles[1]).collect()
+    ids = np.array([p[0] for p in pts])
+    f = np.array([p[1] for p in pts])
+    expected = {}
+    for i, qid in enumerate(ids):
+        d = np.sqrt(((f - f[i]) ** 2).sum(axis=1))
+        order = [j for j in np.lexsort((ids, d)) if ids[j] != qid][:4]
+        for r, j in enumerate(order, start=1):
+            expected[(int(qid), r)] = (int(ids[j]), float(d[j]))
+    assert {(r.id, r.rank): (r.neighbour_id, r.distance) for r in got} == expected
