@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 
 from featurekit.plans.knn import _classify
 from featurekit.plans.specimens import LABEL, MEASURES, all_finite, labelled_specimens
-from featurekit.storage import run_folder
+from featurekit.storage import run_folder, stable
 from featurekit.streaming.runner import log_writer, read_log, run_available, table_stream
 
 PREDICTION_SCHEMA = "specimen_id bigint, predicted_class string, votes int"
 
 
 def run_classify(stream: DataFrame, labelled: DataFrame, root: str, k: int = 5) -> None:
+    # The training set is fixed: checkpoint it once, not once per batch.
+    labelled = stable(labelled.select("specimen_id", "features", LABEL))
     queries = (
         stream.where(F.col(LABEL).isNull() & all_finite())
         .select("specimen_id", *MEASURES)
