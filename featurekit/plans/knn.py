@@ -312,7 +312,7 @@ counts AS (SELECT qid, fold, actual, k, nlabel, count(*) AS n FROM voters GROUP
 pred AS (SELECT * FROM counts QUALIFY row_number() OVER (PARTITION BY qid, k ORDER BY n DESC, nlabel) = 1),
 held AS (SELECT fold, count(*) AS n_rows FROM rows GROUP BY fold),
 corr AS (SELECT fold, k, sum(CASE WHEN nlabel = actual THEN 1 ELSE 0 END) AS n_correct FROM pred GROUP BY ALL),
-per_fold AS (SELECT k, held.fold, n_rows, coalesce(n_correct, 0) AS n_correct,
+per_fold AS (SELECT k, held.fold, n_rows, coalesce(n_correct, 0)::BIGINT AS n_correct,
                     100.0 * coalesce(n_correct, 0) / n_rows AS acc
              FROM held CROSS JOIN ks LEFT JOIN corr USING (fold, k))
 {final}

@@ -124,7 +124,7 @@ _BUCKET_SQL = """
          WHEN value < -10 THEN 2.0
          WHEN value < 0 OR (value = 0 AND signbit(value)) THEN 3.0
          WHEN value < 10 THEN 4.0 WHEN value < 100 THEN 5.0
-         WHEN value < 500 THEN 6.0 ELSE 7.0 END"""
+         WHEN value < 500 THEN 6.0 ELSE 7.0 END::DOUBLE"""
 
 DEDUPE_READINGS_SQL = f"""
 WITH {_FIRST_DELIVERY_SQL}
