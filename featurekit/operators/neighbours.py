@@ -51,6 +51,27 @@ def block_counts(spark, n_queries: int, n_candidates: int, tile_q: int, tile_c:
     return bq, bc
 
 
+# Upper bound on tile partitions; beyond it tiles share tasks.
+MAX_TILE_PARTITIONS = 20_000
+
+
+def tile_partitions(spark, n_tiles: int) -> int:
+    """Shuffle partitions for a tiled join: one per tile, up to a bound.
+
+    Tiles are small in bytes but heavy in CPU, so they are repartitioned
+    explicitly: adaptive execution would otherwise merge them by size into a
+    few long tasks.
+    """
+    return max(1, min(n_tiles, MAX_TILE_PARTITIONS))
+
+
+def co_tiled(left, right, keys, n_tiles):
+    """Both sides hash-partitioned alike on the tile keys, ready to cogroup
+    without a further shuffle."""
+    n = tile_partitions(left.sparkSession, n_tiles)
+    return left.repartition(n, *keys), right.repartition(n, *keys)
+
+
 def pandas_dtypes(schema: T.StructType) -> dict[str, str]:
     """pandas dtype names for the fields of an output schema, so an empty
     result still converts to Arrow with the declared types."""
@@ -246,6 +267,7 @@ def nearest_neighbours(
         [f.name for f in out_fields],
         pandas_dtypes(out_schema),
     )
+    q, c = co_tiled(q, c, ["_qb", "_cb"], bq * bc)
     per_tile = q.groupBy("_qb", "_cb").cogroup(c.groupBy("_qb", "_cb")).applyInPandas(kernel, out_schema)
 
     w = Window.partitionBy("_qid").orderBy(F.col("distance"), F.col("_cid"))
@@ -311,6 +333,7 @@ def _cell_neighbours(
         k, exclude_self, False, False, list(query_payload), list(candidate_payload),
         [f.name for f in out_fields], pandas_dtypes(T.StructType(out_fields)),
     )
+    q, c = co_tiled(q, c, ["_cell", "_qb", "_cb"], sum(b[1] * b[2] for b in blocks))
     per_tile = q.groupBy("_cell", "_qb", "_cb").cogroup(c.groupBy("_cell", "_qb", "_cb")).applyInPandas(
         kernel, T.StructType(out_fields)
     )
