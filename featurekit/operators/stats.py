@@ -79,7 +79,7 @@ def zscore(value: str, mean: str, stddev: str):
     return F.when((sd.isNotNull()) & (sd != 0), (v - F.col(mean)) / sd)
 
 
-# Exact sums use decimals with 18 fractional digits: values up to 1e20.
+# Exact sums use decimals with 18 fractional digits: values below 1e20.
 EXACT_SUM_TYPE = "decimal(38,18)"
 
 
@@ -91,41 +91,56 @@ def exact_mean_sd(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = (
     Floating-point sums change in their last bits with the order rows are
     added, and scaled features inherit that noise; a neighbour search on them
     could then rank near-ties differently from run to run.  Here the sums are
-    exact decimal sums and each statistic is rounded to a double once:
-    the mean from the exact sum of values, the deviation from the exact sum
-    of squared deviations from that mean (a second pass joined to the means,
-    which are one row per group).  Columns must hold finite values below
-    1e20; NULLs are ignored.
+    exact decimal sums and each statistic is rounded to a double once: the
+    mean from the exact sum of values, the deviation from the exact sum of
+    squared deviations from that mean (a second pass joined to the means,
+    which are one row per group).  A group whose values or squared
+    deviations do not fit the decimal type falls back to double sums for
+    that statistic, so extreme but finite values never fail the job.  NULLs
+    are ignored.
     """
+    def fits(x):
+        return x.try_cast(EXACT_SUM_TYPE)
+
     first = df.groupBy(*keys).agg(
         *[F.count(c).alias(f"{c}__n") for c in columns],
-        *[F.sum(F.col(c).cast(EXACT_SUM_TYPE)).alias(f"{c}__sum") for c in columns],
+        *[F.try_sum(fits(F.col(c))).alias(f"{c}__xsum") for c in columns],
+        *[F.count(F.when(F.col(c).isNotNull() & fits(F.col(c)).isNull(), 1)).alias(f"{c}__xbad") for c in columns],
+        *[F.sum(c).alias(f"{c}__dsum") for c in columns],
     )
     means = first.select(
         *keys,
         *[F.col(f"{c}__n") for c in columns],
-        *[(F.col(f"{c}__sum").cast("double") / F.col(f"{c}__n")).alias(f"{c}__mean") for c in columns],
+        *[
+            F.when(
+                (F.col(f"{c}__xbad") == 0) & F.col(f"{c}__xsum").isNotNull(),
+                F.col(f"{c}__xsum").cast("double") / F.col(f"{c}__n"),
+            ).otherwise(F.col(f"{c}__dsum") / F.col(f"{c}__n")).alias(f"{c}__mean")
+            for c in columns
+        ],
     )
     joined = df.crossJoin(F.broadcast(means)) if not keys else df.join(F.broadcast(means), list(keys))
+
+    def sq(c):
+        d = F.col(c) - F.col(f"{c}__mean")
+        return d * d
+
     second = joined.groupBy(*keys).agg(
         *[F.first(f"{c}__n").alias(f"{c}__n") for c in columns],
         *[F.first(f"{c}__mean").alias(f"{c}__mean") for c in columns],
-        *[
-            F.sum(((F.col(c) - F.col(f"{c}__mean")) * (F.col(c) - F.col(f"{c}__mean"))).cast(EXACT_SUM_TYPE)).alias(
-                f"{c}__ss"
-            )
-            for c in columns
-        ],
+        *[F.try_sum(fits(sq(c))).alias(f"{c}__xss") for c in columns],
+        *[F.count(F.when(F.col(c).isNotNull() & fits(sq(c)).isNull(), 1)).alias(f"{c}__xbad") for c in columns],
+        *[F.sum(sq(c)).alias(f"{c}__dss") for c in columns],
     )
+    ss = {
+        c: F.when((F.col(f"{c}__xbad") == 0) & F.col(f"{c}__xss").isNotNull(), F.col(f"{c}__xss").cast("double"))
+        .otherwise(F.col(f"{c}__dss"))
+        for c in columns
+    }
     return second.select(
         *keys,
         *[F.col(f"{c}__mean") for c in columns],
-        *[
-            F.when(F.col(f"{c}__n") >= 2, F.sqrt(F.col(f"{c}__ss").cast("double") / (F.col(f"{c}__n") - 1))).alias(
-                f"{c}__sd"
-            )
-            for c in columns
-        ],
+        *[F.when(F.col(f"{c}__n") >= 2, F.sqrt(ss[c] / (F.col(f"{c}__n") - 1))).alias(f"{c}__sd") for c in columns],
     )
 
 

@@ -112,3 +112,17 @@ def test_neighbours_with_a_hot_group_match_brute_force(spark, tiles):
         for r, j in enumerate(order, start=1):
             expected[(int(qid), r)] = (int(ids[j]), float(d[j]))
     assert {(r.id, r.rank): (r.neighbour_id, r.distance) for r in got} == expected
+
+
+def test_exact_statistics_survive_extreme_values(spark):
+    from featurekit.operators.stats import exact_mean_sd
+
+    # Made-up values: one group small, one with values far beyond the
+    # decimal range.
+    df = spark.createDataFrame(
+        [("a", 1.5), ("a", 2.5), ("a", 3.5), ("b", 1e30), ("b", -1e30), ("b", 0.0)], "g string, x double"
+    )
+    got = {r.g: (r.x__mean, r.x__sd) for r in exact_mean_sd(df, ["x"], keys=["g"]).collect()}
+    assert got["a"] == (2.5, 1.0)
+    assert got["b"][0] == 0.0
+    assert got["b"][1] == pytest.approx(1e30)
