@@ -43,18 +43,46 @@ def vote(
     ``neighbours`` has a ``rank`` column (1 = nearest).  For a given k the
     voters are ranks ``skip_nearest + 1 .. skip_nearest + k``; fewer vote when
     fewer exist.  The most frequent label wins and ties go to the smallest
-    label.  Returns ``query_keys, k, predicted, votes``.
+    label.  Returns ``query_keys, k, predicted, votes`` (no row for a k
+    without voters).
+
+    Each query's neighbours (at most ``skip_nearest + k_max`` rows) are
+    gathered into one array and voted in place, so the only grouping is by
+    query, which the ranking window before it has already partitioned.
     """
-    r = F.col("rank") - F.lit(skip_nearest)
-    voters = neighbours.where(r >= 1).select(
+    lists = neighbours.where(F.col("rank") > skip_nearest).groupBy(*query_keys).agg(
+        F.array_sort(F.collect_list(F.struct(F.col("rank").alias("r"), F.col(label).alias("l")))).alias("_nb")
+    )
+    per_k = lists.select(
+        *query_keys,
+        F.inline(
+            F.transform(
+                F.sequence(F.lit(k_min), F.lit(k_max)),
+                lambda k: F.struct(
+                    k.alias("k"),
+                    F.transform(
+                        F.filter("_nb", lambda x: x["r"] <= F.lit(skip_nearest) + k), lambda x: x["l"]
+                    ).alias("_voters"),
+                ),
+            )
+        ),
+    ).where(F.size("_voters") > 0)
+    counted = per_k.select(
         *query_keys,
-        F.col(label).alias("_label"),
-        F.explode(F.sequence(F.greatest(r, F.lit(k_min)), F.lit(k_max))).alias("k"),
+        "k",
+        F.transform(
+            F.array_distinct("_voters"),
+            lambda x: F.struct(F.size(F.filter("_voters", lambda y: y == x)).alias("n"), x.alias("l")),
+        ).alias("_counts"),
     )
-    counts = voters.groupBy(*query_keys, "k", "_label").agg(F.count(F.lit(1)).alias("_n"))
-    return counts.groupBy(*query_keys, "k").agg(
-        F.min_by("_label", F.struct((-F.col("_n")).alias("n"), F.col("_label"))).alias("predicted"),
-        F.max("_n").cast("int").alias("votes"),
+    best = counted.select(*query_keys, "k", "_counts", F.array_max(F.transform("_counts", lambda c: c["n"])).alias("_best"))
+    return best.select(
+        *query_keys,
+        F.col("k").cast("int").alias("k"),
+        F.array_min(
+            F.transform(F.filter("_counts", lambda c: c["n"] == F.col("_best")), lambda c: c["l"])
+        ).alias("predicted"),
+        F.col("_best").cast("int").alias("votes"),
     )
 
 
