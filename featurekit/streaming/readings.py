@@ -26,6 +26,9 @@ from featurekit.functions.numeric import bucket_index, finite_or_null
 from featurekit.operators.bucketing import bucket_histogram
 from featurekit.storage import run_folder
 from featurekit.streaming.runner import (
+    COMPACT_EVERY,
+    delta_rows,
+    delta_writer,
     first_arrivals,
     log_writer,
     new_rows,
@@ -40,10 +43,12 @@ PARTIAL_SCHEMA = "sensor_id bigint, n bigint, mean double, m2 double, min double
 READING_SCHEMA = "reading_id bigint, sensor_id bigint, read_at timestamp, arrived_at timestamp, value double"
 
 
-def run_new_readings(stream: DataFrame, root: str, out: str, per_batch: Callable[[DataFrame], DataFrame]) -> None:
+def run_new_readings(stream: DataFrame, root: str, out: str, per_batch: Callable[[DataFrame], DataFrame],
+                     write=None) -> None:
     """Run ``first_arrivals`` over the stream and write ``per_batch`` of each
-    batch's new readings to the log ``root/out``."""
-    write = log_writer(f"{root}/{out}")
+    batch's new readings to the log ``root/out`` (with ``write``, a
+    ``foreachBatch`` function, when given)."""
+    write = write or log_writer(f"{root}/{out}")
 
     def batch(updates: DataFrame, batch_id: int) -> None:
         write(per_batch(new_rows(updates, "reading_id")), batch_id)
@@ -52,17 +57,20 @@ def run_new_readings(stream: DataFrame, root: str, out: str, per_batch: Callable
     run_available(agg.writeStream.outputMode("update").foreachBatch(batch), f"{root}/checkpoint")
 
 
-def _summed(spark: SparkSession, root: str, schema: str, keys) -> DataFrame:
-    log = read_log(spark, f"{root}/deltas", schema)
-    return log.groupBy(*keys).agg(F.sum("cnt").cast("bigint").alias("cnt"))
+def _counts_merge(keys):
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.sum("cnt").cast("bigint").alias("cnt"))
 
+    return merge
 
-def run_bucket_histogram(stream: DataFrame, root: str) -> None:
-    run_new_readings(stream, root, "deltas", lambda new: bucket_histogram(new, "value"))
+
+def run_bucket_histogram(stream: DataFrame, root: str, every: int = COMPACT_EVERY) -> None:
+    write = delta_writer(f"{root}/deltas", HISTOGRAM_SCHEMA, _counts_merge(["bucket"]), every)
+    run_new_readings(stream, root, "deltas", lambda new: bucket_histogram(new, "value"), write)
 
 
 def bucket_histogram_result(spark: SparkSession, root: str) -> DataFrame:
-    return _summed(spark, root, HISTOGRAM_SCHEMA, ["bucket"])
+    return _counts_merge(["bucket"])(delta_rows(spark, f"{root}/deltas", HISTOGRAM_SCHEMA))
 
 
 def _hourly(new: DataFrame) -> DataFrame:
@@ -75,12 +83,13 @@ def _hourly(new: DataFrame) -> DataFrame:
     )
 
 
-def run_hourly_bucket_counts(stream: DataFrame, root: str) -> None:
-    run_new_readings(stream, root, "deltas", _hourly)
+def run_hourly_bucket_counts(stream: DataFrame, root: str, every: int = COMPACT_EVERY) -> None:
+    write = delta_writer(f"{root}/deltas", HOURLY_SCHEMA, _counts_merge(["window_start", "bucket"]), every)
+    run_new_readings(stream, root, "deltas", _hourly, write)
 
 
 def hourly_bucket_counts_result(spark: SparkSession, root: str) -> DataFrame:
-    return _summed(spark, root, HOURLY_SCHEMA, ["window_start", "bucket"])
+    return _counts_merge(["window_start", "bucket"])(delta_rows(spark, f"{root}/deltas", HOURLY_SCHEMA))
 
 
 def _partials(new: DataFrame) -> DataFrame:
@@ -94,38 +103,47 @@ def _partials(new: DataFrame) -> DataFrame:
     )
 
 
-def run_sensor_stats(stream: DataFrame, root: str) -> None:
-    run_new_readings(stream, root, "deltas", _partials)
-
-
-def sensor_stats_result(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the per-batch partials: n and the extremes directly, the mean
-    weighted by n, M2 as the partials' M2 plus their spread around the
-    merged mean.  A NaN deviation can only come from overflow of finite
-    values and is reported as +inf, as the batch statistics do."""
-    parts = read_log(spark, f"{root}/deltas", PARTIAL_SCHEMA).where(F.col("n") > 0)
-    sensors = read_log(spark, f"{root}/deltas", PARTIAL_SCHEMA).select("sensor_id").distinct()
-    first = parts.groupBy("sensor_id").agg(
-        F.sum("n").alias("n"),
-        (F.sum(F.col("mean") * F.col("n")) / F.sum("n")).alias("mean"),
-        F.min("min").alias("min"),
-        F.max("max").alias("max"),
+def merge_partials(parts: DataFrame) -> DataFrame:
+    """Merge (n, mean, M2, min, max) partials per sensor into one partial:
+    n and the extremes directly, the mean weighted by each part's share of
+    n (shares are at most 1, so the weighting cannot overflow), M2 as the
+    parts' M2 plus their spread around the merged mean."""
+    totals = parts.groupBy("sensor_id").agg(
+        F.sum("n").alias("_n"), F.min("min").alias("min"), F.max("max").alias("max")
     )
-    spread = parts.join(first.select("sensor_id", F.col("mean").alias("_m")), "sensor_id").groupBy("sensor_id").agg(
-        F.sum(F.col("m2") + F.col("n") * (F.col("mean") - F.col("_m")) * (F.col("mean") - F.col("_m"))).alias("m2")
+    live = parts.where(F.col("n") > 0).join(totals.select("sensor_id", "_n"), "sensor_id")
+    means = live.groupBy("sensor_id").agg(F.sum(F.col("mean") * (F.col("n") / F.col("_n"))).alias("mean"))
+    d = F.col("mean") - F.col("_m")
+    spread = (
+        live.join(means.select("sensor_id", F.col("mean").alias("_m")), "sensor_id")
+        .groupBy("sensor_id")
+        .agg(F.sum(F.col("m2") + F.col("n") * d * d).alias("m2"))
     )
-    sd = F.sqrt(F.col("m2") / (F.col("n") - 1))
     return (
-        sensors.join(first, "sensor_id", "left")
+        totals.join(means, "sensor_id", "left")
         .join(spread, "sensor_id", "left")
-        .select(
-            "sensor_id",
-            F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
-            "mean",
-            F.when(F.col("n") >= 2, F.when(F.isnan(sd), F.lit(float("inf"))).otherwise(sd)).alias("stddev"),
-            "min",
-            "max",
-        )
+        .select("sensor_id", F.col("_n").cast("bigint").alias("n"), "mean", "m2", "min", "max")
+    )
+
+
+def run_sensor_stats(stream: DataFrame, root: str, every: int = COMPACT_EVERY) -> None:
+    write = delta_writer(f"{root}/deltas", PARTIAL_SCHEMA, merge_partials, every)
+    run_new_readings(stream, root, "deltas", _partials, write)
+
+
+def sensor_stats_result(spark: SparkSession, root: str) -> DataFrame:
+    """Per-sensor statistics from the merged partials.  A NaN deviation can
+    only come from overflow of finite values and is reported as +inf, as the
+    batch statistics do."""
+    merged = merge_partials(delta_rows(spark, f"{root}/deltas", PARTIAL_SCHEMA))
+    sd = F.sqrt(F.col("m2") / (F.col("n") - 1))
+    return merged.select(
+        "sensor_id",
+        "n",
+        F.when(F.col("n") > 0, F.col("mean")).alias("mean"),
+        F.when(F.col("n") >= 2, F.when(F.isnan(sd), F.lit(float("inf"))).otherwise(sd)).alias("stddev"),
+        "min",
+        "max",
     )
 
 
