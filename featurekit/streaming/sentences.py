@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurekit.functions.text import term_bucket, tokenize
+from featurekit.operators.text import DOCS_KEY
 from featurekit.storage import run_folder
 from featurekit.streaming.runner import latest, log_writer, run_available, table_stream
 
-# The document counter travels as a pseudo-bucket next to the real ones.
-DOCS_KEY = -1
 TOKENS_SCHEMA = "sentence_id bigint, tokens array<string>, n_tokens int"
 
 
