@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurekit.functions.numeric import FIXED_SPLITS, finite_or_null
 from featurekit.operators.bucketing import bucket_histogram, bucketize
 from featurekit.operators.dedupe import earliest_copy
 from featurekit.operators.quantiles import approx_percentiles, equal_frequency_buckets

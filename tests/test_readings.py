@@ -1,7 +1,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from featurekit.functions.numeric import FIXED_SPLITS, bucket_index
 from featurekit.plans import readings as R
