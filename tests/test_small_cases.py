@@ -126,3 +126,50 @@ def test_exact_statistics_survive_extreme_values(spark):
     assert got["a"] == (2.5, 1.0)
     assert got["b"][0] == 0.0
     assert got["b"][1] == pytest.approx(1e30)
+
+
+def test_csv_file_readers(spark, tmp_path):
+    from featurekit.sources.csv_files import read_csv_inferred, read_csv_strings
+
+    # Made-up specimen rows.
+    path = tmp_path / "specimens.csv"
+    path.write_text("id,culm_len,class\n1,5.1,crispa\n2,4.9,glauca\n")
+    strings = read_csv_strings(spark, str(path))
+    assert [f.dataType.simpleString() for f in strings.schema.fields] == ["string"] * 3
+    assert [tuple(r) for r in strings.orderBy("id").collect()] == [("1", "5.1", "crispa"), ("2", "4.9", "glauca")]
+    inferred = read_csv_inferred(spark, str(path))
+    assert [f.dataType.simpleString() for f in inferred.schema.fields] == ["int", "double", "string"]
+
+
+def test_column_helpers(spark):
+    from featurekit.operators.columns import label_last, repartition_by_label, replace_columns
+
+    df = spark.createDataFrame([(1, "a", 2.0), (2, "b", 4.0)], "id int, label string, x double")
+    assert label_last(df, "label").columns == ["id", "x", "label"]
+    out = replace_columns(df, {"x": F.col("x") / 2})
+    assert out.columns == df.columns and [r.x for r in out.orderBy("id").collect()] == [1.0, 2.0]
+    parts = repartition_by_label(df, "label", 4)
+    assert parts.rdd.getNumPartitions() == 4 and parts.count() == 2
+
+
+def test_checked_broadcast_only_within_bound(spark):
+    from featurekit.operators.joins import checked_broadcast
+
+    small = spark.range(10)
+    big = spark.range(100)
+    plan_small = small.join(checked_broadcast(small, max_rows=10), "id")._jdf.queryExecution().analyzed().toString()
+    plan_big = big.join(checked_broadcast(big, max_rows=10), "id")._jdf.queryExecution().analyzed().toString()
+    assert "broadcast" in plan_small.lower() and "broadcast" not in plan_big.lower()
+
+
+def test_assemble_modes(spark):
+    from featurekit.operators.clustering import assemble
+
+    df = spark.createDataFrame(
+        [(1, 1.0, 2.0), (2, None, 1.0), (3, float("nan"), 1.0), (4, float("inf"), 0.0)], "id int, a double, b double"
+    )
+    kept = {r.id: r.features for r in assemble(df, ["a", "b"]).collect()}
+    assert set(kept) == {1, 4} and kept[4] == [float("inf"), 0.0]
+    assert assemble(df, ["a", "b"], handle_invalid="keep").count() == 4
+    with pytest.raises(Exception):
+        assemble(df, ["a", "b"], handle_invalid="error").collect()
