@@ -220,8 +220,11 @@ def nearest_neighbours(
         )
     q_keep = [query_id, features] + ([group] if group else []) + (list(query_scaling) if query_scaling else [])
     c_keep = [candidate_id, features] + ([group] if group else [])
-    queries = stable(queries.select(*dict.fromkeys(q_keep + list(query_payload))))
-    candidates = stable(candidates.select(*dict.fromkeys(c_keep + list(candidate_payload))))
+    q_cols_in = list(dict.fromkeys(q_keep + list(query_payload)))
+    c_cols_in = list(dict.fromkeys(c_keep + list(candidate_payload)))
+    same = queries is candidates and q_cols_in == c_cols_in
+    queries = stable(queries.select(*q_cols_in))
+    candidates = queries if same else stable(candidates.select(*c_cols_in))
     n_q = queries.count()
     n_c = candidates.count()
     bq, bc = block_counts(spark, n_q, n_c, tile_queries, tile_candidates)
