@@ -147,6 +147,45 @@ def sensor_stats_result(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# KLL sketch size: about 0.2 % normalised rank error, a few kilobytes per
+# sensor and batch.
+SKETCH_K = 2048
+SKETCH_SCHEMA = "sensor_id bigint, n bigint, sketch binary"
+
+
+def _sketches(new: DataFrame) -> DataFrame:
+    v = finite_or_null("value")
+    return new.groupBy("sensor_id").agg(
+        F.count(v).alias("n"), F.kll_sketch_agg_double(v, SKETCH_K).alias("sketch")
+    )
+
+
+def merge_sketches(parts: DataFrame) -> DataFrame:
+    """Merge per-batch KLL sketches per sensor (a sketch is NULL while the
+    sensor has no finite value)."""
+    return parts.groupBy("sensor_id").agg(
+        F.sum("n").cast("bigint").alias("n"), F.kll_merge_agg_double("sketch", SKETCH_K).alias("sketch")
+    )
+
+
+def run_sensor_percentiles(stream: DataFrame, root: str, every: int = COMPACT_EVERY) -> None:
+    write = delta_writer(f"{root}/deltas", SKETCH_SCHEMA, merge_sketches, every)
+    run_new_readings(stream, root, "deltas", _sketches, write)
+
+
+def sensor_percentiles_result(spark: SparkSession, root: str) -> DataFrame:
+    """Per sensor: finite readings so far and approximate median and 99th
+    percentile, NULL without finite readings."""
+    merged = merge_sketches(delta_rows(spark, f"{root}/deltas", SKETCH_SCHEMA))
+    q = F.kll_sketch_get_quantile_double("sketch", F.array(F.lit(0.5), F.lit(0.99)))
+    return merged.select(
+        "sensor_id",
+        "n",
+        F.when(F.col("n") > 0, q[0]).alias("p50"),
+        F.when(F.col("n") > 0, q[1]).alias("p99"),
+    )
+
+
 def run_dedup_readings(stream: DataFrame, root: str) -> None:
     """Append each reading once, its earliest copy, to ``root/clean``."""
     run_new_readings(stream, root, "clean", lambda new: new)
@@ -177,6 +216,14 @@ def stream_sensor_stats(spark: SparkSession, folder: str) -> DataFrame:
     return sensor_stats_result(spark, root)
 
 
+def stream_sensor_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate per-sensor median and 99th percentile kept current from
+    the reading stream with mergeable KLL sketches."""
+    root = run_folder(spark, "stream_sensor_percentiles")
+    run_sensor_percentiles(table_stream(spark, folder, "readings"), root)
+    return sensor_percentiles_result(spark, root)
+
+
 def stream_dedup_readings(spark: SparkSession, folder: str) -> DataFrame:
     root = run_folder(spark, "stream_dedup_readings")
     run_dedup_readings(table_stream(spark, folder, "readings"), root)
