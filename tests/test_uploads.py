@@ -119,3 +119,17 @@ def test_merge_batches_restart_and_reapply(spark, folder):
     C.apply_batches(batches, again)
     C.apply_batches(batches.where(batches.batch_date == first_day).withColumn("batch_date", batches.batch_date + 400), again)
     assert_same(C.curated_table(spark, again), expected, ["specimen_id"], rel=0, abs_=0)
+
+
+def test_ingest_ignores_a_run_that_stopped_before_committing(spark, folder):
+    root = run_folder(spark, "test_ingest_orphan")
+    lines = U.upload_lines(spark, folder)
+    classified = U.classify_records(lines)
+    # A run that wrote its rows and stopped before recording its files.
+    U.accepted(classified).write.parquet(f"{root}/accepted/run=stopped")
+    U.rejected(classified).write.parquet(f"{root}/quarantine/run=stopped")
+    assert U.accepted_table(spark, root).count() == 0
+    U.ingest(lines, root)
+    acc, rej = _expected_ingest(folder)
+    assert U.accepted_table(spark, root).count() == len(acc)
+    assert U.quarantine_table(spark, root).count() == len(rej)
