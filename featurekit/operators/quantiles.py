@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurekit.functions.numeric import bucket_index, finite_or_null
+from featurekit.storage import stable
 
 # Rank error of percentile_approx is about 1 / accuracy of the row count.
 DEFAULT_ACCURACY = 10000
@@ -42,34 +43,33 @@ def equal_frequency_buckets(
     """Split finite values into ``n_buckets`` buckets at approximate
     quantiles and count each bucket, empty buckets included.
 
-    The splits are one small row computed by the same plan and joined to
-    every value by a broadcast of that single row; no value reaches the
-    driver.  Returns bucket, lower (NULL for the first), upper (NULL for the
-    last) and cnt.
+    The finite values are checkpointed once, so the input (typically a
+    deduplication) runs a single time.  The ``n_buckets - 1`` split points
+    are model-sized: they come to the driver and enter the counting pass as
+    literals.  Returns bucket, lower (NULL for the first), upper (NULL for
+    the last) and cnt.
     """
-    finite = df.select(finite_or_null(value).alias("v")).where(F.col("v").isNotNull())
+    spark = df.sparkSession
+    finite = stable(df.select(finite_or_null(value).alias("v")).where(F.col("v").isNotNull()))
     probs = [j / n_buckets for j in range(1, n_buckets)]
-    splits = finite.agg(
-        F.percentile_approx("v", F.array(*[F.lit(p) for p in probs]), accuracy).alias("q")
-    )
-    inner = [F.col("q")[i] for i in range(n_buckets - 1)]
-    counted = (
-        finite.crossJoin(F.broadcast(splits))
-        .select(bucket_index("v", inner=inner).cast("int").alias("bucket"))
-        .groupBy("bucket")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    )
-    all_buckets = (
-        df.sparkSession.range(n_buckets)
-        .select(F.col("id").cast("int").alias("bucket"))
-        .crossJoin(F.broadcast(splits))
-        .select(
-            "bucket",
-            F.when(F.col("bucket") > 0, F.col("q")[F.col("bucket") - 1]).alias("lower"),
-            F.when(F.col("bucket") < n_buckets - 1, F.col("q")[F.col("bucket")]).alias("upper"),
+    row = finite.agg(F.percentile_approx("v", F.array(*[F.lit(p) for p in probs]), accuracy).alias("q")).first()
+    splits = [float(x) for x in row["q"]] if row["q"] is not None else []
+    if not splits:
+        counted = spark.createDataFrame([], "bucket int, cnt bigint")
+        edges = [(b, None, None) for b in range(n_buckets)]
+    else:
+        inner = [F.lit(x) for x in splits]
+        counted = (
+            finite.select(bucket_index("v", inner=inner).cast("int").alias("bucket"))
+            .groupBy("bucket")
+            .agg(F.count(F.lit(1)).alias("cnt"))
         )
-    )
-    return (
-        all_buckets.join(F.broadcast(counted), "bucket", "left")
-        .select("bucket", "lower", "upper", F.coalesce("cnt", F.lit(0)).cast("bigint").alias("cnt"))
+        edges = [
+            (b, splits[b - 1] if b > 0 else None, splits[b] if b < n_buckets - 1 else None)
+            for b in range(n_buckets)
+        ]
+    grid = spark.createDataFrame(edges, "bucket int, lower double, upper double")
+    # n_buckets rows per side: bounded by the bucket count.
+    return grid.join(F.broadcast(counted), "bucket", "left").select(
+        "bucket", "lower", "upper", F.coalesce("cnt", F.lit(0)).cast("bigint").alias("cnt")
     )

@@ -15,7 +15,7 @@ from featurekit.operators.dedupe import earliest_copy
 from featurekit.operators.quantiles import approx_percentiles, equal_frequency_buckets
 from featurekit.operators.stats import finite_stats, zscore
 from featurekit.sources.tables import read_table
-from featurekit.storage import materialize
+from featurekit.storage import materialize, stable
 
 READING_COLUMNS = ("reading_id", "sensor_id", "read_at", "arrived_at", "value")
 
@@ -79,11 +79,13 @@ def sensor_stats(spark: SparkSession, folder: str) -> DataFrame:
 def zscore_by_sensor(spark: SparkSession, folder: str) -> DataFrame:
     """Each reading z-scored against its own sensor's finite values.
 
-    The per-sensor statistics are one row per sensor; the join back to the
-    readings lets adaptive execution broadcast them once their measured size
-    is small, and split the partition of a hot sensor otherwise.
+    The deduplicated readings are checkpointed once and feed both the
+    statistics and the join.  The statistics are one row per sensor; the
+    join back to the readings lets adaptive execution broadcast them once
+    their measured size is small, and split the partition of a hot sensor
+    otherwise.
     """
-    r = first_deliveries(spark, folder, ("reading_id", "sensor_id", "arrived_at", "value"))
+    r = stable(first_deliveries(spark, folder, ("reading_id", "sensor_id", "arrived_at", "value")).drop("arrived_at"))
     stats = finite_stats(r, ["sensor_id"], "value").select("sensor_id", "mean", "stddev")
     return r.join(stats, "sensor_id", "left").select(
         "reading_id", "sensor_id", "value", zscore("value", "mean", "stddev").alias("z")
