@@ -23,7 +23,7 @@ from featurekit.operators.evaluation import assign_folds, fold_accuracy, sweep_s
 from featurekit.operators.labels import label_dictionary
 from featurekit.operators.joins import checked_broadcast
 from featurekit.operators.neighbours import knn_classify, nearest_neighbours, pairwise_distance
-from featurekit.plans.specimens import LABEL, MEASURES, labelled_specimens, unlabelled_specimens
+from featurekit.plans.specimens import LABEL, MEASURES, labelled_specimens, split_specimens
 from featurekit.storage import stable
 
 K_SWEEP = tuple(range(1, 11))
@@ -56,9 +56,10 @@ def _measure_stats(rows: DataFrame) -> DataFrame:
 
 def specimen_pairwise_distance(spark: SparkSession, folder: str) -> DataFrame:
     """Distance from every unlabelled specimen to every labelled one."""
+    labelled, unlabelled = split_specimens(spark, folder)
     return pairwise_distance(
-        unlabelled_specimens(spark, folder),
-        labelled_specimens(spark, folder),
+        unlabelled,
+        labelled,
         query_id="specimen_id",
         candidate_id="specimen_id",
         dims=len(MEASURES),
@@ -78,7 +79,8 @@ def _query_neighbours(queries: DataFrame, labelled: DataFrame, k: int) -> DataFr
 
 def specimen_neighbours(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """The k nearest labelled specimens of each unlabelled specimen."""
-    nb = _query_neighbours(unlabelled_specimens(spark, folder), labelled_specimens(spark, folder), k)
+    labelled, unlabelled = split_specimens(spark, folder)
+    nb = _query_neighbours(unlabelled, labelled, k)
     return nb.select("query_id", "rank", "neighbour_id", "distance", LABEL)
 
 
@@ -91,16 +93,17 @@ def _classify(queries: DataFrame, labelled: DataFrame, k: int) -> DataFrame:
 def classify_specimens(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Predict each unlabelled specimen's class by vote of its k nearest
     labelled specimens (unscaled measurements)."""
-    return _classify(unlabelled_specimens(spark, folder), labelled_specimens(spark, folder), k)
+    labelled, unlabelled = split_specimens(spark, folder)
+    return _classify(unlabelled, labelled, k)
 
 
 def classify_specimens_scaled(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """As ``classify_specimens`` with measurements z-scored by statistics of
     the labelled rows, applied to labelled and unlabelled rows alike."""
-    labelled = labelled_specimens(spark, folder)
+    labelled, unlabelled = split_specimens(spark, folder)
     stats = _measure_stats(labelled)
     return _classify(
-        _zscored_features(unlabelled_specimens(spark, folder), stats),
+        _zscored_features(unlabelled, stats),
         _zscored_features(labelled, stats),
         k,
     )

@@ -20,6 +20,7 @@ from featurekit.operators.stats import _unpivot
 from featurekit.operators.quantiles import DEFAULT_ACCURACY
 from featurekit.operators.stats import table_shapes
 from featurekit.sources.tables import INPUT_TABLES, read_table
+from featurekit.storage import stable
 
 MEASURES = ("culm_len", "culm_wid", "bract_len", "bract_wid")
 LABEL = "class"
@@ -54,6 +55,20 @@ def unlabelled_specimens(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def split_specimens(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """``(labelled, unlabelled)`` rows with four finite measurements and
+    ``features``, from one deduplication checkpointed once, for jobs that
+    need both sides."""
+    base = stable(
+        distinct_specimens(spark, folder)
+        .where(all_finite())
+        .select("specimen_id", LABEL, *MEASURES, F.array(*MEASURES).alias("features"))
+    )
+    labelled = base.where(F.col(LABEL).isNotNull())
+    unlabelled = base.where(F.col(LABEL).isNull()).drop(LABEL)
+    return labelled, unlabelled
+
+
 def column_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Mean and sample deviation of each measurement over values that are
     neither NULL nor NaN."""
@@ -62,7 +77,8 @@ def column_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def zscore_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Each measurement replaced by its z-score, class kept last."""
-    z = _zscore_columns(distinct_specimens(spark, folder), MEASURES, keep=["specimen_id", LABEL])
+    rows = stable(distinct_specimens(spark, folder).select("specimen_id", *MEASURES, LABEL))
+    z = _zscore_columns(rows, MEASURES, keep=["specimen_id", LABEL])
     return z.select("specimen_id", *MEASURES, LABEL)
 
 
