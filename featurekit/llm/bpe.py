@@ -54,6 +54,9 @@ ROW_BYTES = 64
 # Texts are split and encoded in runs of about this many characters.
 RUN_CHARS = 2_000_000
 
+# Rows answered at once: the token ids of more would crowd a worker's memory.
+BATCH_ROWS = 500
+
 _NONE = 1 << 62
 
 
@@ -230,12 +233,7 @@ class BytePairCodec:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
-@functools.lru_cache(maxsize=2)
-def _codec(digest: str, holder: "_Ranks") -> BytePairCodec:
-    return BytePairCodec(holder.data, holder.pattern)
-
-
-class _Ranks:
+class RankFile:
     """Rank file bytes; workers build one codec per distinct content."""
 
     def __init__(self, data: bytes, pattern: str):
@@ -249,19 +247,25 @@ class _Ranks:
         return self.digest == other.digest
 
     def codec(self) -> BytePairCodec:
-        return _codec(self.digest, self)
+        """The codec for this file, built once per process."""
+        return _codec(self)
+
+
+@functools.lru_cache(maxsize=2)
+def _codec(file: RankFile) -> BytePairCodec:
+    return BytePairCodec(file.data, file.pattern)
 
 
-def load_ranks(path: str | None = None, pattern: str = SPLIT_PATTERN) -> _Ranks:
+def load_ranks(path: str | None = None, pattern: str = SPLIT_PATTERN) -> RankFile:
     """The rank file at ``path``; by default the 50k file in the folder that
     the environment variable TOKENIZER_DIR names."""
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
     with open(path, "rb") as file:
-        return _Ranks(file.read(), pattern)
+        return RankFile(file.read(), pattern)
 
 
 def encode_texts(
-    docs: DataFrame, ranks: _Ranks, text: str = "text", into: str = "token_ids"
+    docs: DataFrame, ranks: RankFile, text: str = "text", into: str = "token_ids"
 ) -> DataFrame:
     """``docs`` with the token ids of column ``text`` in array column ``into``.
 
@@ -274,7 +278,7 @@ def encode_texts(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = ranks.codec()
-        for batch in batches:
+        for batch in (b.slice(at, BATCH_ROWS) for b in batches for at in range(0, b.num_rows, BATCH_ROWS)):
             ids = codec.encode([value or "" for value in batch.column(kept.index(text)).to_pylist()])
             offsets = np.zeros(len(ids) + 1, dtype=np.int32)
             np.cumsum([len(x) // 4 for x in ids], out=offsets[1:])
@@ -285,20 +289,18 @@ def encode_texts(
     return docs.select(*[F.col(f"`{c}`") for c in kept]).mapInArrow(encode, schema)
 
 
-def decode_ids(ranks: _Ranks):
+def decode_ids(ranks: RankFile):
     """A column function from token ids to the bytes they stand for."""
 
     @F.arrow_udf(T.BinaryType())
     def decode(ids: pa.Array) -> pa.Array:
         codec = ranks.codec()
-        flat = ids.flatten().to_pylist()
-        ends = np.cumsum([0, *(n or 0 for n in pa.compute.list_value_length(ids).to_pylist())]).tolist()
-        return pa.array([codec.decode(flat[a:b]) for a, b in zip(ends, ends[1:])], type=pa.binary())
+        return pa.array([codec.decode(x.values.to_numpy().tolist()) for x in ids], type=pa.binary())
 
     return decode
 
 
-def token_digests(docs: DataFrame, ranks: _Ranks) -> DataFrame:
+def token_digests(docs: DataFrame, ranks: RankFile) -> DataFrame:
     """Per document: token count, digest of the ids in decimal joined by a
     space, and digest of the bytes decoded from the ids."""
     encoded = encode_texts(docs.select("doc_id", "text"), ranks).select("doc_id", "token_ids")
