@@ -94,8 +94,35 @@ def bit_sketch(shingles: np.ndarray) -> bytes:
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
-def _fold(sketch: bytes, size: int) -> np.ndarray:
-    return np.bitwise_xor.reduce(np.frombuffer(sketch, dtype=np.uint64).reshape(-1, size // 8), axis=0)
+def _folded(sketch: bytes, size: int) -> int:
+    """The sketch folded onto ``size`` bytes, as a number."""
+    bits, width = int.from_bytes(sketch, "little"), len(sketch)
+    while width > size:
+        width //= 2
+        bits = bits & ((1 << 8 * width) - 1) ^ bits >> 8 * width
+    return bits
+
+
+def tile_pairs(rows: list[tuple]) -> list[tuple[int, int]]:
+    """Pairs of nodes that may link, of rows (node, class, block, size, sketch)
+    in ascending size.  Rows of one class, or of one block unless that is None,
+    are not paired."""
+    found, width, bits = [], 0, {}
+    for i, (node, label, block, size, sketch) in enumerate(rows):
+        if len(sketch) != width:
+            width, bits = len(sketch), {}
+        for j in range(i + 1, len(rows)):
+            other, other_label, other_block, other_size, other_sketch = rows[j]
+            if other_size * SIMILARITY > size * 100:
+                break
+            if other_label == label or (block is not None and other_block == block):
+                continue
+            for k, s in ((i, sketch), (j, other_sketch)):
+                if k not in bits:
+                    bits[k] = _folded(s, width)
+            if (bits[i] ^ bits[j]).bit_count() <= gap(size + other_size):
+                found.append((node, other))
+    return found
 
 
 def node_of(shingles: np.ndarray) -> int:
@@ -167,18 +194,21 @@ def candidate_groups(packed: DataFrame) -> DataFrame:
         lengths = np.diff(starts, append=len(keys))
         if len(keys):
             same = np.bitwise_xor.reduceat(mix(nodes.view(np.uint64)), starts)
-            _, first, weight = np.unique(same + lengths.astype(np.uint64), return_index=True, return_counts=True)
+            same = mix(same + lengths.astype(np.uint64))
+            _, first, weight = np.unique(same, return_index=True, return_counts=True)
             keep = np.zeros(len(starts), dtype=np.int64)
             keep[first] = weight
             keep[lengths < 2] = 0
             weights = np.repeat(keep, lengths)
-            groups = np.repeat(keys[starts].view(np.int64), lengths)
+            groups = np.repeat(same.view(np.int64), lengths)
         else:
             weights = groups = np.zeros(0, dtype=np.int64)
         some = weights > 0
         return pa.table({"group": groups[some], "node": nodes[some], "weight": weights[some]})
 
-    return packed.select("bucket", "keys", "nodes").groupBy("bucket").applyInArrow(gather, "group long, node long, weight long")
+    found = packed.select("bucket", "keys", "nodes").groupBy("bucket").applyInArrow(gather, "group long, node long, weight long")
+    # The same nodes may share parts in several buckets.
+    return found.groupBy("group", "node").agg(F.sum("weight").alias("weight"))
 
 
 def linked_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -231,29 +261,22 @@ def unsettled_pairs(groups: DataFrame, classes: DataFrame, sets: DataFrame) -> D
     )
     tiles = tiles.join(sets.select("node", "n_shingles", "sketch"), "node")
 
-    def compare(tile: pd.DataFrame) -> pd.DataFrame:
-        tile = tile.sort_values("n_shingles")
-        node, label, size, block = (tile[c].to_numpy() for c in ("node", "class", "n_shingles", "block"))
-        across = tile["i"].iloc[0] != tile["j"].iloc[0]
-        found: list[tuple[int, int]] = []
-        width = tile["sketch"].map(len).to_numpy()
-        for bytes_ in np.unique(width):
-            # Each set meets those of its own size and above, up to the largest
-            # that it can link to, folded onto its own sketch size.
-            top = np.searchsorted(size, size[width == bytes_].max() * 100 // SIMILARITY, side="right")
-            first = int(np.flatnonzero(width == bytes_)[0])
-            bits = np.stack([_fold(s, int(bytes_)) for s in tile["sketch"].iloc[first:top]])
-            for i in np.flatnonzero(width == bytes_).tolist():
-                end = np.searchsorted(size, size[i] * 100 // SIMILARITY, side="right")
-                other = slice(i + 1, end)
-                far = np.bitwise_count(bits[i + 1 - first : end - first] ^ bits[i - first]).sum(axis=1)
-                good = (far <= gap(size[i] + size[other])) & (label[other] != label[i])
-                if across:
-                    good &= block[other] != block[i]
-                found += [(int(node[i]), int(node[j])) for j in np.flatnonzero(good) + i + 1]
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
-
-    pairs = tiles.groupBy("group", "i", "j").applyInPandas(compare, "a long, b long")
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile, rows = None, []
+        for batch in batches:
+            found: list[tuple[int, int]] = []
+            for key, *row in zip(zip(*(batch.column(i).to_pylist() for i in range(3))), *(c.to_pylist() for c in batch.columns[3:])):
+                if key != tile:
+                    found += tile_pairs(rows)
+                    tile, rows = key, []
+                # Within a block all pairs count, across two those between them.
+                rows.append((row[0], row[1], row[2] if key[1] != key[2] else None, row[3], row[4]))
+            yield pa.RecordBatch.from_pylist([{"a": a, "b": b} for a, b in found], schema=schema)
+        yield pa.RecordBatch.from_pylist([{"a": a, "b": b} for a, b in tile_pairs(rows)], schema=schema)
+
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+    dealt = tiles.select("group", "i", "j", "node", "class", "block", "n_shingles", "sketch").repartition("group", "i", "j")
+    pairs = dealt.sortWithinPartitions("group", "i", "j", "n_shingles").mapInArrow(compare, "a long, b long")
     return pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
