@@ -13,11 +13,12 @@ Documents with equal shingle sets are one node.  Nodes that share a part form a
 candidate group, and a group is settled in two steps, so that a thousand near
 copies do not make a million pairs:
 
-1. every node is verified against one partner, the group's first node with
-   which it shares most parts;
+1. every node is verified against one partner: of the most central nodes of
+   its groups, which share most parts overall, the one it shares most with;
 2. groups that still span several classes compare the nodes of different
    classes by bit sketches, whose Hamming distance also bounds the symmetric
-   difference, and verify the pairs that pass.
+   difference.  First each node is verified against the nearest it finds, then,
+   in groups that are still open, against all that pass.
 """
 
 from __future__ import annotations
@@ -103,11 +104,13 @@ def _folded(sketch: bytes, size: int) -> int:
     return bits
 
 
-def tile_pairs(rows: list[tuple]) -> list[tuple[int, int]]:
+def tile_pairs(rows: list[tuple], nearest: bool = False) -> list[tuple[int, int]]:
     """Pairs of nodes that may link, of rows (node, class, block, size, sketch)
     in ascending size.  Rows of one class, or of one block unless that is None,
-    are not paired."""
+    are not paired.  With ``nearest``, each row is paired at most with the
+    nearest one after it and the nearest one before it."""
     found, width, bits = [], 0, {}
+    best: dict[int, tuple[int, int, int]] = {}
     for i, (node, label, block, size, sketch) in enumerate(rows):
         if len(sketch) != width:
             width, bits = len(sketch), {}
@@ -120,9 +123,16 @@ def tile_pairs(rows: list[tuple]) -> list[tuple[int, int]]:
             for k, s in ((i, sketch), (j, other_sketch)):
                 if k not in bits:
                     bits[k] = _folded(s, width)
-            if (bits[i] ^ bits[j]).bit_count() <= gap(size + other_size):
+            far = (bits[i] ^ bits[j]).bit_count()
+            if far > gap(size + other_size):
+                continue
+            if not nearest:
                 found.append((node, other))
-    return found
+                continue
+            for key in (2 * i, 2 * j + 1):
+                if key not in best or far < best[key][0]:
+                    best[key] = (far, node, other)
+    return found + [(a, b) for _, a, b in best.values()]
 
 
 def node_of(shingles: np.ndarray) -> int:
@@ -248,7 +258,7 @@ def connected(links: DataFrame, spark: SparkSession) -> DataFrame:
         edges = new
 
 
-def unsettled_pairs(groups: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
+def unsettled_pairs(groups: DataFrame, classes: DataFrame, sets: DataFrame, nearest: bool) -> DataFrame:
     """Pairs of nodes of different classes that share a group and whose bit
     sketches allow a link.  Large groups are compared in blocks."""
     labelled = groups.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
@@ -267,12 +277,12 @@ def unsettled_pairs(groups: DataFrame, classes: DataFrame, sets: DataFrame) -> D
             found: list[tuple[int, int]] = []
             for key, *row in zip(zip(*(batch.column(i).to_pylist() for i in range(3))), *(c.to_pylist() for c in batch.columns[3:])):
                 if key != tile:
-                    found += tile_pairs(rows)
+                    found += tile_pairs(rows, nearest)
                     tile, rows = key, []
                 # Within a block all pairs count, across two those between them.
                 rows.append((row[0], row[1], row[2] if key[1] != key[2] else None, row[3], row[4]))
             yield pa.RecordBatch.from_pylist([{"a": a, "b": b} for a, b in found], schema=schema)
-        yield pa.RecordBatch.from_pylist([{"a": a, "b": b} for a, b in tile_pairs(rows)], schema=schema)
+        yield pa.RecordBatch.from_pylist([{"a": a, "b": b} for a, b in tile_pairs(rows, nearest)], schema=schema)
 
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
     dealt = tiles.select("group", "i", "j", "node", "class", "block", "n_shingles", "sketch").repartition("group", "i", "j")
@@ -315,13 +325,17 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     sets = texts.select("node", "text").mapInArrow(collect_sets, "node long, n_shingles long, sketch binary, shingles binary")
     sets = materialize(sets.dropDuplicates(["node"]), spark, "near_duplicates", "sets")
 
-    first = groups.groupBy("group").agg(F.min("node").alias("a"))
+    central = groups.join(groups.groupBy("node").agg(F.sum("weight").alias("total")), "node")
+    first = central.groupBy("group").agg(F.max_by("node", F.struct("total", "node")).alias("a"))
     stars = groups.join(first, "group").where("node <> a").groupBy("node", "a").agg(F.sum("weight").alias("weight"))
     nearest = stars.groupBy("node").agg(F.max_by("a", F.struct("weight", "a")).alias("a")).selectExpr("a", "node AS b")
     links = materialize(linked_pairs(nearest, sets), spark, "near_duplicates", "star_links")
     classes = connected(links, spark)
-    more = linked_pairs(unsettled_pairs(groups, classes, sets), sets)
-    classes = connected(links.unionByName(materialize(more, spark, "near_duplicates", "more_links")), spark)
+    for nearest_only in (True, False):
+        more = linked_pairs(unsettled_pairs(groups, classes, sets, nearest_only), sets)
+        more = materialize(more, spark, "near_duplicates", "more_links")
+        # Classes found so far are links too: each node to its class's smallest.
+        classes = connected(classes.selectExpr("node AS a", "class AS b").where("a <> b").unionByName(more), spark)
 
     labelled = members.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
     labelled = materialize(labelled, spark, "near_duplicates", "labelled")
