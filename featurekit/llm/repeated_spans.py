@@ -34,7 +34,7 @@ RUN = WINDOW - ANCHOR + 1  # anchors in a window, and most windows in a piece
 # Text bytes per task, when anchors are compared and when pieces are sorted.
 BUCKET_BYTES = 16 << 20
 # Bytes of pieces sorted together; pieces of one anchor are never parted.
-SORT_BYTES = 3 << 20
+SORT_BYTES = 512 << 10
 
 BATCH_ROWS = 1000
 
@@ -70,21 +70,21 @@ def repeated_windows(pieces: np.ndarray, lengths: np.ndarray, holder: np.ndarray
 
     Suffixes are kept sorted as two columns: the symbol before each suffix (0:
     none yet) and the length of the prefix it shares with the one above it,
-    counted up to ``WINDOW``.  Symbols are bytes plus one.
+    counted up to ``WINDOW``.  Symbols are bytes plus one; UTF-8 never uses byte 255.
     """
     count, width = pieces.shape
-    symbol = np.zeros(count, dtype=np.uint16)
+    symbol = np.zeros(count, dtype=np.uint8)
     common = np.zeros(count, dtype=np.uint8)
+    rank = np.empty(int(lengths.sum()) + count, dtype=np.int32)
     front = np.arange(count)  # where the longest suffix of each piece stands
     for column in range(1, int(lengths.max()) + 1):
         active = np.flatnonzero(lengths >= column)
         at = front[active]
-        symbol[at] = pieces[active, width - column].astype(np.uint16) + 1
+        symbol[at] = pieces[active, width - column] + np.uint8(1)
         order = np.argsort(symbol, kind="stable")
-        order = order[np.searchsorted(symbol[order], 1) :]
-        rank = np.empty(len(symbol), dtype=np.int64)
-        rank[order] = np.arange(len(order))
-        new = rank[at]
+        order = order[np.count_nonzero(symbol == 0) :]
+        rank[order] = np.arange(len(order), dtype=np.int32)
+        new = rank[at].astype(np.int64)
         # Putting a symbol in front keeps the order of suffixes that share it;
         # their common prefix is the least one on the way between them, plus one.
         touched = np.unique(np.concatenate([new, new + 1]))
@@ -98,7 +98,7 @@ def repeated_windows(pieces: np.ndarray, lengths: np.ndarray, holder: np.ndarray
             value[touched] = np.minimum(least + 1, WINDOW)
         inserted = np.zeros(count + len(order), dtype=bool)
         inserted[count + new] = True
-        grown = np.zeros(len(inserted), dtype=np.uint16)
+        grown = np.zeros(len(inserted), dtype=np.uint8)
         grown[~inserted] = symbol
         shared = np.zeros(len(inserted), dtype=np.uint8)
         shared[~inserted] = common
@@ -109,7 +109,7 @@ def repeated_windows(pieces: np.ndarray, lengths: np.ndarray, holder: np.ndarray
         front[active] = count + new
     # Walk every piece once more, now to find where each of its suffixes stands.
     order = np.argsort(symbol, kind="stable")
-    order = order[np.searchsorted(symbol[order], 1) :]
+    order = order[np.count_nonzero(symbol == 0) :]
     step = np.empty(len(symbol), dtype=np.int64)
     step[order] = count + np.arange(len(order))
     group = np.cumsum(common < WINDOW)
