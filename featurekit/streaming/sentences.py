@@ -21,7 +21,7 @@ def run_tokenize(stream: DataFrame, root: str) -> None:
         stream.select("sentence_id", "sentence")
         .dropDuplicates(["sentence_id"])
         .select("sentence_id", tokenize("sentence").alias("tokens"))
-        .select("sentence_id", "tokens", F.size("tokens").cast("int").alias("n_tokens"))
+        .select("sentence_id", "tokens", F.when(F.col("tokens").isNotNull(), F.size("tokens")).cast("int").alias("n_tokens"))
     )
     run_available(out.writeStream.format("parquet").option("path", f"{root}/tokens").outputMode("append"),
                   f"{root}/checkpoint")

@@ -12,42 +12,18 @@ COLUMNS = ("specimen_id", "lot", "culm_len", "culm_wid", "bract_len", "bract_wid
 
 
 def fields(text: str):
-    out, i, n = [], 0, len(text)
+    out, start, i = [], 0, 0
     while True:
-        if i < n and text[i] == '"':
-            j = i + 1
-            buf = []
-            closed = False
-            while j < n:
-                if text[j] == '"':
-                    if j + 1 < n and text[j + 1] == '"':
-                        buf.append('"')
-                        j += 2
-                        continue
-                    closed = True
-                    j += 1
-                    break
-                buf.append(text[j])
-                j += 1
-            if closed and (j == n or text[j] == ","):
-                out.append("".join(buf))
-                i = j
-            else:
-                k = text.find(",", i)
-                k = n if k < 0 else k
-                out.append(text[i:k])
-                i = k
-        else:
-            k = text.find(",", i)
-            k = n if k < 0 else k
-            out.append(text[i:k] if k > i else None)
-            i = k
-        if i >= n:
-            return out
-        i += 1  # the comma
-        if i == n:
-            out.append(None)
-            return out
+        if i == len(text) or text[i] == ",":
+            raw = text[start:i]
+            quoted = len(raw) >= 2 and raw[0] == raw[-1] == '"'
+            out.append(raw[1:-1].replace('""', '"') if quoted else raw or None)
+            if i == len(text):
+                return out
+            start = i + 1
+        elif text[i] == '"' and (close := text.find('"', i + 1)) > 0:
+            i = close
+        i += 1
 
 
 def records(folder: str):

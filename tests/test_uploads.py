@@ -133,3 +133,23 @@ def test_ingest_ignores_a_run_that_stopped_before_committing(spark, folder):
     acc, rej = _expected_ingest(folder)
     assert U.accepted_table(spark, root).count() == len(acc)
     assert U.quarantine_table(spark, root).count() == len(rej)
+
+
+def test_fields_and_headers_of_damaged_uploads(spark):
+    """Lines made up for the test: an empty first field, a quoted comma after a
+    space, an unclosed quote, a blank header and a short one."""
+    from featurekit.operators.csv_lines import records
+
+    texts = [',lot,"5,1"', '7, "5,1",x', '8,"open,x', 'a""b,"q""r",']
+    rows = [("plain", 1, "id,lot,len")] + [("plain", i + 2, t) for i, t in enumerate(texts)]
+    rows += [("blank", 1, ""), ("blank", 2, "1,a,2"), ("short", 1, "id,len"), ("short", 2, "1,2")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    got = {(r.file_name, r.line_no): (r.id, r.lot, r.len) for r in records(lines, ["id", "lot", "len"]).collect()}
+    assert got == {
+        ("plain", 2): (None, "lot", "5,1"),
+        ("plain", 3): ("7", ' "5,1"', "x"),
+        ("plain", 4): ("8", '"open', "x"),
+        ("plain", 5): ('a""b', 'q"r', None),
+        ("blank", 2): ("1", "a", "2"),
+        ("short", 2): ("1", None, "2"),
+    }
