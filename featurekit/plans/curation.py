@@ -2,18 +2,19 @@
 upserts keyed by specimen_id that survive a stop and a re-run.
 
 Upserts.  The curated table is a series of snapshots; a small ``progress``
-table records, per commit, the snapshot and the last batch it contains.
-Applying pending batches computes, for every key, its row from the newest
-batch that holds it, else from the current snapshot: one hash aggregate
-over the snapshot and the pending batches, however many batches are
-pending.  The new snapshot is written to a fresh folder and then committed
+table records, per commit, the snapshot and the batches it took in.
+Snapshots keep the day of each row's batch.  Applying pending batches computes,
+for every key, its row of the newest day, among the snapshot and the pending
+batches, in one hash aggregate.  A batch that arrives late is thus taken in and
+replaces only rows of earlier days.  The new snapshot is written to a fresh folder and then committed
 by appending one row to ``progress``, so a stop before the commit leaves the
-previous snapshot current, a restart resumes after the last committed
-batch, and re-applying a batch that is already in changes nothing.
+previous snapshot current, a restart resumes with the batches not yet committed,
+and re-applying a batch that is already in changes nothing.
 """
 
 from __future__ import annotations
 
+import datetime
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,9 @@ SPECIMEN_SCHEMA = (
     "bract_len double, bract_wid double, class string"
 )
 SPECIMEN_COLUMNS = [c.split()[0] for c in SPECIMEN_SCHEMA.split(", ")]
-PROGRESS_SCHEMA = "version bigint, snapshot string, last_batch date"
+PROGRESS_SCHEMA = "version bigint, snapshot string, batches array<date>"
+# Rows without a day form the earliest batch.
+NO_DAY = datetime.date(1600, 1, 1)
 # Batches applied per commit: bounds the work a restart can repeat.
 BATCHES_PER_COMMIT = 31
 
@@ -43,24 +46,23 @@ def export_specimens_csv(spark: SparkSession, folder: str) -> DataFrame:
     return read_csv(spark, path, SPECIMEN_SCHEMA)
 
 
-def _progress(spark: SparkSession, root: str):
-    """The last committed progress row, or None."""
+def _progress(spark: SparkSession, root: str) -> list:
+    """The committed progress rows (one per commit), oldest first."""
     try:
         p = spark.read.schema(PROGRESS_SCHEMA).parquet(f"{root}/progress")
     except Exception as err:  # no commit yet
         if "PATH_NOT_FOUND" in str(err):
-            return None
+            return []
         raise
-    rows = p.orderBy(F.col("version").desc()).limit(1).collect()
-    return rows[0] if rows else None
+    return p.orderBy("version").collect()
 
 
 def curated_table(spark: SparkSession, root: str) -> DataFrame:
     """The current snapshot of the curated table."""
-    last = _progress(spark, root)
-    if last is None:
+    commits = _progress(spark, root)
+    if not commits:
         return spark.createDataFrame([], SPECIMEN_SCHEMA)
-    return spark.read.schema(SPECIMEN_SCHEMA).parquet(last["snapshot"])
+    return spark.read.schema(SPECIMEN_SCHEMA).parquet(commits[-1]["snapshot"])
 
 
 def batch_dates(batches: DataFrame, day: str = "batch_date"):
@@ -78,32 +80,32 @@ def apply_batches(
     batches_per_commit: int = BATCHES_PER_COMMIT,
     stop_after: int | None = None,
 ) -> int:
-    """Upsert the batches after the last committed one, in date order.
+    """Upsert the batches not committed yet, in date order.
 
-    ``batches`` holds the rows with a ``day`` column naming their batch.
+    ``batches`` holds the rows with a ``day`` column naming their batch; rows
+    without a day form the earliest batch.
     Returns the number of commits made; ``stop_after`` stops after that
     many commits, as a stopped job would.
     """
     spark = batches.sparkSession
+    batches = batches.select(*columns, F.coalesce(F.col(day), F.lit(NO_DAY)).alias(day))
     commits = 0
     while stop_after is None or commits < stop_after:
-        last = _progress(spark, root)
-        pending = batches if last is None else batches.where(F.col(day) > F.lit(last["last_batch"]))
-        dates = batch_dates(pending, day)
+        done = _progress(spark, root)
+        taken = {d for row in done for d in row["batches"]}
+        dates = [d for d in batch_dates(batches, day) if d not in taken][:batches_per_commit]
         if not dates:
             break
-        chunk_end = dates[min(len(dates), batches_per_commit) - 1]
-        chunk = pending.where(F.col(day) <= F.lit(chunk_end)).select(
-            *columns, F.datediff(F.col(day), F.lit("1970-01-01")).alias("_order")
-        )
-        current = curated_table(spark, root).select(*columns, F.lit(-1).alias("_order"))
-        newest = chunk.unionByName(current).groupBy(key).agg(
-            F.max_by(F.struct(*[c for c in columns if c != key]), "_order").alias("_r")
+        rows = batches.where(F.col(day).isin(dates))
+        if done:
+            rows = rows.unionByName(spark.read.schema(rows.schema).parquet(done[-1]["snapshot"]))
+        newest = rows.groupBy(key).agg(
+            F.max_by(F.struct(*[c for c in rows.columns if c != key]), day).alias("_r")
         ).select(key, "_r.*")
-        version = 0 if last is None else last["version"] + 1
+        version = len(done)
         snapshot = f"{root}/snapshots/{version}-{uuid.uuid4().hex}"
-        newest.select(*columns).write.mode("errorifexists").parquet(snapshot)
-        spark.createDataFrame([(version, snapshot, chunk_end)], PROGRESS_SCHEMA).write.mode("append").parquet(
+        newest.select(*rows.columns).write.mode("errorifexists").parquet(snapshot)
+        spark.createDataFrame([(version, snapshot, dates)], PROGRESS_SCHEMA).write.mode("append").parquet(
             f"{root}/progress"
         )
         commits += 1

@@ -1,3 +1,4 @@
+import datetime
 import re
 
 import pytest
@@ -121,6 +122,19 @@ def test_merge_batches_restart_and_reapply(spark, folder):
     assert_same(C.curated_table(spark, again), expected, ["specimen_id"], rel=0, abs_=0)
 
 
+def test_late_batch_enters_and_newer_days_win(spark):
+    # Made-up specimens: the third day is committed before the first one arrives.
+    row = lambda i, lot, day: (i, lot, None, 1.0, 1.0, 1.0, 1.0, "minor", day and datetime.date(2026, 1, day))
+    batch = lambda *rows: spark.createDataFrame(rows, C.SPECIMEN_SCHEMA + ", batch_date date")
+    root = run_folder(spark, "test_late")
+    C.apply_batches(batch(row(1, "new", 5), row(2, "new", 5)), root)
+    late = batch(row(2, "old", 3), row(3, "old", 3), row(4, "undated", None))
+    assert C.apply_batches(late, root) == 1
+    assert C.apply_batches(late, root) == 0
+    got = {r.specimen_id: r.lot for r in C.curated_table(spark, root).collect()}
+    assert got == {1: "new", 2: "new", 3: "old", 4: "undated"}
+
+
 def test_ingest_ignores_a_run_that_stopped_before_committing(spark, folder):
     root = run_folder(spark, "test_ingest_orphan")
     lines = U.upload_lines(spark, folder)
