@@ -3,8 +3,8 @@
 Fitting uses Spark ML's ``KMeans`` (k-means|| initialisation, Lloyd
 iterations as distributed aggregates).  Its last iteration moves the centres
 without re-assigning the rows, so the fitted centres are then refined with
-further Lloyd steps, each one aggregate over the rows, until no centre
-moves: each reported centre is then the mean of the rows nearest to it.
+further Lloyd steps, each one aggregate over the rows, until they settle: each
+reported centre is then the mean of the rows nearest to it.
 Centres are model-sized (k x dimensions) and are the only thing that reaches
 the driver.  Clusters are numbered by ascending centre coordinates, which
 makes the numbering independent of initialisation order.
@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from featurekit.functions.numeric import is_finite
 
-MAX_REFINE_STEPS = 50
+# Centres have settled when no coordinate moves by more than this share of its
+# standard deviation.
+SETTLED = 1e-5
 
 
 def assemble(df: DataFrame, columns: Sequence[str], out: str = "features", handle_invalid: str = "skip") -> DataFrame:
@@ -90,10 +92,12 @@ def kmeans_fit(
     seed: int = 1,
     max_iter: int = 20,
     tol: float = 1e-4,
-    refine_steps: int = MAX_REFINE_STEPS,
+    refine: bool = True,
 ) -> list[list[float]]:
     """Fit k-means on an ``array<double>`` column of finite values and return
-    the centres ordered by ascending coordinates."""
+    the centres ordered by ascending coordinates.
+
+    ``refine=False`` returns the centres as Spark ML leaves them."""
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
@@ -101,13 +105,13 @@ def kmeans_fit(
     vecs = points.select(array_to_vector(features).alias("_v"))
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="_v").fit(vecs)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
-    for _ in range(refine_steps):
+    spread = points.agg(*[F.stddev_pop(F.col(features)[j]) for j in range(dims)]).first()
+    settled = not refine
+    while not settled:
         means = _lloyd_means(points, features, centres, dims)
         moved = [means.get(i, c) for i, c in enumerate(centres)]
-        shift = max(abs(a - b) / (1.0 + abs(b)) for m, c in zip(moved, centres) for a, b in zip(m, c))
+        settled = all(abs(a - b) <= SETTLED * s for m, c in zip(moved, centres) for a, b, s in zip(m, c, spread))
         centres = moved
-        if shift <= 1e-12:
-            break
     return _order_centres(centres)
 
 

@@ -7,7 +7,6 @@ Field points may be stored more than once under the same point_id
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +19,7 @@ from featurekit.operators.clustering import (
 )
 from featurekit.operators.dedupe import one_per_key
 from featurekit.sources.tables import read_table
+from featurekit.storage import stable
 
 COORDS = ("col1", "col2", "col3")
 SWEEP_K = tuple(range(2, 9))
@@ -40,7 +40,7 @@ def clustering_input(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _fit(spark, folder, k):
-    points = clustering_input(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    points = stable(clustering_input(spark, folder))
     return points, kmeans_fit(points, "features", k)
 
 
@@ -70,10 +70,10 @@ def kmeans_k_sweep(spark: SparkSession, folder: str, k_values=SWEEP_K) -> DataFr
     the smallest cluster size for each k, to choose k.  The fitted centres
     are used as Spark ML returns them: the cost compares k, and needs no
     refinement to a fixed point."""
-    points = clustering_input(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    points = stable(clustering_input(spark, folder))
     parts = []
     for k in k_values:
-        centres = kmeans_fit(points, "features", k, refine_steps=0)
+        centres = kmeans_fit(points, "features", k, refine=False)
         a = assign_clusters(points, "features", centres)
         per_cluster = a.groupBy("cluster_id").agg(
             F.count(F.lit(1)).alias("size"), F.sum(F.col("distance") * F.col("distance")).alias("sse")
