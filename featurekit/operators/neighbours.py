@@ -190,6 +190,7 @@ def nearest_neighbours(
     query_payload: Sequence[str] = (),
     candidate_payload: Sequence[str] = (),
     cell: str | None = None,
+    checkpointed: bool = False,
     tile_queries: int = DEFAULT_TILE_QUERIES,
     tile_candidates: int = DEFAULT_TILE_CANDIDATES,
 ) -> DataFrame:
@@ -205,6 +206,9 @@ def nearest_neighbours(
     values are skipped.  ``query_scaling`` names (centre, scale) array columns
     of the query side, see the module notes.
 
+    Both inputs are read more than once, so they are checkpointed here, unless
+    ``checkpointed`` says that they are cheap to read again already.
+
     ``cell`` names a column present on both sides; only pairs with equal
     cell values are compared, and each cell is tiled by its own row counts.
     The per-cell counts come to the driver, so cells must be few (a
@@ -223,8 +227,9 @@ def nearest_neighbours(
     q_cols_in = list(dict.fromkeys(q_keep + list(query_payload)))
     c_cols_in = list(dict.fromkeys(c_keep + list(candidate_payload)))
     same = queries is candidates and q_cols_in == c_cols_in
-    queries = stable(queries.select(*q_cols_in))
-    candidates = queries if same else stable(candidates.select(*c_cols_in))
+    keep = (lambda df: df) if checkpointed else stable
+    queries = keep(queries.select(*q_cols_in))
+    candidates = queries if same else keep(candidates.select(*c_cols_in))
     n_q = queries.count()
     n_c = candidates.count()
     bq, bc = block_counts(spark, n_q, n_c, tile_queries, tile_candidates)

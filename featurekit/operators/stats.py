@@ -6,12 +6,12 @@ scanned once however many columns are summarised.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featurekit.functions.numeric import finite_or_null, not_nan_or_null
+from featurekit.functions.numeric import finite_or_null, is_finite, not_nan_or_null
 
 
 def shape(df: DataFrame, name: str) -> DataFrame:
@@ -42,20 +42,26 @@ def column_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         aggs += [
             F.count(v).alias(f"{c}__n"),
             F.avg(v).alias(f"{c}__mean"),
-            F.stddev_samp(v).alias(f"{c}__stddev"),
+            sample_stddev(v).alias(f"{c}__stddev"),
         ]
     return _unpivot(df.agg(*aggs), columns, ["n", "mean", "stddev"])
 
 
-def sample_stddev(v) -> Column:
-    """Sample standard deviation of finite inputs.
+# Squares of values near the largest double overflow; scaled down by this power
+# of two they do not, and scaling by a power of two is exact.
+DOWN = 2.0**-600
 
-    Spark's one-pass update turns an overflowing sum of squares (values near
-    1e300) into NaN; with finite inputs only overflow can do that, so the
-    result is reported as +inf, as a two-pass computation gives.
-    """
-    sd = F.stddev_samp(v)
-    return F.when(F.isnan(sd), F.lit(float("inf"))).otherwise(sd)
+
+def finite_or_scaled(of: Callable[[Column], Column], v: Column) -> Column:
+    """``of(v)``, or where that overflows, ``of`` of the values scaled down,
+    scaled back up.  ``of`` is an aggregate that grows in step with its values."""
+    plain = of(v)
+    return F.when(is_finite(plain), plain).otherwise(of(v * F.lit(DOWN)) / F.lit(DOWN))
+
+
+def sample_stddev(v: Column) -> Column:
+    """Sample standard deviation, right for values of every magnitude."""
+    return finite_or_scaled(F.stddev_samp, v)
 
 
 def finite_stats(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -79,8 +85,15 @@ def zscore(value: str, mean: str, stddev: str):
     return F.when((sd.isNotNull()) & (sd != 0), (v - F.col(mean)) / sd)
 
 
-# Exact sums use decimals with 18 fractional digits: values below 1e20.
-EXACT_SUM_TYPE = "decimal(38,18)"
+# Exact sums take values scaled to at most 2, with 27 fractional digits.  Their
+# sums have 11 digits before the point.
+EXACT_SUM_TYPE = "decimal(28,27)"
+
+
+def _unit(largest: Column) -> Column:
+    """A power of two near ``largest``, by which values are scaled (1 for 0)."""
+    power = F.floor(F.log2(largest))
+    return F.when(largest > 0, F.pow(F.lit(2.0), F.greatest(power, F.lit(-1000)).cast("double"))).otherwise(F.lit(1.0))
 
 
 def exact_mean_sd(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
@@ -93,55 +106,50 @@ def exact_mean_sd(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = (
     could then rank near-ties differently from run to run.  Here the sums are
     exact decimal sums and each statistic is rounded to a double once: the
     mean from the exact sum of values, the deviation from the exact sum of
-    squared deviations from that mean (a second pass joined to the means,
-    which are one row per group).  A group whose values or squared
-    deviations do not fit the decimal type falls back to double sums for
-    that statistic, so extreme but finite values never fail the job.  NULLs
-    are ignored.
+    squared deviations from that mean.  Before each sum the values are scaled by
+    a power of two taken from the group's extremes, so one method serves
+    every magnitude.  NULL, NaN and infinite values are ignored.
+
+    Groups must be few: each pass joins their statistics by broadcast.
     """
-    def fits(x):
-        return x.try_cast(EXACT_SUM_TYPE)
-
-    first = df.groupBy(*keys).agg(
-        *[F.count(c).alias(f"{c}__n") for c in columns],
-        *[F.try_sum(fits(F.col(c))).alias(f"{c}__xsum") for c in columns],
-        *[F.count(F.when(F.col(c).isNotNull() & fits(F.col(c)).isNull(), 1)).alias(f"{c}__xbad") for c in columns],
-        *[F.sum(c).alias(f"{c}__dsum") for c in columns],
+    values = df.select(*keys, *[finite_or_null(c).alias(c) for c in columns])
+
+    def with_stats(stats: DataFrame) -> DataFrame:
+        return values.join(F.broadcast(stats), list(keys)) if keys else values.crossJoin(F.broadcast(stats))
+
+    def per_column(make, name):
+        return [make(c).alias(f"{c}__{name}") for c in columns]
+
+    def exact_sum(x: Column) -> Column:
+        return F.sum(x.cast(EXACT_SUM_TYPE)).cast("double")
+
+    # Half the range bounds half of every deviation and cannot overflow.
+    extremes = values.groupBy(*keys).agg(
+        *per_column(lambda c: _unit(F.max(F.abs(c))), "unit"),
+        *per_column(lambda c: _unit(F.max(c) / 2 - F.min(c) / 2), "half"),
     )
-    means = first.select(
-        *keys,
-        *[F.col(f"{c}__n") for c in columns],
-        *[
-            F.when(
-                (F.col(f"{c}__xbad") == 0) & F.col(f"{c}__xsum").isNotNull(),
-                F.col(f"{c}__xsum").cast("double") / F.col(f"{c}__n"),
-            ).otherwise(F.col(f"{c}__dsum") / F.col(f"{c}__n")).alias(f"{c}__mean")
-            for c in columns
-        ],
+    means = with_stats(extremes).groupBy(*keys).agg(
+        *per_column(lambda c: F.first(f"{c}__half"), "half"),
+        *per_column(lambda c: F.count(c), "n"),
+        *per_column(lambda c: exact_sum(F.col(c) / F.col(f"{c}__unit")) / F.nullif(F.count(c), F.lit(0)) * F.first(f"{c}__unit"), "mean"),
     )
-    joined = df.crossJoin(F.broadcast(means)) if not keys else df.join(F.broadcast(means), list(keys))
 
-    def sq(c):
-        d = F.col(c) - F.col(f"{c}__mean")
+    def squared(c: str) -> Column:
+        # At most 1: a deviation is at most the range, which is below 4 halves.
+        d = (F.col(c) / 4 - F.col(f"{c}__mean") / 4) / F.col(f"{c}__half")
         return d * d
 
-    second = joined.groupBy(*keys).agg(
-        *[F.first(f"{c}__n").alias(f"{c}__n") for c in columns],
-        *[F.first(f"{c}__mean").alias(f"{c}__mean") for c in columns],
-        *[F.try_sum(fits(sq(c))).alias(f"{c}__xss") for c in columns],
-        *[F.count(F.when(F.col(c).isNotNull() & fits(sq(c)).isNull(), 1)).alias(f"{c}__xbad") for c in columns],
-        *[F.sum(sq(c)).alias(f"{c}__dss") for c in columns],
-    )
-    ss = {
-        c: F.when((F.col(f"{c}__xbad") == 0) & F.col(f"{c}__xss").isNotNull(), F.col(f"{c}__xss").cast("double"))
-        .otherwise(F.col(f"{c}__dss"))
-        for c in columns
-    }
-    return second.select(
-        *keys,
-        *[F.col(f"{c}__mean") for c in columns],
-        *[F.when(F.col(f"{c}__n") >= 2, F.sqrt(ss[c] / (F.col(f"{c}__n") - 1))).alias(f"{c}__sd") for c in columns],
+    spread = with_stats(means).groupBy(*keys).agg(
+        *per_column(lambda c: F.first(f"{c}__mean"), "mean"),
+        *per_column(
+            lambda c: F.when(
+                F.first(f"{c}__n") >= 2,
+                F.sqrt(exact_sum(squared(c)) / (F.first(f"{c}__n") - 1)) * 4 * F.first(f"{c}__half"),
+            ),
+            "sd",
+        ),
     )
+    return spread
 
 
 def table_shapes(tables: dict[str, DataFrame]) -> DataFrame:
@@ -165,7 +173,7 @@ def zscore_columns(df: DataFrame, columns: Sequence[str], keep: Sequence[str] =
     aggs = []
     for c in columns:
         v = not_nan_or_null(c)
-        aggs += [F.avg(v).alias(f"{c}__mean"), F.stddev_samp(v).alias(f"{c}__sd")]
+        aggs += [F.avg(v).alias(f"{c}__mean"), sample_stddev(v).alias(f"{c}__sd")]
     stats = df.agg(*aggs)
     scaled = []
     for c in columns:

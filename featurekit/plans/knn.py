@@ -33,7 +33,8 @@ def _zscored_features(rows: DataFrame, stats: DataFrame) -> DataFrame:
     """Replace ``features`` by the measurements z-scored with ``stats`` (one
     row of mean and sample deviation per measurement).  A measurement with
     zero or undefined deviation becomes 0 on every row, which leaves it out
-    of the distance."""
+    of the distance.  The one row is computed here, once for all later reads."""
+    stats = rows.sparkSession.createDataFrame(stats.collect(), stats.schema)
     zs = []
     for c in MEASURES:
         sd = F.col(f"{c}__sd")
@@ -129,9 +130,8 @@ def cross_validated_neighbours(
 ) -> DataFrame:
     """For each labelled row (with ``fold``), its k_max nearest rows of the
     other folds, carrying the row's fold and actual label and the
-    neighbour's label."""
-    scaling = [] if query_scaling is None else list(query_scaling)
-    rows = stable(rows.select("specimen_id", "features", "fold", label, *scaling))
+    neighbour's label.  ``rows`` are read several times: they come from a
+    checkpoint."""
     q = rows.select("specimen_id", "features", "fold", F.col(label).alias("actual"),
                     *([] if query_scaling is None else list(query_scaling)))
     c = rows.select("specimen_id", "features", "fold", F.col(label).alias("neighbour_label"))
@@ -142,6 +142,7 @@ def cross_validated_neighbours(
         query_id="specimen_id",
         candidate_id="specimen_id",
         group="fold",
+        checkpointed=True,
         query_scaling=query_scaling,
         query_payload=["fold", "actual"],
         candidate_payload=["neighbour_label"],
@@ -155,16 +156,19 @@ def cross_validate(
     label: str = LABEL,
     skip_nearest: int = 0,
     query_scaling: tuple[str, str] | None = None,
+    checkpointed: bool = False,
 ) -> DataFrame:
     """Per-fold accuracy of the neighbour vote for each k in ``k_values``.
 
-    ``rows``: one labelled row per id with ``features`` and ``fold``.
+    ``rows``: one labelled row per id with ``features`` and ``fold``; checkpointed
+    here unless they already come from a checkpoint.
     Returns ``k, fold, n_rows, n_correct, accuracy_pct``.
     """
     k_values = sorted(set(int(k) for k in k_values))
     k_max = max(k_values)
     scaling = [] if query_scaling is None else list(query_scaling)
-    rows = stable(rows.select("specimen_id", "features", "fold", label, *scaling))
+    rows = rows.select("specimen_id", "features", "fold", label, *scaling)
+    rows = rows if checkpointed else stable(rows)
     nb = cross_validated_neighbours(rows, k_max + skip_nearest, label=label, query_scaling=query_scaling)
     votes = vote(
         nb, ["specimen_id", "fold", "actual"], "neighbour_label", k_max,
@@ -190,7 +194,7 @@ def knn_k_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _zscored_labelled(spark: SparkSession, folder: str) -> DataFrame:
-    labelled = labelled_specimens(spark, folder)
+    labelled = stable(labelled_specimens(spark, folder))
     return _zscored_features(labelled, _measure_stats(labelled))
 
 
@@ -199,7 +203,7 @@ def knn_cv_sweep(spark: SparkSession, folder: str, skip_nearest: int = 1) -> Dat
     labelled rows, fold, and report the mean held-out accuracy for
     k = 1..10.  By default ranks 2..k+1 vote (the nearest neighbour is skipped);
     ``skip_nearest=0`` lets the nearest neighbour vote."""
-    per_fold = cross_validate(_folded(_zscored_labelled(spark, folder)), K_SWEEP, skip_nearest=skip_nearest)
+    per_fold = cross_validate(_folded(_zscored_labelled(spark, folder)), K_SWEEP, skip_nearest=skip_nearest, checkpointed=True)
     return sweep_summary(per_fold).select("k", "folds_scored", "accuracy_pct")
 
 
@@ -240,11 +244,12 @@ def knn_cv_fold_scaled(spark: SparkSession, folder: str, k: int = 5) -> DataFram
     replicated to the folds they train; each held-out row then carries its
     fold's centre and scale into the distance kernel.
     """
-    rows = _folded(labelled_specimens(spark, folder))
+    rows = stable(_folded(labelled_specimens(spark, folder)))
     train = rows.select(
         "fold", *MEASURES, F.explode(F.sequence(F.lit(0), F.lit(4))).alias("held_out")
     ).where(F.col("held_out") != F.col("fold"))
     fitted = exact_mean_sd(train, MEASURES, keys=["held_out"])
+    fitted = spark.createDataFrame(fitted.collect(), fitted.schema)
     stats = fitted.select(
         "held_out",
         F.array(*[F.col(f"{c}__mean") for c in MEASURES]).alias("centre"),
@@ -252,7 +257,7 @@ def knn_cv_fold_scaled(spark: SparkSession, folder: str, k: int = 5) -> DataFram
     )
     # One row per fold: a bounded broadcast.
     rows = rows.join(F.broadcast(stats.withColumnRenamed("held_out", "fold")), "fold", "left")
-    per_fold = cross_validate(rows, [k], query_scaling=("centre", "scale"))
+    per_fold = cross_validate(rows, [k], query_scaling=("centre", "scale"), checkpointed=True)
     return per_fold.select("fold", "n_rows", "n_correct", "accuracy_pct")
 
 
@@ -261,7 +266,7 @@ def knn_confusion_matrix(spark: SparkSession, folder: str, k: int = 5) -> DataFr
     the five-fold, k-neighbour vote on unscaled measurements.  Rows whose
     vote had no voters are counted under a NULL prediction.  The diagonal
     sums to the correct predictions of ``knn_fold_accuracy``."""
-    rows = _folded(labelled_specimens(spark, folder))
+    rows = stable(_folded(labelled_specimens(spark, folder)))
     nb = cross_validated_neighbours(rows, k)
     votes = vote(nb, ["specimen_id"], "neighbour_label", k, k_min=k).where(F.col("k") == k)
     return (

@@ -156,21 +156,19 @@ FROM b LEFT JOIN sensors s USING (sensor_id)
 WHERE b.bucket IS NOT NULL GROUP BY s.site, b.bucket
 """
 
-SENSOR_STATS_SQL = f"""
-WITH {_FIRST_DELIVERY_SQL},
-f AS (SELECT sensor_id, CASE WHEN isfinite(value) THEN value END AS v FROM first)
-SELECT sensor_id, count(v) AS n, avg(v) AS mean, stddev_samp(v) AS stddev,
-       min(v) AS min, max(v) AS max
-FROM f GROUP BY sensor_id
-"""
+# Values are divided by the sensor's largest one, so that no square overflows.
+_SENSOR_VALUES_SQL = f"""{_FIRST_DELIVERY_SQL},
+f AS (SELECT reading_id, sensor_id, value, CASE WHEN isfinite(value) THEN value END AS v FROM first),
+u AS (SELECT sensor_id, coalesce(nullif(max(abs(v)), 0), 1) AS unit FROM f GROUP BY sensor_id),
+s AS (SELECT sensor_id, count(v) AS n, avg(v) AS mean, stddev_samp(v / unit) * any_value(unit) AS stddev,
+             min(v) AS min, max(v) AS max
+      FROM f JOIN u USING (sensor_id) GROUP BY sensor_id)"""
+
+SENSOR_STATS_SQL = f"WITH {_SENSOR_VALUES_SQL} SELECT sensor_id, n, mean, stddev, min, max FROM s"
 
 ZSCORE_BY_SENSOR_SQL = f"""
-WITH {_FIRST_DELIVERY_SQL},
-f AS (SELECT reading_id, sensor_id, value,
-             CASE WHEN isfinite(value) THEN value END AS v FROM first),
-s AS (SELECT sensor_id, avg(v) AS mean, stddev_samp(v) AS sd FROM f GROUP BY sensor_id)
-SELECT reading_id, sensor_id, value,
-       CASE WHEN sd IS NOT NULL AND sd <> 0 AND v IS NOT NULL THEN (v - mean) / sd END AS z
+WITH {_SENSOR_VALUES_SQL}
+SELECT reading_id, sensor_id, value, CASE WHEN stddev <> 0 THEN (v - mean) / stddev END AS z
 FROM f JOIN s USING (sensor_id)
 """
 

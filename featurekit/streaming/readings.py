@@ -8,7 +8,8 @@ the readings that are new in that batch; the clean-table job appends them,
 and the counting jobs aggregate just them into a per-batch delta written to
 ``deltas/batch=<id>`` (overwritten on a replay, so nothing doubles).  The
 current result merges the deltas: counts add, and per-sensor statistics
-merge as (n, mean, M2, min, max) partials with the parallel-variance rule.
+merge as (n, mean, deviation, min, max) partials with the parallel-variance
+rule.
 
 No watermark is set: a copy or a late measurement is handled however late it
 comes, so the state grows with the number of readings and should live in
@@ -19,11 +20,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurekit.functions.numeric import bucket_index, finite_or_null
+from featurekit.functions.numeric import bucket_index, finite_or_null, is_finite
 from featurekit.operators.bucketing import bucket_histogram
+from featurekit.operators.stats import DOWN, finite_or_scaled
 from featurekit.storage import run_folder
 from featurekit.streaming.runner import (
     COMPACT_EVERY,
@@ -39,7 +41,7 @@ from featurekit.streaming.runner import (
 
 HISTOGRAM_SCHEMA = "bucket double, cnt bigint"
 HOURLY_SCHEMA = "window_start timestamp, bucket double, cnt bigint"
-PARTIAL_SCHEMA = "sensor_id bigint, n bigint, mean double, m2 double, min double, max double"
+PARTIAL_SCHEMA = "sensor_id bigint, n bigint, mean double, deviation double, min double, max double"
 READING_SCHEMA = "reading_id bigint, sensor_id bigint, read_at timestamp, arrived_at timestamp, value double"
 
 
@@ -73,10 +75,17 @@ def bucket_histogram_result(spark: SparkSession, root: str) -> DataFrame:
     return _counts_merge(["bucket"])(delta_rows(spark, f"{root}/deltas", HISTOGRAM_SCHEMA))
 
 
+def utc_hour(at: str) -> Column:
+    """The hour a timestamp falls in, by UTC whatever the session's time zone."""
+    hour = F.lit(3_600_000_000)
+    micros = F.unix_micros(at)
+    return F.timestamp_micros(micros - F.pmod(micros, hour))
+
+
 def _hourly(new: DataFrame) -> DataFrame:
     return (
         new.where(F.col("read_at").isNotNull())
-        .select(F.date_trunc("hour", "read_at").alias("window_start"), bucket_index("value").alias("bucket"))
+        .select(utc_hour("read_at").alias("window_start"), bucket_index("value").alias("bucket"))
         .where(F.col("bucket").isNotNull())
         .groupBy("window_start", "bucket")
         .agg(F.count(F.lit(1)).alias("cnt"))
@@ -97,32 +106,40 @@ def _partials(new: DataFrame) -> DataFrame:
     return new.groupBy("sensor_id").agg(
         F.count(v).alias("n"),
         F.avg(v).alias("mean"),
-        (F.var_pop(v) * F.count(v)).alias("m2"),
+        finite_or_scaled(F.stddev_pop, v).alias("deviation"),
         F.min(v).alias("min"),
         F.max(v).alias("max"),
     )
 
 
 def merge_partials(parts: DataFrame) -> DataFrame:
-    """Merge (n, mean, M2, min, max) partials per sensor into one partial:
-    n and the extremes directly, the mean weighted by each part's share of
-    n (shares are at most 1, so the weighting cannot overflow), M2 as the
-    parts' M2 plus their spread around the merged mean."""
+    """Merge (n, mean, deviation, min, max) partials per sensor into one partial.
+    ``deviation`` is the population deviation.
+
+    n and the extremes merge directly.  The mean and the squared deviation are
+    weighted by each part's share of n, so that neither outgrows the values; a
+    part deviates by its own deviation and its distance to the merged mean."""
     totals = parts.groupBy("sensor_id").agg(
         F.sum("n").alias("_n"), F.min("min").alias("min"), F.max("max").alias("max")
     )
     live = parts.where(F.col("n") > 0).join(totals.select("sensor_id", "_n"), "sensor_id")
-    means = live.groupBy("sensor_id").agg(F.sum(F.col("mean") * (F.col("n") / F.col("_n"))).alias("mean"))
-    d = F.col("mean") - F.col("_m")
-    spread = (
+    share = F.col("n") / F.col("_n")
+    means = live.groupBy("sensor_id").agg(F.sum(F.col("mean") * share).alias("mean"))
+
+    def root(scale: float) -> Column:
+        own = F.col("deviation") * F.lit(scale)
+        moved = (F.col("mean") - F.col("_m")) * F.lit(scale)
+        return F.sqrt(F.sum(share * (own * own + moved * moved))) / F.lit(scale)
+
+    deviations = (
         live.join(means.select("sensor_id", F.col("mean").alias("_m")), "sensor_id")
         .groupBy("sensor_id")
-        .agg(F.sum(F.col("m2") + F.col("n") * d * d).alias("m2"))
+        .agg(F.when(is_finite(root(1.0)), root(1.0)).otherwise(root(DOWN)).alias("deviation"))
     )
     return (
         totals.join(means, "sensor_id", "left")
-        .join(spread, "sensor_id", "left")
-        .select("sensor_id", F.col("_n").cast("bigint").alias("n"), "mean", "m2", "min", "max")
+        .join(deviations, "sensor_id", "left")
+        .select("sensor_id", F.col("_n").cast("bigint").alias("n"), "mean", "deviation", "min", "max")
     )
 
 
@@ -132,16 +149,13 @@ def run_sensor_stats(stream: DataFrame, root: str, every: int = COMPACT_EVERY) -
 
 
 def sensor_stats_result(spark: SparkSession, root: str) -> DataFrame:
-    """Per-sensor statistics from the merged partials.  A NaN deviation can
-    only come from overflow of finite values and is reported as +inf, as the
-    batch statistics do."""
+    """Per-sensor statistics from the merged partials."""
     merged = merge_partials(delta_rows(spark, f"{root}/deltas", PARTIAL_SCHEMA))
-    sd = F.sqrt(F.col("m2") / (F.col("n") - 1))
     return merged.select(
         "sensor_id",
         "n",
         F.when(F.col("n") > 0, F.col("mean")).alias("mean"),
-        F.when(F.col("n") >= 2, F.when(F.isnan(sd), F.lit(float("inf"))).otherwise(sd)).alias("stddev"),
+        F.when(F.col("n") >= 2, F.col("deviation") * F.sqrt(F.col("n") / (F.col("n") - 1))).alias("stddev"),
         "min",
         "max",
     )

@@ -3,33 +3,28 @@
 They share nothing with the library but the definitions: every pair's
 distance is computed, neighbours are ranked by (distance, id) and votes are
 counted in plain Python.  Statistics follow the library's exact-sum rule:
-the decimal sum of each value's shortest text form, rounded once.
+the exact sum of each value's shortest text form, rounded once.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from decimal import ROUND_HALF_UP, Decimal
+from fractions import Fraction
 
 import numpy as np
 
 from tests.oracle import duck
 
 MEASURES = ("culm_len", "culm_wid", "bract_len", "bract_wid")
-_Q = Decimal(1).scaleb(-18)
-
-
-def _dec(x: float) -> Decimal:
-    return Decimal(repr(float(x))).quantize(_Q, rounding=ROUND_HALF_UP)
 
 
 def exact_stats(x: np.ndarray):
     n = len(x)
-    mean = float(sum(_dec(v) for v in x)) / n
+    mean = float(sum(Fraction(repr(float(v))) for v in x)) / n
     if n < 2:
         return mean, None
-    ss = sum(_dec((v - mean) * (v - mean)) for v in x)
+    ss = sum(Fraction(repr(float((v - mean) * (v - mean)))) for v in x)
     return mean, math.sqrt(float(ss) / (n - 1))
 
 

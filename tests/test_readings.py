@@ -1,9 +1,13 @@
 import math
+from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from featurekit.functions.numeric import FIXED_SPLITS, bucket_index
+from featurekit.operators.stats import finite_stats
 from featurekit.plans import readings as R
+from featurekit.streaming import readings as stream_readings
 from tests.oracle import assert_same, duck
 
 
@@ -69,3 +73,46 @@ def test_sensor_percentiles_rank_bound(spark, sf001):
                 continue
             assert (vals < est).sum() <= p * n + 0.001 * n + 1
             assert (vals <= est).sum() >= p * n - 0.001 * n - 1
+
+
+def _exact(values):
+    """Mean and sample deviation by fractions, free of overflow."""
+    x = [Fraction(v) for v in values]
+    mean = sum(x) / len(x)
+    var = sum((v - mean) ** 2 for v in x) / (len(x) - 1)
+    # Taken at a scale where the variance fits a double.
+    unit = Fraction(max(abs(v) for v in x)) or Fraction(1)
+    return float(mean), float(Fraction(math.sqrt(var / unit**2)) * unit)
+
+
+def test_deviation_of_values_whose_squares_overflow(spark):
+    # Made-up readings of three sensors: huge, mixed and very small values.
+    groups = {1: [1e300, 5.0, -3.0, 8.0], 2: [1.7e308, -1.7e308, 0.0], 3: [1.0, 2.0, 4.0]}
+    rows = [(s, i, v) for s, vs in groups.items() for i, v in enumerate(vs)]
+    df = spark.createDataFrame(rows, "sensor_id long, i int, value double")
+    stats = finite_stats(df, ["sensor_id"], "value")
+    # The same readings as partial statistics of two batches.
+    first = stream_readings._partials(df.where("i < 2"))
+    merged = stream_readings.merge_partials(first.unionByName(stream_readings._partials(df.where("i >= 2"))))
+    streamed = {r.sensor_id: r.deviation * math.sqrt(r.n / (r.n - 1)) for r in merged.collect()}
+    for r in stats.collect():
+        mean, sd = _exact(groups[r.sensor_id])
+        assert r.mean == pytest.approx(mean, rel=1e-12, abs=1e290)
+        assert r.stddev == pytest.approx(sd, rel=1e-12)
+        assert streamed[r.sensor_id] == pytest.approx(sd, rel=1e-12)
+
+
+def test_zscores_have_deviation_one(spark, sf001):
+    z = R.zscore_by_sensor(spark, sf001).groupBy("sensor_id").agg(F.avg("z").alias("m"), F.stddev_samp("z").alias("sd"))
+    for r in z.where("sd is not null").collect():
+        assert r.m == pytest.approx(0, abs=1e-9) and r.sd == pytest.approx(1)
+
+
+def test_hours_are_utc_in_every_session_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        df = spark.sql("select timestamp_micros(v) as at from values (5400000000L), (-1L) t(v)")
+        got = df.select(F.unix_micros(stream_readings.utc_hour("at"))).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [r[0] for r in got] == [3_600_000_000, -3_600_000_000]

@@ -117,15 +117,19 @@ def test_neighbours_with_a_hot_group_match_brute_force(spark, tiles):
 def test_exact_statistics_survive_extreme_values(spark):
     from featurekit.operators.stats import exact_mean_sd
 
-    # Made-up values: one group small, one with values far beyond the
-    # decimal range.
+    # Made-up values: one group small, one with huge and one with tiny
+    # values, one without any.
     df = spark.createDataFrame(
-        [("a", 1.5), ("a", 2.5), ("a", 3.5), ("b", 1e30), ("b", -1e30), ("b", 0.0)], "g string, x double"
+        [("a", 1.5), ("a", 2.5), ("a", 3.5), ("b", 1e30), ("b", -1e30), ("b", 0.0)]
+        + [("c", 1e-10), ("c", 2e-10), ("c", 3e-10), ("d", None)],
+        "g string, x double",
     )
     got = {r.g: (r.x__mean, r.x__sd) for r in exact_mean_sd(df, ["x"], keys=["g"]).collect()}
     assert got["a"] == (2.5, 1.0)
     assert got["b"][0] == 0.0
     assert got["b"][1] == pytest.approx(1e30)
+    assert got["c"] == pytest.approx((2e-10, 1e-10))
+    assert got["d"] == (None, None)
 
 
 def test_csv_file_readers(spark, tmp_path):
