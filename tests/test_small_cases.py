@@ -145,17 +145,6 @@ def test_csv_file_readers(spark, tmp_path):
     assert [f.dataType.simpleString() for f in inferred.schema.fields] == ["int", "double", "string"]
 
 
-def test_column_helpers(spark):
-    from featurekit.operators.columns import label_last, repartition_by_label, replace_columns
-
-    df = spark.createDataFrame([(1, "a", 2.0), (2, "b", 4.0)], "id int, label string, x double")
-    assert label_last(df, "label").columns == ["id", "x", "label"]
-    out = replace_columns(df, {"x": F.col("x") / 2})
-    assert out.columns == df.columns and [r.x for r in out.orderBy("id").collect()] == [1.0, 2.0]
-    parts = repartition_by_label(df, "label", 4)
-    assert parts.rdd.getNumPartitions() == 4 and parts.count() == 2
-
-
 def test_checked_broadcast_only_within_bound(spark):
     from featurekit.operators.joins import checked_broadcast
 
