@@ -30,9 +30,6 @@ MIN_KEY_CHARS = 10
 BATCHES = 4
 FAN_IN = 3
 
-# Buckets of a run; the same for all runs so that they join bucket by bucket.
-RUN_BUCKETS = 24
-
 _BLANKS = " \t\n\x0b\f\r"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _HASH = ["h1", "h2"]
@@ -67,12 +64,16 @@ class LineRuns:
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self.folder = run_folder(spark, "line_runs")
+        # As many buckets as shuffle partitions: an aggregate by hash is then
+        # already dealt like the runs, so that it joins them, and is written as
+        # one file a bucket, without being moved again.
+        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.levels: list[list[str]] = []
 
     def _write(self, rows: DataFrame, level: int) -> None:
         name = f"line_run_{uuid.uuid4().hex}"
         (
-            rows.write.bucketBy(RUN_BUCKETS, *_HASH)
+            rows.write.bucketBy(self.buckets, *_HASH)
             .sortBy(*_HASH)
             .option("path", f"{self.folder}/{name}")
             .saveAsTable(name)
@@ -93,7 +94,8 @@ class LineRuns:
         level = 0
         while len(self.levels[level]) >= FAN_IN:
             names, self.levels[level] = self.levels[level], []
-            self._write(reduce(DataFrame.unionByName, map(self.spark.table, names)), level + 1)
+            merged = reduce(DataFrame.unionByName, map(self.spark.table, names))
+            self._write(merged.repartition(self.buckets, *_HASH), level + 1)
             level += 1
 
     def firsts(self) -> DataFrame:
