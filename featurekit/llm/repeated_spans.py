@@ -75,7 +75,7 @@ def repeated_windows(pieces: np.ndarray, lengths: np.ndarray, holder: np.ndarray
     count, width = pieces.shape
     symbol = np.zeros(count, dtype=np.uint8)
     common = np.zeros(count, dtype=np.uint8)
-    rank = np.empty(int(lengths.sum()) + count, dtype=np.int32)
+    owner = np.empty(int(lengths.sum()) + count, dtype=np.int32)
     front = np.arange(count)  # where the longest suffix of each piece stands
     for column in range(1, int(lengths.max()) + 1):
         active = np.flatnonzero(lengths >= column)
@@ -83,30 +83,27 @@ def repeated_windows(pieces: np.ndarray, lengths: np.ndarray, holder: np.ndarray
         symbol[at] = pieces[active, width - column] + np.uint8(1)
         order = np.argsort(symbol, kind="stable")
         order = order[np.count_nonzero(symbol == 0) :]
-        rank[order] = np.arange(len(order), dtype=np.int32)
-        new = rank[at].astype(np.int64)
+        # Ranks of the new suffixes, ascending, and the pieces they belong to.
+        owner[at] = active
+        fresh = np.zeros(len(symbol), dtype=bool)
+        fresh[at] = True
+        new = np.flatnonzero(fresh[order])
+        front[owner[order[new]]] = count + new
         # Putting a symbol in front keeps the order of suffixes that share it;
         # their common prefix is the least one on the way between them, plus one.
-        touched = np.unique(np.concatenate([new, new + 1]))
-        touched = touched[(touched > 0) & (touched < len(order))]
-        touched = touched[symbol[order[touched]] == symbol[order[touched - 1]]]
-        touched = touched[np.argsort(order[touched - 1])]
-        value = np.zeros(len(order) + 1, dtype=np.uint8)
-        if len(touched):
-            bounds = np.column_stack([order[touched - 1] + 1, order[touched] + 1]).ravel()
+        changed = np.zeros(len(order) + 1, dtype=bool)
+        changed[new] = changed[new + 1] = True
+        changed = np.flatnonzero(changed[1:-1]) + 1
+        above, below = order[changed - 1], order[changed]
+        same = symbol[above] == symbol[below]
+        value = np.zeros(len(changed), dtype=np.uint8)
+        if same.any():
+            bounds = np.column_stack([above[same] + 1, below[same] + 1]).ravel()
             least = np.minimum.reduceat(np.append(common, np.uint8(0)), bounds)[::2]
-            value[touched] = np.minimum(least + 1, WINDOW)
-        inserted = np.zeros(count + len(order), dtype=bool)
-        inserted[count + new] = True
-        grown = np.zeros(len(inserted), dtype=np.uint8)
-        grown[~inserted] = symbol
-        shared = np.zeros(len(inserted), dtype=np.uint8)
-        shared[~inserted] = common
-        changed = np.concatenate([new, new + 1])
-        changed = changed[changed < len(order)]
-        shared[count + changed] = value[changed]
-        symbol, common = grown, shared
-        front[active] = count + new
+            value[same] = np.minimum(least + 1, WINDOW)
+        gaps = count + new - np.arange(len(new))
+        symbol, common = np.insert(symbol, gaps, 0), np.insert(common, gaps, 0)
+        common[count + changed] = value
     # Walk every piece once more, now to find where each of its suffixes stands.
     order = np.argsort(symbol, kind="stable")
     order = order[np.count_nonzero(symbol == 0) :]
