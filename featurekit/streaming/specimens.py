@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from featurekit.plans.knn import _classify
 from featurekit.plans.specimens import LABEL, MEASURES, all_finite, labelled_specimens
 from featurekit.storage import run_folder, stable
-from featurekit.streaming.runner import log_writer, read_log, run_available, table_stream
+from featurekit.streaming.runner import held, log_writer, read_log, run_available, table_stream
 
 PREDICTION_SCHEMA = "specimen_id bigint, predicted_class string, votes int"
 
@@ -31,8 +31,9 @@ def run_classify(stream: DataFrame, labelled: DataFrame, root: str, k: int = 5)
     write = log_writer(f"{root}/predictions")
 
     def classify(batch: DataFrame, batch_id: int) -> None:
-        q = batch.select("specimen_id", *MEASURES, F.array(*MEASURES).alias("features"))
-        write(_classify(q, labelled, k), batch_id)
+        with held(batch):
+            q = batch.select("specimen_id", *MEASURES, F.array(*MEASURES).alias("features"))
+            write(_classify(q, labelled, k), batch_id)
 
     run_available(queries.writeStream.foreachBatch(classify), f"{root}/checkpoint")
 
