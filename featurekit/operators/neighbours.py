@@ -1,35 +1,38 @@
-"""Exact k-nearest-neighbour search as a tiled distance join.
-
-The search never gathers a whole side anywhere.  Query ids are hashed into
-``Bq`` blocks and candidate ids into ``Bc`` blocks; every query row is
-replicated to the ``Bc`` candidate blocks and every candidate row to the
-``Bq`` query blocks, and ``cogroup`` brings each (query block, candidate
-block) tile together in one task.  A tile holds at most about ``tile_queries``
-x ``tile_candidates`` rows, whatever the table size, and computes its
-distances with NumPy, one dimension at a time, so the sums are formed in the
-same order as ``sqrt((a1-b1)^2 + (a2-b2)^2 + ...)`` in SQL.  Each tile emits
-its best ``k`` candidates per query (ties broken by candidate id), and a
-window over the query id merges the tiles.
-
-For Q queries and C candidates the shuffle moves ``Q*Bc + C*Bq`` rows; the
-distance work stays ``Q*C*d``.  Block counts come from row counts, so tile
-memory stays bounded as tables grow.
-
-Masks: ``exclude_self`` drops pairs with equal ids (all-rows similarity),
-``exclude_same_group`` drops pairs sharing a group value (cross-validation
-folds: a held-out row only sees the other folds).  With ``query_scaling``,
-each query row carries a centre and a scale vector; both sides of its pairs
-are z-scored with them before the distance, and dimensions of zero scale are
-left out.  This lets every fold of a cross-validation use statistics fitted on
-its own training rows within one pass.
+"""Exact k-nearest-neighbour search that skips what is too far away.
+
+Space is cut into cells at approximate quantiles of the candidates, about
+``CELL_ROWS`` of them each, and every cell knows the box that its candidates
+fill.  A search has two steps, both ``cogroup`` joins of bounded tiles that
+NumPy computes:
+
+1. each query meets the candidates of its own cell.  Its k-th distance there
+   is an upper bound, so only cells whose box is no farther can hold a
+   neighbour.  In a cell with too few candidates the bound comes from the
+   boxes and counts of the others;
+2. each query visits those cells, and the best of all visits are merged.
+
+Candidates with the same coordinates are thinned first to the ``k + 1`` of
+smallest id, since no more can be among the k nearest of any query.  So a
+point that holds a third of all rows costs no more than any other.
+
+The table of cells is the only thing that reaches the driver and all tasks; its
+size is bounded by ``MAX_CELLS``.  For n rows spread over d dimensions a query
+meets a few cells instead of n rows.  Queries far outside the data see more of
+them, and beyond ``MAX_CELLS * CELL_ROWS`` rows the cells grow.
+
+Distances are summed one dimension at a time, in the order of
+``sqrt((a1-b1)^2 + (a2-b2)^2 + ...)`` in SQL.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,6 +41,21 @@ from featurekit.storage import stable
 DEFAULT_TILE_QUERIES = 1024
 DEFAULT_TILE_CANDIDATES = 4096
 
+# Candidates per cell, and cells at most.
+CELL_ROWS = 4096
+MAX_CELLS = 1 << 17
+
+# Quantiles computed per dimension; cells are cut at some of them.
+QUANTILES = 128
+
+# Pairs up to which all are compared, unless the caller sets the size of cells.
+FEW_PAIRS = 1 << 28
+
+# Distances computed at once: 1 MB of them.
+CACHED_PAIRS = 1 << 17
+
+# Room for rounding when a bound is compared with the distance to a box.
+SLACK = 1e-9
 
 def block_counts(spark, n_queries: int, n_candidates: int, tile_q: int, tile_c: int) -> tuple[int, int]:
     """Blocks per side: enough that a tile stays within the tile sizes, and
@@ -82,98 +100,134 @@ def pandas_dtypes(schema: T.StructType) -> dict[str, str]:
     return {f.name: names.get(type(f.dataType), "object") for f in schema.fields}
 
 
-def _tile_kernel(k, exclude_self, has_group, has_scaling, q_payload, c_payload, out_columns, dtypes):
-    """Build the per-tile function.  It imports only NumPy and pandas so it
-    runs on executors that do not have this package installed."""
-
-    def kernel(qpdf, cpdf):
-        import numpy as np
-        import pandas as pd
-
-        if len(qpdf) == 0 or len(cpdf) == 0:
-            return pd.DataFrame({c: pd.Series([], dtype=dtypes[c]) for c in out_columns})
-        cpdf = cpdf.sort_values("_cid", kind="stable").reset_index(drop=True)
-        qf = np.stack(qpdf["_f"].to_numpy()).astype(np.float64)
-        cf = np.stack(cpdf["_f"].to_numpy()).astype(np.float64)
-        qid = qpdf["_qid"].to_numpy()
-        cid = cpdf["_cid"].to_numpy()
-        nq, nc = len(qpdf), len(cpdf)
-        dist = np.empty((nq, nc), dtype=np.float64)
-
-        def fill(rows, centre=None, scale=None):
-            a = qf[rows]
-            b = cf
-            acc = np.zeros((len(rows), nc), dtype=np.float64)
-            diff = np.empty_like(acc)
-            for j in range(a.shape[1]):
-                if scale is not None:
-                    if scale[j] == 0 or np.isnan(scale[j]):
-                        continue
-                    aj = (a[:, j] - centre[j]) / scale[j]
-                    bj = (b[:, j] - centre[j]) / scale[j]
-                else:
-                    aj = a[:, j]
-                    bj = b[:, j]
-                # In place: the same sums, in the same order, without a new
-                # tile-sized array per dimension.
-                np.subtract(aj[:, None], bj[None, :], out=diff)
-                np.multiply(diff, diff, out=diff)
-                acc += diff
-            np.sqrt(acc, out=acc)
-            dist[rows] = acc
-
-        if has_scaling:
-            centres = qpdf["_centre"].to_numpy()
-            scales = qpdf["_scale"].to_numpy()
-            keys = [tuple(np.asarray(c, dtype=float)) + tuple(np.asarray(s, dtype=float))
-                    for c, s in zip(centres, scales)]
-            groups = {}
-            for i, key in enumerate(keys):
-                groups.setdefault(key, []).append(i)
-            for rows in groups.values():
-                i0 = rows[0]
-                fill(np.asarray(rows), np.asarray(centres[i0], dtype=float),
-                     np.asarray(scales[i0], dtype=float))
-        else:
-            fill(np.arange(nq))
-
-        if exclude_self or has_group:
-            valid = np.ones((nq, nc), dtype=bool)
-            if exclude_self:
-                valid &= qid[:, None] != cid[None, :]
-            if has_group:
-                valid &= qpdf["_g"].to_numpy()[:, None] != cpdf["_g"].to_numpy()[None, :]
-            masked = np.where(valid, dist, np.inf)
-        else:
-            valid = None
-            masked = dist
-
-        if nc > k:
-            kth = np.partition(masked, k - 1, axis=1)[:, k - 1][:, None]
-            # Strictly closer candidates (fewer than k per row), then only as
-            # many candidates at the k-th distance as are still needed, in
-            # id order (columns are id-sorted): at most k per row however
-            # many rows tie.
-            closer = masked < kth
-            need = k - closer.sum(axis=1, keepdims=True)
-            at_kth = masked == kth
-            if valid is not None:
-                at_kth &= valid
-            pick = closer | (at_kth & (np.cumsum(at_kth, axis=1) <= need))
-        else:
-            pick = valid if valid is not None else np.ones((nq, nc), dtype=bool)
-        rows, cols = np.nonzero(pick)
-        # Order by query, distance, then candidate id (columns are id-sorted).
-        order = np.lexsort((cols, dist[rows, cols], rows))
-        rows, cols = rows[order], cols[order]
-        out = {"_qid": qid[rows], "_cid": cid[cols], "distance": dist[rows, cols]}
-        for c in q_payload:
-            out[c] = qpdf[c].to_numpy()[rows]
-        for c in c_payload:
-            out[c] = cpdf[c].to_numpy()[cols]
-        return pd.DataFrame(out)[out_columns]
-
-    return kernel
+def _matrix(column: pa.ChunkedArray, rows: int) -> np.ndarray:
+    """Arrays of one length as a matrix."""
+    values = column.combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    return values.reshape(rows, -1).astype(np.float64)
+
+
+def _distances(queries: pa.Table, candidates: pa.Table, exclude_self: bool) -> Iterator[tuple[int, np.ndarray]]:
+    """The distances of all pairs, a few queries at a time so that they stay in
+    the processor's cache: place of the first query, one row for each.  They are
+    infinite where a pair is not admissible."""
+    a, b = _matrix(queries["_f"], len(queries)), _matrix(candidates["_f"], len(candidates)).T.copy()
+    skipped = [(queries["_qid"], candidates["_cid"])] if exclude_self else []
+    skipped += [(queries["_g"], candidates["_g"])] if "_g" in queries.column_names else []
+    skipped = [(x.to_numpy(), y.to_numpy()) for x, y in skipped]
+    step = max(1, CACHED_PAIRS // len(candidates))
+    for at in range(0, len(a), step):
+        total = 0.0
+        for x, y in zip(a[at : at + step].T, b):
+            diff = x[:, None] - y[None, :]
+            total += np.multiply(diff, diff, out=diff)
+        total = np.sqrt(total)
+        for x, y in skipped:
+            total[x[at : at + step, None] == y[None, :]] = np.inf
+        yield at, total
+
+
+class Cells:
+    """The boxes that candidates fill, and how many any query may count on."""
+
+    def __init__(self, rows: list, dims: int):
+        columns = np.array([tuple(row) for row in rows], dtype=object).reshape(len(rows), 4 + 2 * dims)
+        self.code, self.part, self.rows, self.sure = columns[:, :4].astype(np.int64).T
+        self.low, self.high = columns[:, 4 : 4 + dims].astype(float), columns[:, 4 + dims :].astype(float)
+
+    def within_reach(self, points: np.ndarray, part: int, limit: np.ndarray, k: int, slack: float):
+        """For each point the cells, nearest first, that may hold one of its
+        ``k`` nearest candidates, which lie within ``limit`` if that is finite."""
+        some = np.flatnonzero(self.part == part)
+        for i in np.flatnonzero(np.isinf(limit)):
+            far = np.maximum(np.abs(points[i] - self.low[some]), np.abs(points[i] - self.high[some]))
+            far = np.sqrt((far**2).sum(axis=1))
+            order = np.argsort(far)
+            enough = np.searchsorted(np.cumsum(self.sure[some][order]), k)
+            limit[i] = far[order[enough]] if enough < len(order) else np.inf
+        limit = limit * (1 + SLACK) + slack
+        # First for all points at once, then for each.
+        low, high = (points - limit[:, None]).min(axis=0), (points + limit[:, None]).max(axis=0)
+        some = some[((self.high[some] >= low) & (self.low[some] <= high)).all(axis=1)]
+        for point, reach in zip(points, limit):
+            away = np.maximum(np.maximum(self.low[some] - point, point - self.high[some]), 0)
+            away = np.sqrt((away**2).sum(axis=1))
+            near = np.flatnonzero(away <= reach)
+            yield self.code[some[near[np.argsort(away[near], kind="stable")]]]
+
+
+def _route(queries: pa.Table, candidates: pa.Table, cells: Cells, k: int, exclude_self: bool, slack: float, probes: int | None) -> pa.Table:
+    """The queries with their bound (``_limit``) and the cells to visit (``_to``)."""
+    limit = np.full(len(queries), np.inf)
+    if len(candidates) >= k and len(queries):
+        for at, distance in _distances(queries, candidates, exclude_self):
+            limit[at : at + len(distance)] = np.partition(distance, k - 1, axis=1)[:, k - 1]
+    visits = []
+    if len(queries):
+        points = _matrix(queries["_f"], len(queries))
+        visits = [to[:probes] for to in cells.within_reach(points, queries["_w"][0].as_py(), limit, k, slack)]
+    reach = np.full(len(queries), np.inf) if probes else limit * (1 + SLACK) + slack
+    return queries.append_column("_limit", pa.array(reach)).append_column("_to", pa.array(visits, pa.list_(pa.int64())))
+
+
+def _nearest(queries: pa.Table, candidates: pa.Table, k: int, exclude_self: bool, decimals: int | None) -> pa.Table:
+    """The ``k`` nearest candidates of a tile within each query's bound."""
+    left_ids, right_ids, found = [], [], []
+    limit, ids = queries["_limit"].to_numpy(), candidates["_cid"].to_numpy()
+    for at, distance in _distances(queries, candidates, exclude_self) if len(queries) and len(candidates) else ():
+        reach = limit[at : at + len(distance)].copy()
+        if len(ids) > k and (loose := np.isinf(reach)).any():
+            reach[loose] = np.partition(distance[loose], k - 1, axis=1)[:, k - 1] + (0 if decimals is None else 10.0**-decimals)
+        rows, columns = np.nonzero((distance <= reach[:, None]) & (distance < np.inf))
+        some = distance[rows, columns]
+        if decimals is not None:
+            some = np.round(some, decimals)
+        # Rows come in order, so sorting moves nothing from one to another.
+        order = np.lexsort((ids[columns], some, rows))
+        order = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+        found.append(some[order])
+        left_ids.append(at + rows[order])
+        right_ids.append(columns[order])
+    rows, columns, distance = (np.concatenate([np.zeros(0, t), *x]) for x, t in ((left_ids, int), (right_ids, int), (found, float)))
+    left = [name for name in queries.column_names if name == "_qid" or name.startswith("q_")]
+    right = [name for name in candidates.column_names if name == "_cid" or name.startswith("c_")]
+    taken = [*queries.select(left).take(rows).columns, *candidates.select(right).take(columns).columns]
+    return pa.table([*taken, pa.array(distance)], names=[*left, *right, "distance"])
+
+
+def _cut(points: DataFrame, dims: int, n: int, cell_rows: int) -> list[list[float]]:
+    """Per dimension the values at which cells are cut."""
+    steps = [i / QUANTILES for i in range(1, QUANTILES)]
+    quantiles = [F.percentile_approx(F.col("_f")[j], steps, 2000).alias(f"_{j}") for j in range(dims)]
+    found = points.agg(*quantiles).first()
+    bins = min(QUANTILES, math.floor(MAX_CELLS ** (1 / dims)), math.ceil((n / cell_rows) ** (1 / dims)))
+    return [sorted({values[round(QUANTILES * i / bins) - 1] for i in range(1, bins)}) for values in found]
+
+
+def _cell(cuts: list[list[float]]) -> Column:
+    """Number of the cell that ``_f`` lies in, apart for each ``_w``."""
+    code = F.col("_w")
+    for j, values in enumerate(cuts):
+        place = reduce(Column.__add__, [(F.col("_f")[j] > value).cast("long") for value in values], F.lit(0).cast("long"))
+        code = code * F.lit(len(values) + 1) + place
+    return code
+
+
+def _tiles(queries: DataFrame, candidates: DataFrame, blocks: list[tuple[int, int, int]], spread: bool):
+    """Both sides grouped alike by cell and block, where ``blocks`` has the
+    number of query and candidate blocks of each cell.  Without ``spread`` only
+    the first block of candidates takes part."""
+    spark = queries.sparkSession
+    # One row per cell.
+    table = F.broadcast(spark.createDataFrame(blocks, "_cell long, _nq long, _nc long"))
+    each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), n - 1))
+    own = lambda column, n: F.pmod(F.xxhash64(column), n)
+    q = queries.join(table, "_cell").withColumn("_qb", own("_qid", F.col("_nq")))
+    c = candidates.join(table, "_cell").withColumn("_cb", own("_cid", F.col("_nc")))
+    q = q.withColumn("_cb", each(F.col("_nc"))) if spread else q.withColumn("_cb", F.lit(0).cast("long"))
+    c = (c if spread else c.where("_cb = 0")).withColumn("_qb", each(F.col("_nq")))
+    keys = ["_cell", "_qb", "_cb"]
+    q, c = co_tiled(q.drop("_nq", "_nc"), c.drop("_nq", "_nc"), keys, sum(nq * (nc if spread else 1) for _, nq, nc in blocks))
+    return q.groupBy(*keys).cogroup(c.groupBy(*keys)), q.schema
 
 
 def nearest_neighbours(
@@ -186,174 +240,93 @@ def nearest_neighbours(
     features: str = "features",
     exclude_self: bool = False,
     group: str | None = None,
-    query_scaling: tuple[str, str] | None = None,
+    within: str | None = None,
+    decimals: int | None = None,
+    probes: int | None = None,
     query_payload: Sequence[str] = (),
     candidate_payload: Sequence[str] = (),
-    cell: str | None = None,
     checkpointed: bool = False,
     tile_queries: int = DEFAULT_TILE_QUERIES,
     tile_candidates: int = DEFAULT_TILE_CANDIDATES,
+    cell_rows: int | None = None,
 ) -> DataFrame:
     """The ``k`` nearest candidates of every query by Euclidean distance.
 
-    Both inputs carry an id column and an ``array<double>`` feature column of
-    one common length, with finite values.  Ids must be unique on each side.
-    Returns ``query_id, rank (1..k), neighbour_id, distance`` plus the
-    payload columns; ranks order by distance, then neighbour id.  Queries
-    without any admissible candidate are absent.
+    Both inputs carry an id column of whole numbers and an ``array<double>``
+    feature column of one common length, with finite values.  Ids must be
+    unique on each side (on the candidates' side for each value of ``within``).
+    Returns ``query_id, rank (1..k), neighbour_id, distance`` plus the payload
+    columns; ranks order by distance, then neighbour id.  Queries without any
+    admissible candidate are absent.
 
-    ``group`` names a column present on both sides; pairs with equal group
-    values are skipped.  ``query_scaling`` names (centre, scale) array columns
-    of the query side, see the module notes.
+    ``exclude_self`` skips pairs with equal ids.  ``group`` and ``within`` name
+    whole-number columns of both sides, never null: pairs with equal values of
+    the first are skipped, pairs with different values of the second as well.
+    ``decimals`` rounds distances before they are ranked.
 
-    Both inputs are read more than once, so they are checkpointed here, unless
-    ``checkpointed`` says that they are cheap to read again already.
+    ``probes`` makes the search approximate: each query visits only that many
+    cells, its own or the nearest ones.
 
-    ``cell`` names a column present on both sides; only pairs with equal
-    cell values are compared, and each cell is tiled by its own row counts.
-    The per-cell counts come to the driver, so cells must be few (a
-    partition of the space into, say, hundreds of cells).  A query row may
-    appear in several cells; its results are merged.
+    Queries are read more than once, so they are checkpointed here, unless
+    ``checkpointed`` says that they are cheap to read again already.
     """
-    spark = queries.sparkSession
-    if cell is not None:
-        return _cell_neighbours(
-            queries, candidates, k, query_id=query_id, candidate_id=candidate_id, features=features,
-            exclude_self=exclude_self, query_payload=query_payload, candidate_payload=candidate_payload,
-            cell=cell, tile_queries=tile_queries, tile_candidates=tile_candidates,
-        )
-    q_keep = [query_id, features] + ([group] if group else []) + (list(query_scaling) if query_scaling else [])
-    c_keep = [candidate_id, features] + ([group] if group else [])
-    q_cols_in = list(dict.fromkeys(q_keep + list(query_payload)))
-    c_cols_in = list(dict.fromkeys(c_keep + list(candidate_payload)))
-    same = queries is candidates and q_cols_in == c_cols_in
-    keep = (lambda df: df) if checkpointed else stable
-    queries = keep(queries.select(*q_cols_in))
-    candidates = queries if same else keep(candidates.select(*c_cols_in))
-    n_q = queries.count()
-    n_c = candidates.count()
-    bq, bc = block_counts(spark, n_q, n_c, tile_queries, tile_candidates)
-
-    q_cols = [F.col(query_id).alias("_qid"), F.col(features).alias("_f")]
-    c_cols = [F.col(candidate_id).alias("_cid"), F.col(features).alias("_f")]
-    if group is not None:
-        q_cols.append(F.col(group).alias("_g"))
-        c_cols.append(F.col(group).alias("_g"))
-    if query_scaling is not None:
-        q_cols += [F.col(query_scaling[0]).alias("_centre"), F.col(query_scaling[1]).alias("_scale")]
-    q_cols += [F.col(c) for c in query_payload]
-    c_cols += [F.col(c) for c in candidate_payload]
-
-    q = queries.select(*q_cols).select(
-        "*",
-        F.pmod(F.xxhash64("_qid"), F.lit(bq)).alias("_qb"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(bc - 1).cast("long"))).alias("_cb"),
-    )
-    c = candidates.select(*c_cols).select(
-        "*",
-        F.pmod(F.xxhash64("_cid"), F.lit(bc)).alias("_cb"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(bq - 1).cast("long"))).alias("_qb"),
-    )
-
-    q_schema = {f.name: f.dataType for f in queries.schema.fields}
-    c_schema = {f.name: f.dataType for f in candidates.schema.fields}
-    out_fields = [
-        T.StructField("_qid", q_schema[query_id]),
-        T.StructField("_cid", c_schema[candidate_id]),
-        T.StructField("distance", T.DoubleType()),
-    ]
-    out_fields += [T.StructField(c, q_schema[c]) for c in query_payload]
-    out_fields += [T.StructField(c, c_schema[c]) for c in candidate_payload]
-    out_schema = T.StructType(out_fields)
-    kernel = _tile_kernel(
-        k,
-        exclude_self,
-        group is not None,
-        query_scaling is not None,
-        list(query_payload),
-        list(candidate_payload),
-        [f.name for f in out_fields],
-        pandas_dtypes(out_schema),
-    )
-    q, c = co_tiled(q, c, ["_qb", "_cb"], bq * bc)
-    per_tile = q.groupBy("_qb", "_cb").cogroup(c.groupBy("_qb", "_cb")).applyInPandas(kernel, out_schema)
-
-    w = Window.partitionBy("_qid").orderBy(F.col("distance"), F.col("_cid"))
-    ranked = per_tile.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select(
-        F.col("_qid").alias(query_id),
-        F.col("rank").cast("int"),
-        F.col("_cid").alias("neighbour_id"),
-        "distance",
-        *query_payload,
-        *candidate_payload,
-    )
-
-
-def _cell_neighbours(
-    queries, candidates, k, *, query_id, candidate_id, features, exclude_self,
-    query_payload, candidate_payload, cell, tile_queries, tile_candidates,
-) -> DataFrame:
-    spark = queries.sparkSession
-    queries = stable(queries.select(*dict.fromkeys([query_id, features, cell, *query_payload])))
-    candidates = stable(candidates.select(*dict.fromkeys([candidate_id, features, cell, *candidate_payload])))
-    nq = {r[0]: r[1] for r in queries.groupBy(cell).count().collect()}
-    nc = {r[0]: r[1] for r in candidates.groupBy(cell).count().collect()}
-    blocks = []
-    for value in set(nq) & set(nc):
-        bq = max(1, math.ceil(nq[value] / tile_queries))
-        bc = max(1, math.ceil(nc[value] / tile_candidates))
-        blocks.append((value, bq, bc))
-    cell_type = queries.schema[cell].dataType
-    table = spark.createDataFrame(
-        blocks,
-        T.StructType([
-            T.StructField("_cell", cell_type),
-            T.StructField("_nbq", T.LongType()),
-            T.StructField("_nbc", T.LongType()),
-        ]),
-    )
-    q_cols = [F.col(query_id).alias("_qid"), F.col(features).alias("_f"), F.col(cell).alias("_cell")]
-    q_cols += [F.col(c) for c in query_payload]
-    c_cols = [F.col(candidate_id).alias("_cid"), F.col(features).alias("_f"), F.col(cell).alias("_cell")]
-    c_cols += [F.col(c) for c in candidate_payload]
-    # One row per cell: its size is the cell count checked above.
-    q = queries.select(*q_cols).join(F.broadcast(table), "_cell").select(
-        "*",
-        F.pmod(F.xxhash64("_qid"), F.col("_nbq")).alias("_qb"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col("_nbc") - 1)).alias("_cb"),
-    ).drop("_nbq", "_nbc")
-    c = candidates.select(*c_cols).join(F.broadcast(table), "_cell").select(
-        "*",
-        F.pmod(F.xxhash64("_cid"), F.col("_nbc")).alias("_cb"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col("_nbq") - 1)).alias("_qb"),
-    ).drop("_nbq", "_nbc")
-    q_schema = {f.name: f.dataType for f in queries.schema.fields}
-    c_schema = {f.name: f.dataType for f in candidates.schema.fields}
-    out_fields = [
-        T.StructField("_qid", q_schema[query_id]),
-        T.StructField("_cid", c_schema[candidate_id]),
-        T.StructField("distance", T.DoubleType()),
-    ]
-    out_fields += [T.StructField(c, q_schema[c]) for c in query_payload]
-    out_fields += [T.StructField(c, c_schema[c]) for c in candidate_payload]
-    kernel = _tile_kernel(
-        k, exclude_self, False, False, list(query_payload), list(candidate_payload),
-        [f.name for f in out_fields], pandas_dtypes(T.StructType(out_fields)),
+    part = F.col(within).cast("long") if within else F.lit(0).cast("long")
+    common = [F.col(features).alias("_f"), part.alias("_w"), *([F.col(group).cast("long").alias("_g")] if group else [])]
+    q = queries.select(F.col(query_id).alias("_qid"), *common, *[F.col(c).alias(f"q_{c}") for c in query_payload])
+    c = candidates.select(F.col(candidate_id).alias("_cid"), *common, *[F.col(c).alias(f"c_{c}") for c in candidate_payload])
+    q = q if checkpointed else stable(q)
+    same_point = Window.partitionBy("_f", "_w", *(["_g"] if group else [])).orderBy("_cid")
+    c = stable(c.withColumn("_n", F.row_number().over(same_point)).where(F.col("_n") <= k + 1).drop("_n"))
+
+    names = [f"q_{x}" for x in query_payload] + [f"c_{x}" for x in candidate_payload]
+    types = {f.name: f.dataType for f in [*q.schema, *c.schema]}
+    out = T.StructType(
+        [T.StructField(n, types[n]) for n in ["_qid", *names[: len(query_payload)], "_cid", *names[len(query_payload) :]]]
+        + [T.StructField("distance", T.DoubleType())]
     )
-    q, c = co_tiled(q, c, ["_cell", "_qb", "_cb"], sum(b[1] * b[2] for b in blocks))
-    per_tile = q.groupBy("_cell", "_qb", "_cb").cogroup(c.groupBy("_cell", "_qb", "_cb")).applyInPandas(
-        kernel, T.StructType(out_fields)
+    n, dims = c.agg(F.count("*"), F.coalesce(F.max(F.size("_f")), F.lit(0))).first()
+    # A few pairs are compared sooner than cells are found.
+    few = cell_rows is None and n * q.count() <= FEW_PAIRS
+    cuts = _cut(c, dims, n, cell_rows or CELL_ROWS) if dims and not few else []
+    code = _cell(cuts).alias("_cell")
+    q, c = q.select("*", code), c.select("*", code)
+    ends = [f(F.col("_f")[j]).alias(f"{n}{j}") for n, f in (("low", F.min), ("high", F.max)) for j in range(dims)]
+    boxes = c.groupBy("_cell", "_w", *(["_g"] if group else [])).agg(F.count("*").alias("n"), *ends)
+    boxes = boxes.groupBy("_cell", "_w").agg(
+        F.sum("n"),
+        # Admissible for any query: one group or the query itself may be missing.
+        F.sum("n") - (F.max("n") if group else F.lit(0)) - F.lit(int(exclude_self)),
+        *[F.min(f"low{j}") for j in range(dims)],
+        *[F.max(f"high{j}") for j in range(dims)],
     )
-    w = Window.partitionBy("_qid").orderBy(F.col("distance"), F.col("_cid"))
-    ranked = per_tile.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    cells = Cells(boxes.collect(), dims)
+    blocks = {int(code): 1 + (int(n) - 1) // tile_candidates for code, n in zip(cells.code, cells.rows)}
+
+    def planned(asked: DataFrame) -> list[tuple[int, int, int]]:
+        found = asked.groupBy("_cell").count().collect()
+        return [(row[0], 1 + (row[1] - 1) // tile_queries, blocks.get(row[0], 1)) for row in found]
+
+    slack = 0.0 if decimals is None else 10.0**-decimals
+    if any(cuts):
+        tiles, schema = _tiles(q, c, planned(q), spread=False)
+        route = lambda left, right: _route(left, right, cells, k, exclude_self, slack, probes).drop_columns(["_cell", "_qb", "_cb"])
+        schema = T.StructType([f for f in schema if f.name not in ("_cell", "_qb", "_cb")]).add("_limit", T.DoubleType()).add("_to", T.ArrayType(T.LongType()))
+        routed = stable(tiles.applyInArrow(route, schema))
+        visits = routed.withColumn("_cell", F.explode("_to")).drop("_to")
+    else:
+        visits = q.withColumn("_limit", F.lit(math.inf))
+    tiles, _ = _tiles(visits, c, planned(visits), spread=True)
+    found = tiles.applyInArrow(lambda left, right: _nearest(left, right, k, exclude_self, decimals), out)
+
+    w = Window.partitionBy("_qid").orderBy("distance", "_cid")
+    ranked = found.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select(
         F.col("_qid").alias(query_id),
         F.col("rank").cast("int"),
         F.col("_cid").alias("neighbour_id"),
         "distance",
-        *query_payload,
-        *candidate_payload,
+        *[F.col(f"q_{c}").alias(c) for c in query_payload],
+        *[F.col(f"c_{c}").alias(c) for c in candidate_payload],
     )
 
 

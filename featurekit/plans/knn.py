@@ -1,7 +1,7 @@
 """k-nearest-neighbour jobs over specimens: distances, neighbour lists,
 classification of unlabelled rows and cross-validated accuracy.
 
-All of them run on the tiled distance join of
+All of them run on the cell-pruned search of
 ``featurekit.operators.neighbours``.  Cross-validation needs a single join:
 every labelled row is a query and a candidate at once, pairs in the same fold
 are masked, and each held-out row keeps its best neighbours from the other
@@ -15,6 +15,8 @@ distance.  Both change results and are off unless asked for.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,27 +31,27 @@ from featurekit.storage import stable
 K_SWEEP = tuple(range(1, 11))
 
 
-def _zscored_features(rows: DataFrame, stats: DataFrame) -> DataFrame:
+def _zscored_features(rows: DataFrame, stats: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Replace ``features`` by the measurements z-scored with ``stats`` (one
-    row of mean and sample deviation per measurement).  A measurement with
-    zero or undefined deviation becomes 0 on every row, which leaves it out
-    of the distance.  The one row is computed here, once for all later reads."""
-    stats = rows.sparkSession.createDataFrame(stats.collect(), stats.schema)
+    row of mean and sample deviation per measurement, or one for each value of
+    ``keys``).  A measurement with zero or undefined deviation becomes 0 on
+    every row, which leaves it out of the distance."""
     zs = []
     for c in MEASURES:
         sd = F.col(f"{c}__sd")
         zs.append(
             F.when(sd.isNotNull() & (sd != 0), (F.col(c) - F.col(f"{c}__mean")) / sd).otherwise(F.lit(0.0))
         )
-    return rows.crossJoin(F.broadcast(stats)).withColumn("features", F.array(*zs)).drop(
-        *[f"{c}__mean" for c in MEASURES], *[f"{c}__sd" for c in MEASURES]
-    )
+    scaled = rows.join(F.broadcast(stats), list(keys), "left") if keys else rows.crossJoin(F.broadcast(stats))
+    return scaled.withColumn("features", F.array(*zs)).drop(*[f"{c}__mean" for c in MEASURES], *[f"{c}__sd" for c in MEASURES])
 
 
 def _measure_stats(rows: DataFrame) -> DataFrame:
     """Mean and sample deviation of each measurement, independent of
-    partitioning (see ``exact_mean_sd``)."""
-    return exact_mean_sd(rows, MEASURES)
+    partitioning (see ``exact_mean_sd``): one row, computed here, once for all
+    later reads."""
+    stats = exact_mean_sd(rows, MEASURES)
+    return rows.sparkSession.createDataFrame(stats.collect(), stats.schema)
 
 
 # --- distances and neighbours of unlabelled rows ---------------------------
@@ -122,28 +124,25 @@ def specimen_self_neighbours(spark: SparkSession, folder: str, k: int = 10) -> D
 
 
 def cross_validated_neighbours(
-    rows: DataFrame,
-    k_max: int,
-    *,
-    label: str = LABEL,
-    query_scaling: tuple[str, str] | None = None,
+    rows: DataFrame, k_max: int, *, label: str = LABEL, training: DataFrame | None = None
 ) -> DataFrame:
-    """For each labelled row (with ``fold``), its k_max nearest rows of the
-    other folds, carrying the row's fold and actual label and the
-    neighbour's label.  ``rows`` are read several times: they come from a
-    checkpoint."""
-    q = rows.select("specimen_id", "features", "fold", F.col(label).alias("actual"),
-                    *([] if query_scaling is None else list(query_scaling)))
-    c = rows.select("specimen_id", "features", "fold", F.col(label).alias("neighbour_label"))
+    """For each labelled row (with ``fold``), its k_max nearest training rows,
+    carrying the row's fold and actual label and the neighbour's label.
+
+    Training rows are those of the other folds, unless ``training`` gives the
+    rows of every fold's training set, ``fold`` being the fold held out.
+    ``rows`` are read several times: they come from a checkpoint."""
+    q = rows.select("specimen_id", "features", "fold", F.col(label).alias("actual"))
+    c = (rows if training is None else training).select("specimen_id", "features", "fold", F.col(label).alias("neighbour_label"))
     return nearest_neighbours(
         q,
         c,
         k_max,
         query_id="specimen_id",
         candidate_id="specimen_id",
-        group="fold",
+        group="fold" if training is None else None,
+        within=None if training is None else "fold",
         checkpointed=True,
-        query_scaling=query_scaling,
         query_payload=["fold", "actual"],
         candidate_payload=["neighbour_label"],
     )
@@ -155,21 +154,21 @@ def cross_validate(
     *,
     label: str = LABEL,
     skip_nearest: int = 0,
-    query_scaling: tuple[str, str] | None = None,
+    training: DataFrame | None = None,
     checkpointed: bool = False,
 ) -> DataFrame:
     """Per-fold accuracy of the neighbour vote for each k in ``k_values``.
 
     ``rows``: one labelled row per id with ``features`` and ``fold``; checkpointed
-    here unless they already come from a checkpoint.
+    here unless they already come from a checkpoint.  ``training``: see
+    ``cross_validated_neighbours``.
     Returns ``k, fold, n_rows, n_correct, accuracy_pct``.
     """
     k_values = sorted(set(int(k) for k in k_values))
     k_max = max(k_values)
-    scaling = [] if query_scaling is None else list(query_scaling)
-    rows = rows.select("specimen_id", "features", "fold", label, *scaling)
+    rows = rows.select("specimen_id", "features", "fold", label)
     rows = rows if checkpointed else stable(rows)
-    nb = cross_validated_neighbours(rows, k_max + skip_nearest, label=label, query_scaling=query_scaling)
+    nb = cross_validated_neighbours(rows, k_max + skip_nearest, label=label, training=training)
     votes = vote(
         nb, ["specimen_id", "fold", "actual"], "neighbour_label", k_max,
         skip_nearest=skip_nearest, k_min=min(k_values),
@@ -241,23 +240,16 @@ def knn_cv_fold_scaled(spark: SparkSession, folder: str, k: int = 5) -> DataFram
     training rows, so held-out rows never shape their scaling.
 
     The five sets of statistics come from one aggregate over the rows
-    replicated to the folds they train; each held-out row then carries its
-    fold's centre and scale into the distance kernel.
+    replicated to the folds they train.  The same replicas, scaled with the
+    statistics of the fold they train, are what that fold's rows search.
     """
     rows = stable(_folded(labelled_specimens(spark, folder)))
-    train = rows.select(
-        "fold", *MEASURES, F.explode(F.sequence(F.lit(0), F.lit(4))).alias("held_out")
-    ).where(F.col("held_out") != F.col("fold"))
+    train = rows.withColumn("held_out", F.explode(F.sequence(F.lit(0), F.lit(4)))).where("held_out <> fold")
     fitted = exact_mean_sd(train, MEASURES, keys=["held_out"])
-    fitted = spark.createDataFrame(fitted.collect(), fitted.schema)
-    stats = fitted.select(
-        "held_out",
-        F.array(*[F.col(f"{c}__mean") for c in MEASURES]).alias("centre"),
-        F.array(*[F.coalesce(F.col(f"{c}__sd"), F.lit(0.0)) for c in MEASURES]).alias("scale"),
-    )
     # One row per fold: a bounded broadcast.
-    rows = rows.join(F.broadcast(stats.withColumnRenamed("held_out", "fold")), "fold", "left")
-    per_fold = cross_validate(rows, [k], query_scaling=("centre", "scale"), checkpointed=True)
+    stats = spark.createDataFrame(fitted.collect(), fitted.schema).withColumnRenamed("held_out", "fold")
+    train = _zscored_features(train.drop("fold").withColumnRenamed("held_out", "fold"), stats, ["fold"])
+    per_fold = cross_validate(_zscored_features(rows, stats, ["fold"]), [k], training=train)
     return per_fold.select("fold", "n_rows", "n_correct", "accuracy_pct")
 
 

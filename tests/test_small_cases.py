@@ -91,7 +91,7 @@ def test_pluggable_cross_validation(spark):
     assert [tuple(r) for r in accuracy(scored, "label", "predicted").collect()] == [(50, 0, 0.0)]
 
 
-@pytest.mark.parametrize("tiles", [(16, 32), (64, 4096), (1024, 4096)])
+@pytest.mark.parametrize("tiles", [(16, 32, 8), (64, 4096, 40), (1024, 4096, 1000)])
 def test_neighbours_with_a_hot_group_match_brute_force(spark, tiles):
     import numpy as np
 
@@ -102,7 +102,7 @@ def test_neighbours_with_a_hot_group_match_brute_force(spark, tiles):
     ]
     df = spark.createDataFrame(pts, "id bigint, features array<double>")
     got = nearest_neighbours(df, df, 4, query_id="id", candidate_id="id", exclude_self=True,
-                             tile_queries=tiles[0], tile_candidates=tiles[1]).collect()
+                             tile_queries=tiles[0], tile_candidates=tiles[1], cell_rows=tiles[2]).collect()
     ids = np.array([p[0] for p in pts])
     f = np.array([p[1] for p in pts])
     expected = {}
@@ -166,3 +166,41 @@ def test_assemble_modes(spark):
     assert assemble(df, ["a", "b"], handle_invalid="keep").count() == 4
     with pytest.raises(Exception):
         assemble(df, ["a", "b"], handle_invalid="error").collect()
+
+
+def test_pruned_search_matches_brute_force(spark):
+    """Made-up points in clusters, with far outliers and groups: folds, parts
+    and rounded ties together, over many cells."""
+    import numpy as np
+
+    rng = np.random.default_rng(3)
+    centres = rng.normal(0, 20, (6, 3))
+    f = np.round(centres[rng.integers(0, 6, 900)] + rng.normal(0, 1, (900, 3)), 1)
+    f[::97] *= 50
+    group, part = rng.integers(0, 3, 900), np.where(np.arange(900) < 4, 2, rng.integers(0, 2, 900))
+    rows = [(i, [float(x) for x in v], int(g), int(p)) for i, (v, g, p) in enumerate(zip(f, group, part))]
+    df = spark.createDataFrame(rows, "id bigint, features array<double>, fold int, part int")
+    got = nearest_neighbours(df, df, 4, query_id="id", candidate_id="id", group="fold", within="part", decimals=3, cell_rows=20)
+    expected = {}
+    for i in range(900):
+        d = np.round(np.sqrt(((f - f[i]) ** 2).sum(axis=1)), 3)
+        order = [j for j in np.lexsort((np.arange(900), d)) if group[j] != group[i] and part[j] == part[i]][:4]
+        expected |= {(i, r): (int(j), float(d[j])) for r, j in enumerate(order, 1)}
+    assert {(r.id, r.rank): (r.neighbour_id, r.distance) for r in got.collect()} == expected
+
+
+def test_compared_pairs_grow_slower_than_the_square():
+    """Cells within reach of a query stay few while their number grows."""
+    import numpy as np
+
+    from featurekit.operators.neighbours import Cells
+
+    seen = []
+    for bins in (8, 32):
+        low = np.stack(np.meshgrid(np.arange(bins), np.arange(bins)), -1).reshape(-1, 2) / bins
+        rows = [(i, 0, 100, 100, *a, *(a + 1 / bins)) for i, a in enumerate(low)]
+        points = np.random.default_rng(1).random((200, 2))
+        visits = list(Cells(rows, 2).within_reach(points, 0, np.full(200, 0.2 / bins), 5, 0.0))
+        assert all(len(v) for v in visits)
+        seen.append(sum(map(len, visits)))
+    assert seen[1] < 1.5 * seen[0]
