@@ -38,3 +38,10 @@ def term_bucket(token: str | Column, num_buckets: int) -> Column:
     """Hash bucket of a token in ``[0, num_buckets)``."""
     t = F.col(token) if isinstance(token, str) else token
     return F.pmod(F.hash(t), F.lit(num_buckets)).cast("int")
+
+
+def clean_label(label: str | Column) -> Column:
+    """A label without white space at either end, no-break spaces included, in
+    lower case; NULL if nothing is left."""
+    t = F.col(label) if isinstance(label, str) else label
+    return F.nullif(F.lower(F.regexp_replace(t, "^\\p{IsWhite_Space}+|\\p{IsWhite_Space}+\\z", "")), F.lit(""))

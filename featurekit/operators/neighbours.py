@@ -169,8 +169,9 @@ def _route(queries: pa.Table, candidates: pa.Table, cells: Cells, k: int, exclud
     return queries.append_column("_limit", pa.array(reach)).append_column("_to", pa.array(visits, pa.list_(pa.int64())))
 
 
-def _nearest(queries: pa.Table, candidates: pa.Table, k: int, exclude_self: bool, decimals: int | None) -> pa.Table:
-    """The ``k`` nearest candidates of a tile within each query's bound."""
+def _nearest(queries: pa.Table, candidates: pa.Table, k: int, exclude_self: bool, decimals: int | None, ties: bool) -> pa.Table:
+    """The ``k`` nearest candidates of a tile within each query's bound, with
+    ``ties`` also those as far as the k-th."""
     left_ids, right_ids, found = [], [], []
     limit, ids = queries["_limit"].to_numpy(), candidates["_cid"].to_numpy()
     for at, distance in _distances(queries, candidates, exclude_self) if len(queries) and len(candidates) else ():
@@ -183,7 +184,12 @@ def _nearest(queries: pa.Table, candidates: pa.Table, k: int, exclude_self: bool
             some = np.round(some, decimals)
         # Rows come in order, so sorting moves nothing from one to another.
         order = np.lexsort((ids[columns], some, rows))
-        order = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+        place = np.arange(len(rows))
+        if ties:
+            fresh = np.ones(len(rows), dtype=bool)
+            fresh[1:] = (rows[1:] != rows[:-1]) | (np.diff(some[order]) != 0)
+            place = np.maximum.accumulate(np.where(fresh, place, 0))
+        order = order[place - np.searchsorted(rows, rows) < k]
         found.append(some[order])
         left_ids.append(at + rows[order])
         right_ids.append(columns[order])
@@ -242,6 +248,7 @@ def nearest_neighbours(
     group: str | None = None,
     within: str | None = None,
     decimals: int | None = None,
+    ties: bool = False,
     probes: int | None = None,
     query_payload: Sequence[str] = (),
     candidate_payload: Sequence[str] = (),
@@ -262,7 +269,8 @@ def nearest_neighbours(
     ``exclude_self`` skips pairs with equal ids.  ``group`` and ``within`` name
     whole-number columns of both sides, never null: pairs with equal values of
     the first are skipped, pairs with different values of the second as well.
-    ``decimals`` rounds distances before they are ranked.
+    ``decimals`` rounds distances before they are ranked.  With ``ties`` equal
+    distances share a rank, and all candidates as far as the k-th are returned.
 
     ``probes`` makes the search approximate: each query visits only that many
     cells, its own or the nearest ones.
@@ -316,10 +324,11 @@ def nearest_neighbours(
     else:
         visits = q.withColumn("_limit", F.lit(math.inf))
     tiles, _ = _tiles(visits, c, planned(visits), spread=True)
-    found = tiles.applyInArrow(lambda left, right: _nearest(left, right, k, exclude_self, decimals), out)
+    found = tiles.applyInArrow(lambda left, right: _nearest(left, right, k, exclude_self, decimals, ties), out)
 
-    w = Window.partitionBy("_qid").orderBy("distance", "_cid")
-    ranked = found.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    w = Window.partitionBy("_qid")
+    rank = F.rank().over(w.orderBy("distance")) if ties else F.row_number().over(w.orderBy("distance", "_cid"))
+    ranked = found.withColumn("rank", rank).where(F.col("rank") <= k)
     return ranked.select(
         F.col("_qid").alias(query_id),
         F.col("rank").cast("int"),
@@ -386,6 +395,7 @@ def knn_classify(
     label: str,
     features: str = "features",
     skip_nearest: int = 0,
+    decimals: int | None = None,
 ) -> DataFrame:
     """Predict each query's label by majority vote of its ``k`` nearest
     labelled rows (ranks ``skip_nearest + 1 .. skip_nearest + k``).
@@ -398,7 +408,7 @@ def knn_classify(
 
     nb = nearest_neighbours(
         queries.select(row_id, features), labelled.select(row_id, features, label), k + skip_nearest,
-        query_id=row_id, candidate_id=row_id, features=features, candidate_payload=[label],
+        query_id=row_id, candidate_id=row_id, features=features, candidate_payload=[label], decimals=decimals,
     )
     votes = vote(nb, [row_id], label, k, skip_nearest=skip_nearest, k_min=k).where(F.col("k") == k)
     return queries.select(row_id).join(votes, row_id, "left").select(

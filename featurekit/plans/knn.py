@@ -25,13 +25,14 @@ from featurekit.operators.evaluation import assign_folds, fold_accuracy, sweep_s
 from featurekit.operators.labels import label_dictionary
 from featurekit.operators.joins import checked_broadcast
 from featurekit.operators.neighbours import knn_classify, nearest_neighbours, pairwise_distance
-from featurekit.plans.specimens import LABEL, MEASURES, labelled_specimens, split_specimens
-from featurekit.storage import stable
+from featurekit.plans.specimens import LABEL, MEASURES, all_finite, labelled_specimens, split_specimens
+from featurekit.plans.uploads import accepted_table, ingest, upload_lines
+from featurekit.storage import run_folder, stable
 
 K_SWEEP = tuple(range(1, 11))
 
 
-def _zscored_features(rows: DataFrame, stats: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def zscored_features(rows: DataFrame, stats: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Replace ``features`` by the measurements z-scored with ``stats`` (one
     row of mean and sample deviation per measurement, or one for each value of
     ``keys``).  A measurement with zero or undefined deviation becomes 0 on
@@ -46,7 +47,7 @@ def _zscored_features(rows: DataFrame, stats: DataFrame, keys: Sequence[str] = (
     return scaled.withColumn("features", F.array(*zs)).drop(*[f"{c}__mean" for c in MEASURES], *[f"{c}__sd" for c in MEASURES])
 
 
-def _measure_stats(rows: DataFrame) -> DataFrame:
+def measure_stats(rows: DataFrame) -> DataFrame:
     """Mean and sample deviation of each measurement, independent of
     partitioning (see ``exact_mean_sd``): one row, computed here, once for all
     later reads."""
@@ -104,10 +105,10 @@ def classify_specimens_scaled(spark: SparkSession, folder: str, k: int = 5) -> D
     """As ``classify_specimens`` with measurements z-scored by statistics of
     the labelled rows, applied to labelled and unlabelled rows alike."""
     labelled, unlabelled = split_specimens(spark, folder)
-    stats = _measure_stats(labelled)
+    stats = measure_stats(labelled)
     return _classify(
-        _zscored_features(unlabelled, stats),
-        _zscored_features(labelled, stats),
+        zscored_features(unlabelled, stats),
+        zscored_features(labelled, stats),
         k,
     )
 
@@ -194,7 +195,7 @@ def knn_k_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 def _zscored_labelled(spark: SparkSession, folder: str) -> DataFrame:
     labelled = stable(labelled_specimens(spark, folder))
-    return _zscored_features(labelled, _measure_stats(labelled))
+    return zscored_features(labelled, measure_stats(labelled))
 
 
 def knn_cv_sweep(spark: SparkSession, folder: str, skip_nearest: int = 1) -> DataFrame:
@@ -248,8 +249,8 @@ def knn_cv_fold_scaled(spark: SparkSession, folder: str, k: int = 5) -> DataFram
     fitted = exact_mean_sd(train, MEASURES, keys=["held_out"])
     # One row per fold: a bounded broadcast.
     stats = spark.createDataFrame(fitted.collect(), fitted.schema).withColumnRenamed("held_out", "fold")
-    train = _zscored_features(train.drop("fold").withColumnRenamed("held_out", "fold"), stats, ["fold"])
-    per_fold = cross_validate(_zscored_features(rows, stats, ["fold"]), [k], training=train)
+    train = zscored_features(train.drop("fold").withColumnRenamed("held_out", "fold"), stats, ["fold"])
+    per_fold = cross_validate(zscored_features(rows, stats, ["fold"]), [k], training=train)
     return per_fold.select("fold", "n_rows", "n_correct", "accuracy_pct")
 
 
@@ -269,6 +270,32 @@ def knn_confusion_matrix(spark: SparkSession, folder: str, k: int = 5) -> DataFr
     )
 
 
+def classify_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of every uploaded specimen without one.
+
+    Uploads are ingested first, bad records going to the quarantine table.  The
+    labelled specimens are cross-validated for k = 1..10, and the k with the
+    highest accuracy (the smallest of several) classifies the uploads, scaled
+    with the labelled rows' statistics.  An upload that lacks a measurement has
+    no prediction."""
+    root = run_folder(spark, "classify_uploads")
+    ingest(upload_lines(spark, folder), root)
+    uploads = accepted_table(spark, root).where(F.col(LABEL).isNull())
+    uploads = stable(uploads.withColumn("row", F.monotonically_increasing_id()))
+
+    labelled = stable(labelled_specimens(spark, folder))
+    stats = measure_stats(labelled)
+    scaled = zscored_features(labelled, stats)
+    sweep = sweep_summary(cross_validate(_folded(scaled), K_SWEEP, checkpointed=True))
+    best = sweep.orderBy(F.desc("accuracy_pct"), "k").first()
+    k = F.lit(best.k if best else None).cast("int").alias("k")
+    queries = zscored_features(uploads.where(all_finite()), stats).select(F.col("row").alias("specimen_id"), "features")
+    classes = knn_classify(queries, scaled, best.k if best else 1, row_id="specimen_id", label=LABEL, decimals=9)
+    return uploads.join(classes.withColumnRenamed("specimen_id", "row"), "row", "left").select(
+        "file_name", "line_no", "specimen_id", k, F.col("predicted").alias("predicted_class"), F.coalesce("votes", F.lit(0)).alias("votes")
+    )
+
+
 # --- DuckDB statements of the same results --------------------------------
 # Brute force: every admissible pair, ranked with row_number.
 

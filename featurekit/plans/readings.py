@@ -7,13 +7,15 @@ that arrived first is the one that counts.  Every job starts from that copy.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from featurekit.functions.dates import monday_of, utc_day
+from featurekit.functions.numeric import is_finite
 from featurekit.operators.bucketing import bucket_histogram, bucketize
 from featurekit.operators.dedupe import earliest_copy
 from featurekit.operators.quantiles import approx_percentiles, equal_frequency_buckets
-from featurekit.operators.stats import finite_stats, zscore
+from featurekit.operators.stats import finite_or_scaled, finite_stats, sample_stddev, zscore
 from featurekit.sources.tables import read_table
 from featurekit.storage import materialize, stable
 
@@ -111,6 +113,50 @@ def approx_sensor_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _per_day(spark: SparkSession, folder: str, day) -> DataFrame:
+    """Finite readings per sensor and ``day``: ``n``, ``mean``, ``stddev``."""
+    r = first_deliveries(spark, folder, ("reading_id", "sensor_id", "read_at", "arrived_at", "value"))
+    v = F.when(is_finite("value"), F.col("value"))
+    return r.where(v.isNotNull()).groupBy("sensor_id", day.alias("day")).agg(
+        F.count("*").alias("n"), finite_or_scaled(F.avg, F.col("value")).alias("mean"), sample_stddev(F.col("value")).alias("stddev")
+    )
+
+
+def sensor_weekly_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor and week (from Monday, UTC): number, mean and sample deviation
+    of its finite readings, next to the mean of all its readings.  That mean is
+    put together from the weeks, so the readings are aggregated once; those
+    without a time of measurement count in it and in no week."""
+    weeks = _per_day(spark, folder, monday_of(utc_day("read_at")))
+    # A few dozen rows per sensor and year.
+    all_weeks = Window.partitionBy("sensor_id")
+    share = F.col("n") / F.sum("n").over(all_weeks)
+    weeks = weeks.withColumn("part", F.col("mean") * share).withColumn("overall_mean", F.sum("part").over(all_weeks))
+    return weeks.where("day IS NOT NULL").select(
+        "sensor_id", F.date_from_unix_date("day").alias("week_start"), "n", "mean", "stddev", "overall_mean"
+    )
+
+
+def daily_sensor_series(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per sensor and day (UTC) from its first finite reading to its
+    last: number and mean of the day's readings.  A day without readings has the
+    value on the straight line between its neighbours."""
+    days = _per_day(spark, folder, utc_day("read_at")).where("day IS NOT NULL")
+    order = Window.partitionBy("sensor_id").orderBy("day")
+    days = days.withColumn("after", F.lead("day").over(order)).withColumn("next", F.lead("mean").over(order))
+    gap = F.coalesce(F.col("after") - F.col("day"), F.lit(1))
+    each = days.withColumn("gap", gap).withColumn("i", F.explode(F.sequence(F.lit(0), F.col("gap") - 1)))
+    share = F.col("i") / F.col("gap")
+    # Weighted, so that no difference overflows.
+    between = F.col("mean") * (1 - share) + F.col("next") * share
+    return each.select(
+        "sensor_id",
+        F.date_from_unix_date(F.col("day") + F.col("i")).alias("day"),
+        F.when(F.col("i") == 0, F.col("n")).otherwise(0).cast("bigint").alias("n"),
+        F.when(F.col("i") == 0, F.col("mean")).otherwise(between).alias("value"),
+    )
+
+
 # --- DuckDB statements of the same results --------------------------------
 
 _FIRST_DELIVERY_SQL = """
@@ -177,3 +223,30 @@ WITH {_FIRST_DELIVERY_SQL}, b AS (SELECT date_trunc('hour', read_at) AS window_s
                                 WHERE read_at IS NOT NULL)
 SELECT window_start, bucket, count(*) AS cnt FROM b WHERE bucket IS NOT NULL GROUP BY ALL
 """
+
+# Means of values scaled down by a power of two, which is exact, cannot overflow.
+_DAYS_SQL = f"""{_FIRST_DELIVERY_SQL},
+v AS (SELECT sensor_id, read_at, value * pow(2, -600) AS x FROM first WHERE isfinite(value))"""
+
+SENSOR_WEEKLY_DRIFT_SQL = f"""
+WITH {_DAYS_SQL},
+w AS (SELECT *, date_trunc('week', read_at)::DATE AS week_start, avg(x) OVER (PARTITION BY sensor_id) AS overall,
+             coalesce(nullif(max(abs(x)) OVER (PARTITION BY sensor_id, date_trunc('week', read_at)), 0), 1) AS unit FROM v)
+SELECT sensor_id, week_start, count(*) AS n, avg(x) * pow(2, 600) AS mean,
+       stddev_samp(x / unit) * any_value(unit) * pow(2, 600) AS stddev, any_value(overall) * pow(2, 600) AS overall_mean
+FROM w WHERE week_start IS NOT NULL GROUP BY sensor_id, week_start
+"""
+
+DAILY_SENSOR_SERIES_SQL = f"""
+WITH {_DAYS_SQL},
+d AS (SELECT sensor_id, read_at::DATE AS day, count(*) AS n, avg(x) AS m FROM v WHERE read_at IS NOT NULL GROUP BY 1, 2),
+s AS (SELECT sensor_id, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM d GROUP BY 1),
+j AS (SELECT s.sensor_id, s.day, n, m,
+             last_value(m IGNORE NULLS) OVER back AS m0, last_value(CASE WHEN n > 0 THEN s.day END IGNORE NULLS) OVER back AS d0,
+             first_value(m IGNORE NULLS) OVER ahead AS m1, first_value(CASE WHEN n > 0 THEN s.day END IGNORE NULLS) OVER ahead AS d1
+      FROM s LEFT JOIN d USING (sensor_id, day)
+      WINDOW back AS (PARTITION BY s.sensor_id ORDER BY s.day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+             ahead AS (PARTITION BY s.sensor_id ORDER BY s.day ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))
+SELECT sensor_id, day, coalesce(n, 0) AS n,
+       coalesce(m, m0 + (m1 - m0) * (day - d0) / (d1 - d0)) * pow(2, 600) AS value FROM j
+"""

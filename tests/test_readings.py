@@ -21,6 +21,8 @@ from tests.oracle import assert_same, duck
         (R.readings_histogram_by_site, R.BUCKET_HISTOGRAM_BY_SITE_SQL, ["site", "bucket"]),
         (R.sensor_stats, R.SENSOR_STATS_SQL, ["sensor_id"]),
         (R.zscore_by_sensor, R.ZSCORE_BY_SENSOR_SQL, ["reading_id"]),
+        (R.sensor_weekly_drift, R.SENSOR_WEEKLY_DRIFT_SQL, ["sensor_id", "week_start"]),
+        (R.daily_sensor_series, R.DAILY_SENSOR_SERIES_SQL, ["sensor_id", "day"]),
     ],
 )
 @pytest.mark.parametrize("which", ["sf001", "odd"])

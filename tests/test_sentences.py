@@ -149,3 +149,52 @@ def test_tfidf_nearest_sentence(spark, folder):
     for k in got:
         assert got[k][1] == pytest.approx(expected[k][1], abs=1e-9)
         assert 0.0 <= got[k][1] <= 1.0
+
+
+def test_sentence_keywords(spark, folder):
+    import math
+
+    docs = R.sentences(folder)
+    counts = {sid: Counter(t for t in R.tokens(text) or [] if t) for sid, (_, _, text) in docs.items()}
+    df = Counter(w for c in counts.values() for w in c)
+    expected = {}
+    for sid, c in counts.items():
+        scores = {w: n * math.log((len(docs) + 1) / (df[w] + 1)) for w, n in c.items()}
+        for rank, w in enumerate(sorted(c, key=lambda w: (-round(scores[w], 9), w.encode()))[:5], 1):
+            expected[sid, rank] = (w, c[w], pytest.approx(scores[w], abs=1e-12))
+    got = {(r.sentence_id, r.rank): (r.word, r.tf, r.score) for r in S.sentence_keywords(spark, folder).collect()}
+    assert got == expected
+
+
+def test_cluster_sentences(spark, folder):
+    import numpy as np
+
+    docs = R.sentences(folder)
+    weights = R.idf([t for _, _, t in docs.values()], 1024)
+    vectors = {}
+    for sid, (_, _, text) in docs.items():
+        v = np.zeros(1024)
+        for b, c in R.term_counts(text, 1024).items():
+            v[b] = c * weights[b][1]
+        if v.any():
+            vectors[sid] = v / np.linalg.norm(v)
+    rows = S.cluster_sentences(spark, folder).collect()
+    assert {r.sentence_id for r in rows} == set(vectors) and len(rows) == len(vectors)
+    ids = {i: [r.sentence_id for r in rows if r.cluster_id == i] for i in range(3)}
+    assert [(-len(x), min(x)) for x in ids.values()] == sorted((-len(x), min(x)) for x in ids.values())
+    means = np.array([np.mean([vectors[s] for s in x], axis=0) for x in ids.values()])
+    nearer = 0
+    for r in rows:
+        d = np.linalg.norm(means - vectors[r.sentence_id], axis=1)
+        assert r.distance == pytest.approx(d[r.cluster_id], abs=1e-9)
+        nearer += d.min() < d[r.cluster_id] - 1e-12
+    assert nearer <= 0.01 * len(rows)
+
+
+def test_clusters_of_few_vectors(spark):
+    from featurekit.operators.sparse_clustering import sparse_kmeans
+
+    rows = [(5, [0], [1.0]), (3, [0], [1.0]), (9, [2], [1.0])]
+    df = spark.createDataFrame(rows, "id long, idx array<int>, val array<double>")
+    assert {tuple(r) for r in sparse_kmeans(df, 4, 3).collect()} == {(3, 0, 0.0), (5, 0, 0.0), (9, 1, 0.0)}
+    assert sparse_kmeans(df.limit(0), 4, 3).count() == 0
