@@ -115,7 +115,7 @@ def test_merge_batches_restart_and_reapply(spark, folder):
     expected = duck(folder, C.MERGE_SPECIMEN_BATCHES_SQL)
     assert_same(C.curated_table(spark, root), expected, ["specimen_id"], rel=0, abs_=0)
     # Re-applying an early batch as a new commit changes nothing.
-    first_day = C.batch_dates(batches)[0]
+    first_day = C.batch_digests(batches, "batch_date")[0][0]
     again = run_folder(spark, "test_merge_again")
     C.apply_batches(batches, again)
     C.apply_batches(batches.where(batches.batch_date == first_day).withColumn("batch_date", batches.batch_date + 400), again)
@@ -135,6 +135,23 @@ def test_late_batch_enters_and_newer_days_win(spark):
     assert got == {1: "new", 2: "new", 3: "old", 4: "undated"}
 
 
+def test_late_rows_of_a_committed_day_enter_and_touch_one_bucket(spark):
+    # Made-up specimens of one day, one of them delivered after the others.
+    row = lambda i: (i, "a", None, 1.0, 1.0, 1.0, 1.0, "minor", datetime.date(2026, 1, 5))
+    batch = lambda ids: spark.createDataFrame([row(i) for i in ids], C.SPECIMEN_SCHEMA + ", batch_date date")
+    root = run_folder(spark, "test_late_rows")
+    assert C.apply_batches(batch(range(50)), root) == 1
+    assert C.apply_batches(batch(range(51)), root) == 1
+    assert C.curated_table(spark, root).count() == 51
+    assert C.apply_batches(batch(range(50)), root) == C.apply_batches(batch(range(51)), root) == 0
+    root = run_folder(spark, "test_late_rows")
+    C.apply_batches(batch(range(50)), root)
+    files = set(C.curated_table(spark, root).inputFiles())
+    assert C.apply_batches(batch([99]), root) == 1
+    assert C.curated_table(spark, root).count() == 51
+    assert len(files - set(C.curated_table(spark, root).inputFiles())) <= 1
+
+
 def test_ingest_ignores_a_run_that_stopped_before_committing(spark, folder):
     root = run_folder(spark, "test_ingest_orphan")
     lines = U.upload_lines(spark, folder)
