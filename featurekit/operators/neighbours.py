@@ -100,7 +100,7 @@ def pandas_dtypes(schema: T.StructType) -> dict[str, str]:
     return {f.name: names.get(type(f.dataType), "object") for f in schema.fields}
 
 
-def _matrix(column: pa.ChunkedArray, rows: int) -> np.ndarray:
+def feature_matrix(column: pa.ChunkedArray, rows: int) -> np.ndarray:
     """Arrays of one length as a matrix."""
     values = column.combine_chunks().flatten().to_numpy(zero_copy_only=False)
     return values.reshape(rows, -1).astype(np.float64)
@@ -110,7 +110,7 @@ def _distances(queries: pa.Table, candidates: pa.Table, exclude_self: bool) -> I
     """The distances of all pairs, a few queries at a time so that they stay in
     the processor's cache: place of the first query, one row for each.  They are
     infinite where a pair is not admissible."""
-    a, b = _matrix(queries["_f"], len(queries)), _matrix(candidates["_f"], len(candidates)).T.copy()
+    a, b = feature_matrix(queries["_f"], len(queries)), feature_matrix(candidates["_f"], len(candidates)).T.copy()
     skipped = [(queries["_qid"], candidates["_cid"])] if exclude_self else []
     skipped += [(queries["_g"], candidates["_g"])] if "_g" in queries.column_names else []
     skipped = [(x.to_numpy(), y.to_numpy()) for x, y in skipped]
@@ -163,7 +163,7 @@ def _route(queries: pa.Table, candidates: pa.Table, cells: Cells, k: int, exclud
             limit[at : at + len(distance)] = np.partition(distance, k - 1, axis=1)[:, k - 1]
     visits = []
     if len(queries):
-        points = _matrix(queries["_f"], len(queries))
+        points = feature_matrix(queries["_f"], len(queries))
         visits = [to[:probes] for to in cells.within_reach(points, queries["_w"][0].as_py(), limit, k, slack)]
     reach = np.full(len(queries), np.inf) if probes else limit * (1 + SLACK) + slack
     return queries.append_column("_limit", pa.array(reach)).append_column("_to", pa.array(visits, pa.list_(pa.int64())))
@@ -218,10 +218,12 @@ def _cell(cuts: list[list[float]]) -> Column:
     return code
 
 
-def _tiles(queries: DataFrame, candidates: DataFrame, blocks: list[tuple[int, int, int]], spread: bool):
-    """Both sides grouped alike by cell and block, where ``blocks`` has the
-    number of query and candidate blocks of each cell.  Without ``spread`` only
-    the first block of candidates takes part."""
+def cell_tiles(queries: DataFrame, candidates: DataFrame, blocks: list[tuple[int, int, int]], spread: bool):
+    """Both sides grouped alike by cell and block, and the queries' schema there.
+
+    Queries have ``_cell`` and ``_qid``, candidates ``_cell`` and ``_cid``, and
+    ``blocks`` the number of query and candidate blocks of each cell.  Without
+    ``spread`` only the first block of candidates takes part."""
     spark = queries.sparkSession
     # One row per cell.
     table = F.broadcast(spark.createDataFrame(blocks, "_cell long, _nq long, _nc long"))
@@ -316,14 +318,14 @@ def nearest_neighbours(
 
     slack = 0.0 if decimals is None else 10.0**-decimals
     if any(cuts):
-        tiles, schema = _tiles(q, c, planned(q), spread=False)
+        tiles, schema = cell_tiles(q, c, planned(q), spread=False)
         route = lambda left, right: _route(left, right, cells, k, exclude_self, slack, probes).drop_columns(["_cell", "_qb", "_cb"])
         schema = T.StructType([f for f in schema if f.name not in ("_cell", "_qb", "_cb")]).add("_limit", T.DoubleType()).add("_to", T.ArrayType(T.LongType()))
         routed = stable(tiles.applyInArrow(route, schema))
         visits = routed.withColumn("_cell", F.explode("_to")).drop("_to")
     else:
         visits = q.withColumn("_limit", F.lit(math.inf))
-    tiles, _ = _tiles(visits, c, planned(visits), spread=True)
+    tiles, _ = cell_tiles(visits, c, planned(visits), spread=True)
     found = tiles.applyInArrow(lambda left, right: _nearest(left, right, k, exclude_self, decimals, ties), out)
 
     w = Window.partitionBy("_qid")

@@ -18,6 +18,7 @@ from featurekit.operators.clustering import (
     kmeans_fit,
 )
 from featurekit.operators.dedupe import one_per_key
+from featurekit.operators.density import density_clusters as _density_clusters
 from featurekit.sources.tables import read_table
 from featurekit.storage import stable
 
@@ -90,6 +91,11 @@ def kmeans_k_sweep(spark: SparkSession, folder: str, k_values=SWEEP_K) -> DataFr
     return out
 
 
+def density_clusters(spark: SparkSession, folder: str, radius: float = 10.0, share: float = 0.01) -> DataFrame:
+    """Every finite point with its dense group, or none for scattered noise."""
+    return _density_clusters(clustering_input(spark, folder), "point_id", "features", radius, share)
+
+
 ASSEMBLE_FEATURES_SQL = """
 WITH p AS (SELECT DISTINCT ON (point_id) * FROM field_points)
 SELECT point_id, [col1, col2, col3]::DOUBLE[] AS features FROM p
