@@ -9,12 +9,13 @@ inner product, and the search stops once the chi-square distribution says that
 a better neighbour would have come up by now with probability ``CONFIDENCE``.
 
 Rows are indexed in blocks of bounded size, one tree each; every query visits
-every block and the best of all blocks are kept.
+every block and the best of all blocks are kept.  The queries of a task search
+together: in each round all that go on take their next leaves, and a leaf is
+verified for all who want it by one matrix product.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
 
 import numpy as np
@@ -26,91 +27,103 @@ from featurekit.sources.tables import read_table
 from featurekit.storage import materialize
 
 DIRECTIONS = 8  # even, for the closed form of the chi-square distribution
-CONFIDENCE = 0.98
-LEAF_ROWS = 64
+CONFIDENCE = 0.3
+LEAF_ROWS = 256
+
+# Share of the leaves that a query takes in one round.
+ROUND_SHARE = 1 / 4
 
 # Rows per tree, and queries that meet it in one task.
 BLOCK_ROWS = 20_000
-QUERY_ROWS = 2_000
+QUERY_ROWS = 500
 
 
-def chi_square(x: float, degrees: int = DIRECTIONS) -> float:
+def chi_square(x: np.ndarray, degrees: int = DIRECTIONS) -> np.ndarray:
     """Distribution function of chi-square for an even number of degrees."""
-    term = total = 1.0
+    term = total = np.ones_like(x)
     for i in range(1, degrees // 2):
-        term *= x / 2 / i
-        total += term
-    return 1 - math.exp(-x / 2) * total
+        term = term * x / 2 / i
+        total = total + term
+    return 1 - np.exp(-x / 2) * total
 
 
 class ProjectionTree:
-    """A kd-tree over projected points; leaves hold runs of ``order``."""
+    """A kd-tree over projected points: ``leaves`` hold rows, within boxes from
+    ``low`` to ``high``."""
 
     def __init__(self, points: np.ndarray):
-        self.points, self.order = points, np.arange(len(points))
-        self.nodes: list[tuple] = []
-        self._build(0, len(points))
-
-    def _build(self, start: int, end: int) -> int:
-        rows = self.order[start:end]
-        box = self.points[rows].min(axis=0), self.points[rows].max(axis=0)
-        at = len(self.nodes)
-        self.nodes.append((*box, start, end, -1, -1))
-        if end - start > LEAF_ROWS:
-            middle = (end - start) // 2
-            axis = int(np.argmax(box[1] - box[0]))
-            self.order[start:end] = rows[np.argpartition(self.points[rows, axis], middle)]
-            self.nodes[at] = (*box, start, end, self._build(start, start + middle), self._build(start + middle, end))
-        return at
-
-    def leaves(self, query: np.ndarray):
-        """(squared projected distance to the leaf, its rows), nearest first."""
-        heap = [(0.0, 0)]
-        while heap:
-            far, at = heapq.heappop(heap)
-            _, _, start, end, *children = self.nodes[at]
-            if children[0] < 0:
-                yield far, self.order[start:end]
-                continue
-            for child in children:
-                low, high = self.nodes[child][:2]
-                away = np.maximum(np.maximum(low - query, query - high), 0)
-                heapq.heappush(heap, (float(away @ away), child))
+        self.leaves: list[np.ndarray] = []
+        self._split(points, np.arange(len(points)))
+        self.low = np.array([points[rows].min(axis=0) for rows in self.leaves])
+        self.high = np.array([points[rows].max(axis=0) for rows in self.leaves])
+
+    def _split(self, points: np.ndarray, rows: np.ndarray) -> None:
+        if len(rows) <= LEAF_ROWS:
+            self.leaves.append(rows)
+            return
+        axis = int(np.argmax(np.ptp(points[rows], axis=0)))
+        rows = rows[np.argpartition(points[rows, axis], len(rows) // 2)]
+        self._split(points, rows[: len(rows) // 2])
+        self._split(points, rows[len(rows) // 2 :])
+
+    def distances(self, queries: np.ndarray) -> np.ndarray:
+        """Squared distance of each query to the box of each leaf."""
+        total = np.zeros((len(queries), len(self.leaves)))
+        for query, low, high in zip(queries.T, self.low.T, self.high.T):
+            total += np.maximum(np.maximum(low - query[:, None], query[:, None] - high), 0) ** 2
+        return total
+
+
+def verified(ids: np.ndarray, lifted: np.ndarray, query_ids: np.ndarray, units: np.ndarray, k: int) -> np.ndarray:
+    """Inner product of each query (a row of ``units``, as long as the rows of
+    ``lifted``) with the rows that its search visits, minus infinity elsewhere."""
+    directions = np.random.default_rng(7).standard_normal((lifted.shape[1], DIRECTIONS))
+    tree = ProjectionTree(lifted @ directions)
+    far = tree.distances(units @ directions)
+    order = np.argsort(far, axis=1)
+    scores = np.full((len(units), len(ids)), -np.inf)
+    step, active, longest = max(1, int(len(tree.leaves) * ROUND_SHARE)), np.arange(len(units)), 2 * (units[0] @ units[0])
+    for at in range(0, len(tree.leaves), step):
+        wanted = np.zeros((len(active), len(tree.leaves)), dtype=bool)
+        np.put_along_axis(wanted, order[active, at : at + step], True, axis=1)
+        for leaf, asked in zip(tree.leaves, wanted.T):
+            who = active[asked]
+            if len(who):
+                found = units[who] @ lifted[leaf].T
+                found[query_ids[who, None] == ids[leaf]] = -np.inf
+                scores[np.ix_(who, leaf)] = found
+        if at + step >= len(tree.leaves) or len(ids) < k:
+            continue
+        # Squared distance of the k-th best, on the sphere.
+        radius = longest - 2 * np.partition(scores[active], -k, axis=1)[:, -k]
+        following = far[active, order[active, at + step]]
+        active = active[chi_square(following / np.maximum(radius, 1e-300)) < CONFIDENCE]
+        if not len(active):
+            break
+    return scores
 
 
 def search_block(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
     """The ``k`` best rows of one block for each query."""
-    names = ["query_id", "vec_id", "score"]
     if queries.empty or rows.empty:
         return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype({"query_id": "int64", "vec_id": "int64"})
     data, ids = np.stack(rows["vector"].to_list()), rows["vec_id"].to_numpy()
+    asked, query_ids = np.stack(queries["vector"].to_list()), queries["vec_id"].to_numpy()
     # Scaled by the longest vector, so that no finite component overflows.
-    scale = np.abs(data).max()
-    lifted = data / scale
+    lifted = data / np.abs(data).max()
     squares = (lifted**2).sum(axis=1)
     lifted = np.column_stack([lifted, np.sqrt(np.maximum(squares.max() - squares, 0))])
-    directions = np.random.default_rng(7).standard_normal((lifted.shape[1], DIRECTIONS))
-    tree = ProjectionTree(lifted @ directions)
-    out = []
-    for query_id, vector in zip(queries["vec_id"], queries["vector"]):
-        length = np.linalg.norm(vector / np.abs(vector).max())
-        unit = np.append(vector / np.abs(vector).max() / length * math.sqrt(squares.max()), 0.0)
-        best_ids, best, radius = np.zeros(0, dtype=np.int64), np.zeros(0), np.inf
-        for far, leaf in tree.leaves(unit @ directions):
-            if len(best) == k and chi_square(far / max(radius, 1e-300)) >= CONFIDENCE:
-                break
-            leaf = leaf[ids[leaf] != query_id]
-            best_ids = np.concatenate([best_ids, ids[leaf]])
-            best = np.concatenate([best, (data[leaf] * vector).sum(axis=1)])
-            if len(best) > k:
-                top = np.lexsort((best_ids, -best))[:k]
-                best_ids, best = best_ids[top], best[top]
-            if len(best) == k:
-                # Squared distance of the k-th best, on the lifted sphere.
-                cosine = best.min() / scale / np.abs(vector).max() / length
-                radius = max(0.0, 2 * squares.max() - 2 * cosine * math.sqrt(squares.max()))
-        out.append(pd.DataFrame({"query_id": query_id, "vec_id": best_ids, "score": best}))
-    return pd.concat(out)[names]
+    units = asked / np.abs(asked).max(axis=1, keepdims=True)
+    units *= math.sqrt(squares.max()) / np.linalg.norm(units, axis=1, keepdims=True)
+    scores = verified(ids, lifted, query_ids, np.column_stack([units, np.zeros(len(units))]), k)
+    least = np.partition(scores, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(scores), -np.inf)
+    # All as good as the k-th: rounding must not decide between equal vectors.
+    place, row = np.nonzero((scores >= least[:, None] - 1e-12 * squares.max()) & (scores > -np.inf))
+    score = np.concatenate([(data[row[i : i + 50_000]] * asked[place[i : i + 50_000]]).sum(axis=1) for i in range(0, max(1, len(row)), 50_000)])
+    best = np.lexsort((ids[row], -score, place))
+    place = place[best]
+    top = np.arange(len(place)) - np.searchsorted(place, place) < k
+    return pd.DataFrame({"query_id": query_ids[place[top]], "vec_id": ids[row[best][top]], "score": score[best][top]})
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:

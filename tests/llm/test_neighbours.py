@@ -33,3 +33,19 @@ def test_odd_vectors(spark, monkeypatch):
         (20, 1, 3, 5.0), (20, 2, 0, 0.0), (20, 3, 1, 0.0), (20, 4, 2, 0.0),
     ]
     assert neighbours.nearest(df.limit(0), df, 20).count() == 0
+
+
+def test_search_stops_early_on_clustered_vectors():
+    """Vectors around a few directions: most leaves are never verified, and the
+    nearest rows are found all the same."""
+    rng = np.random.default_rng(5)
+    centres = rng.standard_normal((40, 32))
+    rows = centres[np.arange(8000) % 40] + 0.05 * rng.standard_normal((8000, 32))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    ids = np.arange(8000)
+    scores = neighbours.verified(ids, rows, ids[:200], rows[:200], 20)
+    assert np.isfinite(scores).mean() < 0.3
+    true = rows[:200] @ rows.T
+    true[ids[:200], ids[:200]] = -np.inf
+    kth = np.sort(true, axis=1)[:, -20]
+    assert (scores >= kth[:, None] - 1e-12).sum() >= 0.9 * 20 * 200
