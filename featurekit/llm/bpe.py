@@ -20,11 +20,12 @@ import re
 import sys
 from array import array
 from collections.abc import Iterator
-from itertools import chain
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,12 +39,11 @@ SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 
-# The same matches from the standard library's faster engine, for texts without
-# the characters that its \w, \d and \s class differently.
+# The same matches from the standard library's faster engine, for texts whose
+# characters both class alike.
 FAST_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"""
 )
-CLASSED_APART = r"[\p{Nl}\p{No}\x1c-\x1f]"
 
 # Pieces remembered per Python worker; the memory is dropped and refilled
 # beyond this, which changes speed only.
@@ -60,6 +60,29 @@ BATCH_ROWS = 500
 _NONE = 1 << 62
 
 
+@functools.lru_cache(maxsize=1)
+def classed_apart() -> tuple[re.Pattern, dict[int, str]]:
+    """Characters that the standard library's engine does not class as the split
+    pattern means them, as a pattern, and for each a stand-in of its true class.
+
+    Engines know different versions of Unicode.  The classes that count are those
+    of the tokenizer library, which are asked for here."""
+    every = "".join(map(chr, chain(range(0xD800), range(0xE000, sys.maxunicode + 1))))
+    single = {bytes([b]): b for b in range(256)}
+
+    def library_members(pattern: str) -> str:
+        found = tiktoken.Encoding("classes", pat_str=pattern, mergeable_ranks=single, special_tokens={})
+        return bytes(found.encode_ordinary(every)).decode("utf-8")
+
+    true, own = {}, {}
+    for meant, used, stand_in in ((r"\p{L}", r"[^\W\d_]", "a"), (r"\p{N}", r"\d", "1"), (r"\s", r"\s", "\n")):
+        true |= dict.fromkeys(library_members(meant), stand_in)
+        own |= dict.fromkeys(re.findall(used, every), stand_in)
+    # Characters of no class are symbols.
+    apart = {ord(c): true.get(c, "\ufffd") for c in true.keys() | own.keys() if true.get(c) != own.get(c)}
+    return re.compile("[" + re.escape("".join(map(chr, sorted(apart)))) + "]"), apart
+
+
 class BytePairCodec:
     """Encodes and decodes with one rank table."""
 
@@ -69,9 +92,8 @@ class BytePairCodec:
             for token, rank in (line.split() for line in rank_bytes.splitlines() if line.strip())
         }
         self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self._split = regex.compile(pattern).findall
-        self._fast_split = re.compile(FAST_PATTERN).findall if pattern == SPLIT_PATTERN else None
-        self._apart = regex.compile(CLASSED_APART).search
+        self._split = regex.compile(pattern).findall if pattern != SPLIT_PATTERN else None
+        self._fast_split = re.compile(FAST_PATTERN).findall
         self.memo: dict[str, bytes] = {}
         self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], dtype=np.int64)
         # Every way to cut a token into two tokens, as a sorted lookup table.
@@ -87,9 +109,14 @@ class BytePairCodec:
 
     def split(self, text: str) -> list[str]:
         """Matches of the split pattern."""
-        if self._fast_split and (text.isascii() and not re.search("[\x1c-\x1f]", text) or not self._apart(text)):
+        if self._split:
+            return self._split(text)
+        apart, stand_ins = classed_apart()
+        if not apart.search(text):
             return self._fast_split(text)
-        return self._split(text)
+        # The pattern matches every character, so the pieces' lengths cut the text.
+        ends = list(accumulate(map(len, self._fast_split(text.translate(stand_ins)))))
+        return [text[start:end] for start, end in zip([0, *ends], ends)]
 
     def _merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each pair of tokens joined, or -1."""

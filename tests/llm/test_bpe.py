@@ -44,6 +44,17 @@ def test_random_strings_match_library(ranks, library):
     assert got == [library.encode_ordinary(t) for t in texts]
 
 
+def test_every_character_is_classed_as_in_the_library(ranks, library):
+    every = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    texts = ["".join(f"a{c}'s 1{c} {c}\n" for c in every[i : i + 2000]) for i in range(0, len(every), 2000)]
+    for i, text in enumerate(texts):
+        pieces = ranks.codec().split(text)
+        assert "".join(pieces) == text
+        if i < 34 or i % 100 == 0:
+            got = np.frombuffer(next(iter(ranks.codec().encode([text]))), dtype=np.int32).tolist()
+            assert got == library.encode_ordinary(text), hex(ord(every[2000 * i]))
+
+
 def test_digests(spark, ranks, library):
     docs = spark.createDataFrame(
         [(i, t, "clash") for i, t in enumerate(TEXTS)], "doc_id long, text string, token_ids string"
