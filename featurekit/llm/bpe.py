@@ -63,7 +63,8 @@ _NONE = 1 << 62
 @functools.lru_cache(maxsize=1)
 def classed_apart() -> tuple[re.Pattern, dict[int, str]]:
     """Characters that the standard library's engine does not class as the split
-    pattern means them, as a pattern, and for each a stand-in of its true class.
+    pattern means them: a pattern that finds them in a text, and maybe others,
+    and for each a stand-in of its true class.
 
     Engines know different versions of Unicode.  The classes that count are those
     of the tokenizer library, which are asked for here."""
@@ -80,7 +81,10 @@ def classed_apart() -> tuple[re.Pattern, dict[int, str]]:
         own |= dict.fromkeys(re.findall(used, every), stand_in)
     # Characters of no class are symbols.
     apart = {ord(c): true.get(c, "\ufffd") for c in true.keys() | own.keys() if true.get(c) != own.get(c)}
-    return re.compile("[" + re.escape("".join(map(chr, sorted(apart)))) + "]"), apart
+    # A set of single characters is searched fast only up to U+FFFF, so all that
+    # lie beyond are looked up.
+    low = re.escape("".join(chr(c) for c in sorted(apart) if c < 0x10000))
+    return re.compile(f"[{low}\U00010000-\U0010ffff]"), apart
 
 
 class BytePairCodec:
