@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +37,8 @@ BUCKET_BYTES = 16 << 20
 # Bytes of pieces sorted together; pieces of one anchor are never parted.
 SORT_BYTES = 512 << 10
 
-BATCH_ROWS = 1000
+# Documents packed together; larger packs compress better.
+BATCH_ROWS = 4000
 
 _LAST = np.iinfo(np.int64).max  # stands for a missing id: after all others
 
@@ -132,11 +134,34 @@ def _bytes(column: pa.Array) -> Iterator[np.ndarray]:
 
 
 def _packed(buckets: np.ndarray, columns: list[np.ndarray]) -> Iterator[list]:
-    """Rows (bucket, packed columns...) of the entries of each bucket."""
+    """Rows (bucket, compressed columns...) of the entries of each bucket."""
+    squeeze = zstandard.ZstdCompressor(level=1).compress
     order = np.argsort(buckets, kind="stable")
     edges = np.flatnonzero(np.diff(buckets[order], prepend=-1, append=-1)) if len(order) else []
     for a, b in zip(edges, edges[1:]):
-        yield [int(buckets[order[a]]), *(c[order[a:b]].tobytes() for c in columns)]
+        yield [int(buckets[order[a]]), *(squeeze(c[order[a:b]].tobytes()) for c in columns)]
+
+
+def _unpacked(columns: list[pa.ChunkedArray], kinds: list[type]) -> list[np.ndarray]:
+    """The packed ``columns`` of several rows, each joined to one array."""
+    expand = zstandard.ZstdDecompressor().decompress
+    return [np.concatenate([np.frombuffer(expand(x.as_buffer()), kind) for x in column]) for column, kind in zip(columns, kinds)]
+
+
+def _by_row(rows: np.ndarray, values: np.ndarray, name: str) -> pa.Table:
+    """One row per distinct entry of ``rows``, its ``values`` packed in column ``name``."""
+    order = np.argsort(rows, kind="stable")
+    edges = np.flatnonzero(np.diff(rows[order], prepend=-1, append=-1)) if len(rows) else np.zeros(1, dtype=np.int64)
+    data = np.ascontiguousarray(values[order])
+    width = data.dtype.itemsize * (data.shape[1] if data.ndim > 1 else 1)
+    packed = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges * width), pa.py_buffer(data)])
+    return pa.table({"row_id": rows[order][edges[:-1]], name: packed.cast(pa.binary())})
+
+
+def _short(anchors: np.ndarray, buckets: int) -> np.ndarray:
+    """What tells anchors of one bucket apart, in 32 bits.  Anchors that fall
+    together only bring a few more pieces to be sorted."""
+    return (anchors // np.uint64(buckets)).astype(np.uint32)
 
 
 def shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
@@ -144,31 +169,23 @@ def shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
-            rows, ids = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
             keys = [np.unique(window_anchors(data)) for data in _bytes(batch.column(2))]
             lengths = [len(k) for k in keys]
+            rows, ids = (np.repeat(batch.column(i).to_numpy(zero_copy_only=False), lengths) for i in (0, 1))
             keys = np.concatenate(keys)
-            out = list(_packed((keys % np.uint64(buckets)).astype(np.int64), [keys, np.repeat(np.arange(len(rows), dtype=np.uint16), lengths)]))
-            columns = [pa.array([r[i] for r in out], t) for i, t in enumerate((pa.int32(), pa.binary(), pa.binary()))]
-            tables = [pa.array([x.tobytes()] * len(out), pa.binary()) for x in (rows, ids)]
-            yield pa.RecordBatch.from_arrays([*columns, *tables], names=["bucket", "keys", "places", "rows", "ids"])
+            out = list(_packed((keys % np.uint64(buckets)).astype(np.int64), [_short(keys, buckets), rows, ids]))
+            columns = [pa.array([r[i] for r in out], t) for i, t in enumerate([pa.int32()] + [pa.binary()] * 3)]
+            yield pa.RecordBatch.from_arrays(columns, names=["bucket", "keys", "rows", "ids"])
 
     def compare(table: pa.Table) -> pa.Table:
-        keys = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in table["keys"]])
-        rows, ids = [], []
-        for place, row, doc in zip(table["places"], table["rows"], table["ids"]):
-            place = np.frombuffer(place.as_buffer(), np.uint16)
-            rows.append(np.frombuffer(row.as_buffer(), np.int64)[place])
-            ids.append(np.frombuffer(doc.as_buffer(), np.int64)[place])
-        rows, ids = np.concatenate(rows), np.concatenate(ids)
+        keys, rows, ids = _unpacked(table.columns[1:], [np.uint32, np.int64, np.int64])
         order = np.argsort(keys)
         starts = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
         spread = np.minimum.reduceat(ids[order], starts) < np.maximum.reduceat(ids[order], starts)
         some = order[np.repeat(spread, np.diff(starts, append=len(keys)))]
-        out = list(_packed(rows[some], [keys[some]]))
-        return pa.table({"row_id": pa.array([r[0] for r in out], pa.int64()), "anchors": pa.array([r[1] for r in out], pa.binary())})
+        return _by_row(rows[some], keys[some], "anchors")
 
-    packed = docs.select("row_id", "order_id", "body").mapInArrow(emit, "bucket int, keys binary, places binary, rows binary, ids binary")
+    packed = docs.select("row_id", "order_id", "body").mapInArrow(emit, "bucket int, keys binary, rows binary, ids binary")
     found = packed.groupBy("bucket").applyInArrow(compare, "row_id long, anchors binary")
     return found.groupBy("row_id").agg(F.collect_list("anchors").alias("anchors"))
 
@@ -184,29 +201,28 @@ def covered_spans(docs: DataFrame, anchors: DataFrame, buckets: int) -> DataFram
             for row, doc, data, shared in zip(rows, ids, _bytes(batch.column(2)), batch.column(3).to_pylist()):
                 keys = window_anchors(data)
                 first, windows = anchor_runs(keys)
-                some = np.isin(keys[first], np.frombuffer(b"".join(shared), np.uint64))
+                some = np.isin(_short(keys[first], buckets), np.frombuffer(b"".join(shared), np.uint32))
                 first, windows = first[some], windows[some]
                 # Pieces end at the right edge of their row, zeros before them.
                 size = windows + WINDOW - 1
                 index = (first + size)[:, None] - np.arange(WINDOW + RUN - 1, 0, -1)
                 text = np.where(index >= first[:, None], data[np.maximum(index, 0)], 0).astype(np.uint8)
-                parts.append((keys[first], np.full(len(first), row), np.full(len(first), doc), first, size.astype(np.uint8), text))
+                parts.append((keys[first], np.full(len(first), row), np.full(len(first), doc), first.astype(np.uint32), size.astype(np.uint8), text))
             columns = [np.concatenate(c) for c in zip(*parts)]
-            out = list(_packed((columns[0] % np.uint64(buckets)).astype(np.int64), columns))
+            out = list(_packed((columns[0] % np.uint64(buckets)).astype(np.int64), [_short(columns[0], buckets), *columns[1:]]))
             kinds = [pa.int32()] + [pa.binary()] * 6
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], k) for i, k in enumerate(kinds)], names=names)
 
     names = ["bucket", "keys", "rows", "ids", "starts", "sizes", "texts"]
 
     def sort(table: pa.Table) -> pa.Table:
-        kinds = (np.uint64, np.int64, np.int64, np.int64, np.uint8, np.uint8)
-        keys, rows, ids, starts, sizes, texts = (
-            np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table[name]]) for name, kind in zip(names[1:], kinds)
+        keys, rows, ids, starts, sizes, texts = _unpacked(
+            table.columns[1:], [np.uint32, np.int64, np.int64, np.uint32, np.uint8, np.uint8]
         )
         width = WINDOW + RUN - 1
         texts = texts.reshape(-1, width)
         # Equal pieces are sorted once, for the smallest id among them.
-        content = mix(keys + sizes)
+        content = mix(keys.astype(np.uint64) + sizes)
         for column in np.ascontiguousarray(np.pad(texts, ((0, 0), (0, -width % 8)))).view(np.uint64).T:
             content = mix(content * np.uint64(0x9E3779B97F4A7C15) + column)
         _, first, which = np.unique(content, return_index=True, return_inverse=True)
@@ -229,8 +245,7 @@ def covered_spans(docs: DataFrame, anchors: DataFrame, buckets: int) -> DataFram
             piece, begin, end = piece[::2], edge[::2], edge[1::2]
             out_rows.append(rows[part][piece])
             out_spans.append(np.column_stack([starts[part][piece] + begin, starts[part][piece] + end + WINDOW - 1]))
-        out = list(_packed(np.concatenate(out_rows), [np.concatenate(out_spans).astype(np.int64)]))
-        return pa.table({"row_id": pa.array([r[0] for r in out], pa.int64()), "spans": pa.array([r[1] for r in out], pa.binary())})
+        return _by_row(np.concatenate(out_rows), np.concatenate(out_spans).astype(np.int64), "spans")
 
     pieces = docs.join(anchors, "row_id").select("row_id", "order_id", "body", "anchors").mapInArrow(
         emit, "bucket int, " + ", ".join(f"{n} binary" for n in names[1:])
@@ -260,6 +275,7 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     files = numbered.repartition(parts, "row_id").write.bucketBy(parts, "row_id")
     files.option("path", f"{run_folder(spark, 'repeated_spans')}/texts").saveAsTable(name)
     texts = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # its name only: the files stay, and ``texts`` reads them
     spans = covered_spans(texts, shared_anchors(texts, buckets), buckets)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
