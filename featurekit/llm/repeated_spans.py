@@ -34,8 +34,9 @@ RUN = WINDOW - ANCHOR + 1  # anchors in a window, and most windows in a piece
 
 # Text bytes per task, when anchors are compared and when pieces are sorted.
 BUCKET_BYTES = 16 << 20
-# Bytes of pieces sorted together; pieces of one anchor are never parted.
-SORT_BYTES = 512 << 10
+# Bytes of pieces sorted together, few enough for a processor's cache; pieces of
+# one anchor are never parted.
+SORT_BYTES = 128 << 10
 
 # Documents packed together; larger packs compress better.
 BATCH_ROWS = 4000
@@ -66,6 +67,13 @@ def anchor_runs(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, np.minimum(np.repeat(starts + lengths, parts) - first, RUN)
 
 
+def _spread(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``values`` in order at the marked ``places``, zeros elsewhere."""
+    out = np.zeros(len(places), dtype=values.dtype)
+    out[places] = values
+    return out
+
+
 def repeated_windows(pieces: np.ndarray, lengths: np.ndarray, holder: np.ndarray) -> np.ndarray:
     """For each window of each piece (a row of ``pieces``, right-aligned), the
     smallest ``holder`` of a piece that contains the same window.
@@ -93,9 +101,8 @@ def repeated_windows(pieces: np.ndarray, lengths: np.ndarray, holder: np.ndarray
         front[owner[order[new]]] = count + new
         # Putting a symbol in front keeps the order of suffixes that share it;
         # their common prefix is the least one on the way between them, plus one.
-        changed = np.zeros(len(order) + 1, dtype=bool)
-        changed[new] = changed[new + 1] = True
-        changed = np.flatnonzero(changed[1:-1]) + 1
+        changed = np.column_stack([new, new + 1]).ravel()
+        changed = changed[(np.diff(changed, prepend=0) > 0) & (changed < len(order))]
         above, below = order[changed - 1], order[changed]
         same = symbol[above] == symbol[below]
         value = np.zeros(len(changed), dtype=np.uint8)
@@ -103,8 +110,9 @@ def repeated_windows(pieces: np.ndarray, lengths: np.ndarray, holder: np.ndarray
             bounds = np.column_stack([above[same] + 1, below[same] + 1]).ravel()
             least = np.minimum.reduceat(np.append(common, np.uint8(0)), bounds)[::2]
             value[same] = np.minimum(least + 1, WINDOW)
-        gaps = count + new - np.arange(len(new))
-        symbol, common = np.insert(symbol, gaps, 0), np.insert(common, gaps, 0)
+        old = np.ones(len(symbol) + len(new), dtype=bool)
+        old[count + new] = False
+        symbol, common = _spread(symbol, old), _spread(common, old)
         common[count + changed] = value
     # Walk every piece once more, now to find where each of its suffixes stands.
     order = np.argsort(symbol, kind="stable")
