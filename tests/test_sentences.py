@@ -198,3 +198,40 @@ def test_clusters_of_few_vectors(spark):
     df = spark.createDataFrame(rows, "id long, idx array<int>, val array<double>")
     assert {tuple(r) for r in sparse_kmeans(df, 4, 3).collect()} == {(3, 0, 0.0), (5, 0, 0.0), (9, 1, 0.0)}
     assert sparse_kmeans(df.limit(0), 4, 3).count() == 0
+
+
+def test_classify_sentences(spark, folder):
+    import numpy as np
+
+    docs = R.sentences(folder)
+    when = lambda t: t if t.tzinfo else t.replace(tzinfo=S.FIT_CUTOFF.tzinfo)
+    early = {i: d for i, d in docs.items() if when(d[1]) < S.FIT_CUTOFF}
+    weights = R.idf([text for _, _, text in early.values()], 1024)
+
+    def unit(text):
+        v = np.zeros(1024)
+        for b, c in R.term_counts(text, 1024).items():
+            v[b] = c * weights[b][1]
+        return v / (np.linalg.norm(v) or 1)
+
+    ids = sorted(early)
+    known = np.array([unit(early[i][2]) for i in ids])
+    expected = {}
+    for i in docs.keys() - early.keys():
+        cosines = np.round(known @ unit(docs[i][2]), 9)
+        near = [j for j in np.argsort(-cosines, kind="stable")[:5] if cosines[j] > 0]
+        votes = Counter(early[ids[j]][0] for j in near)
+        expected[i] = (docs[i][0], *min(((s, n) for s, n in votes.items()), key=lambda v: (-v[1], v[0].encode()), default=(None, 0)))
+    got = {r.sentence_id: (r.source, r.predicted_source, r.votes) for r in S.classify_sentences(spark, folder).collect()}
+    assert got == expected
+
+
+def test_most_similar_with_repeated_and_unrelated_vectors(spark):
+    from featurekit.operators.similarity import most_similar
+
+    kind = "id long, idx array<int>, val array<double>"
+    known = spark.createDataFrame([(i, [0, 1], [1.0, 1.0]) for i in range(9, 0, -1)] + [(20, [0], [3.0]), (21, [3], [1.0])], kind)
+    asked = spark.createDataFrame([(1, [0], [2.0]), (2, [2], [1.0])], kind)
+    got = sorted((r.query_id, r.rank, r.candidate_id) for r in most_similar(asked, known, 4, 3, tile=2).collect())
+    assert got == [(1, 1, 20), (1, 2, 1), (1, 3, 2)]
+    assert most_similar(asked, known.limit(0), 4, 3).count() == 0
