@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from featurekit.llm.columns import free_name
 from featurekit.sources.tables import read_table
 
 WINDOW_WORDS = 10
@@ -156,7 +157,7 @@ def find_passages(
             ),
         ]
     )
-    source = docs.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{text}`").alias("_scanned"))
+    source = docs.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{text}`").alias(into))
     return source.mapInArrow(scan, schema)
 
 
@@ -176,8 +177,8 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents, with all their columns, that hold no benchmark passage."""
-    hits = find_passages(docs, benchmark, docs.columns, into="_hits")
-    return hits.where("_hits.n_hit = 0").drop("_hits")
+    hits = free_name(docs.columns, "hits")
+    return find_passages(docs, benchmark, docs.columns, into=hits).where(F.col(hits)["n_hit"] == 0).drop(hits)
 
 
 def document_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featurekit.llm.columns import free_name
 from featurekit.sources.tables import read_table
 from featurekit.storage import materialize, run_folder
 
@@ -126,7 +127,9 @@ def dropped_lines(docs: DataFrame, text: str = "text", batches: int = BATCHES) -
         if high is not None:
             batch = batch.where(F.col("doc_id") <= high)
         runs.add(batch)
-    late = lines.join(runs.firsts(), _HASH).where(F.col("doc_id") > F.col("first_doc"))
+    firsts = runs.firsts()
+    runs.forget()
+    late = lines.join(firsts, _HASH).where(F.col("doc_id") > F.col("first_doc"))
     return late.groupBy("doc_id", "version").agg(F.sort_array(F.collect_set("pos")).alias("dropped"))
 
 
@@ -143,9 +146,10 @@ def _without(lines: Column, dropped: Column) -> Column:
     return F.transform(F.array(lines), stretches)[0]
 
 
-def drop_repeated_lines(docs: DataFrame, text: str = "text", batches: int = BATCHES) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, text: str = "text", batches: int = BATCHES, counts: bool = True) -> DataFrame:
     """``docs`` with repeated lines cut out of ``text``, plus ``n_lines``
-    (before) and ``n_dropped``.
+    (before) and ``n_dropped`` unless ``counts`` is off; these replace columns
+    of the same names.
 
     A line's key is the line without ASCII blanks at both ends and with ASCII
     letters lower-cased.  A key of at least ``MIN_KEY_CHARS`` characters that
@@ -154,17 +158,18 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", batches: int = BATC
     that share an id count as one document; rows without id stay unchanged and
     hold nothing.  All rows and columns are kept.
     """
+    owner, version, dropped = (free_name(docs.columns, name) for name in ("_id", "_version", "_dropped"))
     drops = dropped_lines(docs, text, batches).select(
-        F.col("doc_id").alias("_id"), F.col("version").alias("_version"), F.col("dropped").alias("_dropped")
+        F.col("doc_id").alias(owner), F.col("version").alias(version), F.col("dropped").alias(dropped)
     )
     body = F.col(f"`{text}`")
-    joined = docs.join(drops, (F.col("doc_id") == F.col("_id")) & (F.xxhash64(body) == F.col("_version")), "left")
-    kept = F.when(F.col("_dropped").isNull(), body).otherwise(F.array_join(_without(_lines(body), F.col("_dropped")), "\n"))
+    joined = docs.join(drops, (F.col("doc_id") == F.col(owner)) & (F.xxhash64(body) == F.col(version)), "left")
+    kept = F.when(F.col(dropped).isNull(), body).otherwise(F.array_join(_without(_lines(body), F.col(dropped)), "\n"))
     n_lines = F.char_length(F.coalesce(body, F.lit(""))) - F.char_length(F.replace(F.coalesce(body, F.lit("")), F.lit("\n"), F.lit(""))) + 1
+    added = {"n_lines": n_lines.cast("long"), "n_dropped": F.coalesce(F.size(dropped), F.lit(0)).cast("long")} if counts else {}
     return joined.select(
-        *[kept.alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns if c not in ("n_lines", "n_dropped")],
-        n_lines.cast("long").alias("n_lines"),
-        F.coalesce(F.size("_dropped"), F.lit(0)).cast("long").alias("n_dropped"),
+        *[kept.alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns if c.lower() not in added],
+        *[column.alias(name) for name, column in added.items()],
     )
 
 

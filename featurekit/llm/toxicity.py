@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featurekit.llm.columns import free_name
 from featurekit.sources.tables import read_table
 from featurekit.storage import materialize
 
@@ -186,10 +187,10 @@ def fit_logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return w
 
 
-def _with_features(docs: DataFrame, keep: list[str], model) -> DataFrame:
-    """Columns ``keep`` and ``features`` of every document."""
-    names = [*keep, "features"]
-    schema = ", ".join([*(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep), "features array<double>"])
+def _with_features(docs: DataFrame, keep: list[str], model, into: str = "features") -> DataFrame:
+    """Columns ``keep`` of every document and its features in column ``into``."""
+    names = [*keep, into]
+    schema = ", ".join([*(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep), f"`{into}` array<double>"])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ratios = RatioModel(*pickle.loads(model.value))
@@ -197,19 +198,19 @@ def _with_features(docs: DataFrame, keep: list[str], model) -> DataFrame:
             rows = [ratios.features(text) for text in batch.column(len(keep)).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], pa.array(rows, pa.list_(pa.float64()))], names=names)
 
-    return docs.select(*[F.col(f"`{c}`") for c in keep], F.col("text").alias("_scored")).mapInArrow(score, schema)
+    return docs.select(*[F.col(f"`{c}`") for c in keep], F.col("text").alias(into)).mapInArrow(score, schema)
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Columns ``keep`` (all by default) of every document, with ``score`` from
-    0 to 1, higher where label 1 is likelier.
+def score_toxicity(docs: DataFrame, labels: DataFrame, keep: list[str] | None = None, into: str = "score") -> DataFrame:
+    """Columns ``keep`` (all by default) of every document, with a score from 0
+    to 1 in column ``into``, higher where label 1 is likelier.
 
     ``labels`` has ``doc_id`` and ``toxic``; held-out documents' labels and
     null ones are not used, and of several labels of one document the highest
     counts.  Null and empty texts have no words and all get the same low-ratio
     score.  With no toxic label to learn from, every score is 0.
     """
-    keep = [c for c in (docs.columns if keep is None else keep) if c != "score"]
+    keep = [c for c in (docs.columns if keep is None else keep) if c.lower() != into.lower()]
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").where(~held_out(F.col("doc_id")))
     known = known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 3
@@ -221,18 +222,18 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, keep: list[str] | None =
     model = docs.sparkSession.sparkContext.broadcast(pickle.dumps((seen, backoff)))
     sample = _with_features(texts(fold, MAX_SCORE_TEXTS), ["toxic"], model).toPandas()
     if not sample["toxic"].any():
-        return docs.select(*[F.col(f"`{c}`") for c in keep], F.lit(0.0).alias("score"))
+        return docs.select(*[F.col(f"`{c}`") for c in keep], F.lit(0.0).alias(into))
     *slopes, constant = fit_logistic(np.array(sample["features"].tolist()), sample["toxic"].to_numpy(dtype=float)).tolist()
-    logit = sum((F.col("features")[i] * slope for i, slope in enumerate(slopes)), F.lit(constant))
-    scored = _with_features(docs, keep, model)
-    return scored.select(*[F.col(f"`{c}`") for c in keep], (1 / (1 + F.exp(-logit))).alias("score"))
+    features = free_name(keep, "features")
+    logit = sum((F.col(features)[i] * slope for i, slope in enumerate(slopes)), F.lit(constant))
+    scored = _with_features(docs, keep, model, features)
+    return scored.select(*[F.col(f"`{c}`") for c in keep], (1 / (1 + F.exp(-logit))).alias(into))
 
 
 def ordinary_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents, with all their columns, that score below ``THRESHOLD``."""
-    return score_toxicity(docs.withColumnRenamed("score", "_own_score"), labels).where(F.col("score") < THRESHOLD).drop(
-        "score"
-    ).withColumnRenamed("_own_score", "score")
+    score = free_name(docs.columns, "score")
+    return score_toxicity(docs, labels, into=score).where(F.col(score) < THRESHOLD).drop(score)
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -58,3 +58,9 @@ def test_empty_benchmark_and_documents(spark):
     assert not decontaminate.contamination_report(d, b).first().contaminated
     assert decontaminate.contamination_report(d.limit(0), b).count() == 0
     assert decontaminate.clean_documents(d, b).columns == d.columns
+
+
+def test_own_columns_stay(spark):
+    d = spark.createDataFrame([(1, "a b", 3, 4, 5), (2, "c d", 3, 4, 5)], "doc_id long, text string, hits int, _hits int, _scanned int")
+    b = spark.createDataFrame([(7, "c d")], "item_id long, text string")
+    assert [tuple(r) for r in decontaminate.clean_documents(d, b).collect()] == [(1, "a b", 3, 4, 5)]

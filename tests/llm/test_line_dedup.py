@@ -45,3 +45,12 @@ def test_columns_and_empty_table(spark):
     df = spark.createDataFrame([(1, "x", 3, "h")], "doc_id long, text string, n_lines int, h1 string")
     assert drop_repeated_lines(df).columns == ["doc_id", "text", "h1", "n_lines", "n_dropped"]
     assert drop_repeated_lines(df.limit(0)).count() == 0
+
+
+def test_own_columns_stay(spark):
+    line = "a line of two documents"
+    df = spark.createDataFrame(
+        [(i, line, "id", "version", "dropped", 7) for i in (1, 2)], "doc_id long, text string, _id string, _version string, _dropped string, n_lines int"
+    )
+    rows = sorted(map(tuple, drop_repeated_lines(df, counts=False).collect()))
+    assert rows == [(1, line, "id", "version", "dropped", 7), (2, "", "id", "version", "dropped", 7)]
