@@ -266,10 +266,10 @@ def open_tiles(members: DataFrame, classes: DataFrame, nodes: DataFrame) -> Data
     load = F.sum(F.greatest("n_shingles", F.lit(LEAST_LOAD)))
     counts = labelled.groupBy("bucket", "class").agg(F.count("*").alias("n"), load.alias("load"))
     spans = counts.groupBy("bucket").agg(
-        F.count("*").alias("classes"), F.sum("n").alias("size"), F.sum("load").alias("load"), F.max_by(F.struct("class", "load"), F.struct("n", "class")).alias("main")
+        F.count("*").alias("classes"), F.sum("load").alias("load"), F.max_by(F.struct("class", "load"), F.struct("n", "class")).alias("main")
     )
-    # The two nodes of a bucket have met as central pair.
-    open_buckets = spans.where("classes > 1 AND size > 2").selectExpr(
+    # Also those of two nodes: each may have met another node as its central one.
+    open_buckets = spans.where("classes > 1").selectExpr(
         "bucket", "main.class AS main", f"1 + (load - main.load) div {BLOCK_SHINGLES} AS i", f"1 + load div {BLOCK_SHINGLES} AS j"
     )
     rows = labelled.join(open_buckets, "bucket")

@@ -57,6 +57,19 @@ def test_classes_match_all_pairs(spark, monkeypatch):
     assert sorted(map(tuple, minhash.minhash_classes(df).collect())) == _expected(docs)
 
 
+def test_chains_of_links_hold_together(spark):
+    docs = []
+    for chain in range(40):
+        rng = random.Random(chain)
+        words = [f"w{rng.randrange(10**6)}" for _ in range(104)]
+        for i in range(6):
+            docs.append((10 * chain + i, " ".join(words)))
+            # Only neighbours in the chain link, and many of their keys are theirs alone.
+            words = words[7:] + [f"w{rng.randrange(10**6)}" for _ in range(7)]
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    assert sorted(map(tuple, minhash.minhash_classes(df).collect())) == _expected(docs)
+
+
 def test_sketches_agree_as_often_as_sets_overlap():
     rng = np.random.default_rng(4)
     for size in (1, 7, 150, 3000):
