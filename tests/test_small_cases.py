@@ -1,13 +1,15 @@
 """Hand-built cases with known answers: neighbour ranks and votes (with and
 without skipping the nearest), label indexing ties, folds, accuracy."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
 from featurekit.functions.folds import fold_of
 from featurekit.operators.evaluation import accuracy, cross_validate_with, vote
 from featurekit.operators.labels import label_dictionary
-from featurekit.operators.neighbours import knn_classify, nearest_neighbours
+from featurekit.operators.neighbours import knn_classify, nearest_neighbours, pairwise_distance
 
 TRAIN = [(1, [0.0, 1.0], "a"), (2, [2.0, 0.0], "b"), (3, [0.0, -2.0], "c"), (4, [3.0, 4.0], "b"), (5, [6.0, 8.0], "a")]
 
@@ -204,3 +206,14 @@ def test_compared_pairs_grow_slower_than_the_square():
         assert all(len(v) for v in visits)
         seen.append(sum(map(len, visits)))
     assert seen[1] < 1.5 * seen[0]
+
+
+def test_all_pairs_are_formed_without_copies_of_the_rows(spark):
+    left = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(7)], "id long, features array<double>")
+    right = spark.createDataFrame([(i, [2.0, float(i)]) for i in range(4)], "id long, features array<double>")
+    for a, b in ((left, right), (right, left)):
+        pairs = pairwise_distance(a, b, query_id="id", candidate_id="id", dims=2)
+        far = lambda x, y: math.sqrt((x[0] - y[0]) ** 2 + (x[1] - y[1]) ** 2)
+        expected = [(x.id, y.id, far(x.features, y.features)) for x in a.collect() for y in b.collect()]
+        assert sorted(map(tuple, pairs.collect())) == sorted(expected)
+        assert "Generate" not in pairs._jdf.queryExecution().executedPlan().toString()
