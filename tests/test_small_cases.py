@@ -3,13 +3,15 @@ without skipping the nearest), label indexing ties, folds, accuracy."""
 
 import math
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from featurekit.functions.folds import fold_of
 from featurekit.operators.evaluation import accuracy, cross_validate_with, vote
 from featurekit.operators.labels import label_dictionary
-from featurekit.operators.neighbours import knn_classify, nearest_neighbours, pairwise_distance
+from featurekit.operators.neighbours import _distances, knn_classify, nearest_neighbours, pairwise_distance
 
 TRAIN = [(1, [0.0, 1.0], "a"), (2, [2.0, 0.0], "b"), (3, [0.0, -2.0], "c"), (4, [3.0, 4.0], "b"), (5, [6.0, 8.0], "a")]
 
@@ -208,6 +210,26 @@ def test_compared_pairs_grow_slower_than_the_square():
     assert seen[1] < 1.5 * seen[0]
 
 
+def test_near_queries_share_the_candidates_in_reach():
+    rng = np.random.default_rng(5)
+    table = lambda name, points, ids: pa.table({name: ids, "_f": list(points), "_g": ids % 3})
+    queries, candidates = rng.random((2000, 3)), rng.random((4000, 3))
+    left, right = table("_qid", queries, np.arange(2000)), table("_cid", candidates, np.arange(4000))
+    limits = np.full(2000, 0.1)
+    for limit in (None, limits):
+        compared, answered = 0, []
+        for rows, columns, distance in _distances(left, right, 4, True, 0.0, limit):
+            compared += distance.size
+            answered += rows.tolist()
+            for i, found in zip(rows, distance):
+                every = np.sqrt(((queries[i] - candidates) ** 2).sum(axis=1))
+                every[np.arange(4000) % 3 == i % 3] = np.inf
+                wanted = np.sort(every)[:4] if limit is None else np.sort(every[every <= limit[i]])
+                assert np.allclose(np.sort(found)[: len(wanted)], wanted)
+        assert sorted(answered) == list(range(2000))
+        assert compared < 2000 * 4000 / 6
+
+
 def test_all_pairs_are_formed_without_copies_of_the_rows(spark):
     left = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(7)], "id long, features array<double>")
     right = spark.createDataFrame([(i, [2.0, float(i)]) for i in range(4)], "id long, features array<double>")
