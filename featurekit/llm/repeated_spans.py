@@ -3,8 +3,9 @@
 Every string of ``WINDOW`` bytes that occurs in a document of smaller id is
 removed, wherever it starts.  Strings are compared by sorting suffixes of many
 pieces at once, column by column: each round puts one more symbol in front of
-every piece and updates the pieces' joint Burrows-Wheeler transform and the
-common prefixes of neighbouring suffixes.
+every piece and updates the order of the suffixes and the common prefixes of
+neighbouring ones.  Equal strings stand in the same column, since pieces are
+aligned at their anchors, so a round only sorts one suffix of each piece.
 
 A text is cut so that equal strings meet: each window belongs to its anchor,
 the smallest hash of the 16-byte strings inside it, and consecutive windows of
@@ -36,7 +37,7 @@ RUN = WINDOW - ANCHOR + 1  # anchors in a window, and most windows in a piece
 BUCKET_BYTES = 16 << 20
 # Bytes of pieces sorted together, few enough for a processor's cache; pieces of
 # one anchor are never parted.
-SORT_BYTES = 128 << 10
+SORT_BYTES = 256 << 10
 
 # Documents packed together; larger packs compress better.
 BATCH_ROWS = 4000
@@ -44,12 +45,17 @@ BATCH_ROWS = 4000
 _LAST = np.iinfo(np.int64).max  # stands for a missing id: after all others
 
 
+def _string_hashes(words: np.ndarray) -> np.ndarray:
+    """The hash of each string of ``ANCHOR`` bytes, from the 8 bytes at each place."""
+    return mix(words[..., :-8] * np.uint64(0x9E3779B97F4A7C15) + mix(words[..., 8:]))
+
+
 def window_anchors(data: np.ndarray) -> np.ndarray:
     """The anchor of the window that starts at each byte."""
     if len(data) < WINDOW:
         return np.zeros(0, dtype=np.uint64)
     words = np.ndarray((len(data) - 7,), dtype="<u8", buffer=data, strides=(1,))
-    low = mix(words[:-8] * np.uint64(0x9E3779B97F4A7C15) + mix(words[8:]))
+    low = _string_hashes(words)
     width = 1
     while 2 * width <= RUN:
         low = np.minimum(low[:-width], low[width:])
@@ -67,70 +73,66 @@ def anchor_runs(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, np.minimum(np.repeat(starts + lengths, parts) - first, RUN)
 
 
-def _spread(values: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """``values`` in order at the marked ``places``, zeros elsewhere."""
-    out = np.zeros(len(places), dtype=values.dtype)
-    out[places] = values
-    return out
+def _aligned(pieces: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The windows of ``pieces`` (rows, right-aligned) set below each other so
+    that every window has its anchor in column ``RUN - 1``.
+
+    Returns the symbols, column by column, and for each row its piece, its first
+    column, its number of windows and its first window.  A piece has a row for
+    each place of its anchor, mostly one: a window belongs to the first in it.
+    """
+    count, width = pieces.shape
+    start = width - lengths
+    words = np.ndarray((count, width - 7), dtype="<u8", buffer=np.ascontiguousarray(pieces), strides=(width, 1))
+    hashes = _string_hashes(words)
+    hashes[np.arange(hashes.shape[1]) < start[:, None]] = np.iinfo(np.uint64).max
+    piece, anchor = np.nonzero(hashes == hashes.min(axis=1)[:, None])
+    anchor -= start[piece]
+    first = np.zeros(len(piece), dtype=np.int64)
+    again = np.flatnonzero(piece[1:] == piece[:-1]) + 1
+    first[again] = anchor[again - 1] + 1
+    windows = np.minimum(anchor, lengths[piece] - WINDOW) + 1 - first
+    some = windows > 0
+    piece, anchor, first, windows = piece[some], anchor[some], first[some], windows[some]
+    left = first + RUN - 1 - anchor
+    column = np.arange(width)[:, None]
+    source = piece * width + start[piece] + anchor - (RUN - 1) + column
+    inside = (column >= left) & (column < left + windows + WINDOW - 1)
+    return np.where(inside, pieces.ravel().take(source, mode="clip") + np.uint8(1), np.uint8(0)), piece, left, windows, first
 
 
 def repeated_windows(pieces: np.ndarray, lengths: np.ndarray, holder: np.ndarray) -> np.ndarray:
     """For each window of each piece (a row of ``pieces``, right-aligned), the
     smallest ``holder`` of a piece that contains the same window.
 
-    Suffixes are kept sorted as two columns: the symbol before each suffix (0:
-    none yet) and the length of the prefix it shares with the one above it,
-    counted up to ``WINDOW``.  Symbols are bytes plus one; UTF-8 never uses byte 255.
+    Equal windows have their anchor at the same place, so they start in the same
+    column once anchors stand below each other.  Each round sorts the suffixes
+    that start in one column, from those of the column after it, and counts the
+    prefix that each shares with the one above it up to ``WINDOW``.  Symbols are
+    bytes plus one (0: no text); UTF-8 never uses byte 255.
     """
-    count, width = pieces.shape
-    symbol = np.zeros(count, dtype=np.uint8)
-    common = np.zeros(count, dtype=np.uint8)
-    owner = np.empty(int(lengths.sum()) + count, dtype=np.int32)
-    front = np.arange(count)  # where the longest suffix of each piece stands
-    for column in range(1, int(lengths.max()) + 1):
-        active = np.flatnonzero(lengths >= column)
-        at = front[active]
-        symbol[at] = pieces[active, width - column] + np.uint8(1)
-        order = np.argsort(symbol, kind="stable")
-        order = order[np.count_nonzero(symbol == 0) :]
-        # Ranks of the new suffixes, ascending, and the pieces they belong to.
-        owner[at] = active
-        fresh = np.zeros(len(symbol), dtype=bool)
-        fresh[at] = True
-        new = np.flatnonzero(fresh[order])
-        front[owner[order[new]]] = count + new
+    symbols, piece, left, windows, first = _aligned(pieces, lengths)
+    holders = holder[piece]
+    order = np.arange(len(piece))
+    common = np.zeros(len(piece) + 1, dtype=np.uint8)
+    found = np.empty((RUN, len(piece)), dtype=np.int64)
+    for column in range(len(symbols) - 1, -1, -1):
+        symbol = symbols[column][order]
+        step = np.argsort(symbol, kind="stable")
+        symbol, order = symbol[step], order[step]
         # Putting a symbol in front keeps the order of suffixes that share it;
         # their common prefix is the least one on the way between them, plus one.
-        changed = np.column_stack([new, new + 1]).ravel()
-        changed = changed[(np.diff(changed, prepend=0) > 0) & (changed < len(order))]
-        above, below = order[changed - 1], order[changed]
-        same = symbol[above] == symbol[below]
-        value = np.zeros(len(changed), dtype=np.uint8)
-        if same.any():
-            bounds = np.column_stack([above[same] + 1, below[same] + 1]).ravel()
-            least = np.minimum.reduceat(np.append(common, np.uint8(0)), bounds)[::2]
-            value[same] = np.minimum(least + 1, WINDOW)
-        old = np.ones(len(symbol) + len(new), dtype=bool)
-        old[count + new] = False
-        symbol, common = _spread(symbol, old), _spread(common, old)
-        common[count + changed] = value
-    # Walk every piece once more, now to find where each of its suffixes stands.
-    order = np.argsort(symbol, kind="stable")
-    order = order[np.count_nonzero(symbol == 0) :]
-    step = np.empty(len(symbol), dtype=np.int64)
-    step[order] = count + np.arange(len(order))
-    group = np.cumsum(common < WINDOW)
-    place = np.full((count, RUN), -1, dtype=np.int64)
-    at = np.arange(count)
-    for column in range(1, int(lengths.max()) + 1):
-        active = np.flatnonzero(lengths >= column)
-        at[active] = step[at[active]]
-        if column >= WINDOW:
-            place[active, lengths[active] - column] = group[at[active]]
-    first = np.full(int(group[-1]) + 1, _LAST, dtype=np.int64)
-    has = place >= 0
-    np.minimum.at(first, place[has], np.broadcast_to(holder[:, None], place.shape)[has])
-    return np.where(has, first[place], _LAST)
+        least = np.minimum.reduceat(common, step + 1)[:-1]
+        common[1:-1] = np.where(symbol[1:] == symbol[:-1], np.minimum(least + 1, WINDOW), 0)
+        if column < RUN:
+            starts = np.flatnonzero(common[:-1] < WINDOW)
+            smallest = np.minimum.reduceat(holders[order], starts)
+            found[column, order] = np.repeat(smallest, np.diff(starts, append=len(order)))
+    low = np.full((len(pieces), RUN), _LAST)
+    at = np.arange(RUN)[:, None]
+    column, row = np.nonzero((at >= left) & (at < left + windows))
+    low[piece[row], column - left[row] + first[row]] = found[column, row]
+    return low
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from featurekit.llm import repeated_spans as rs
 
 
@@ -47,3 +49,21 @@ def test_no_rows_and_nothing_shared(spark):
     df = spark.createDataFrame([(1, "short"), (2, "x y z" * 30)], "doc_id long, text string")
     assert {bytes(r.kept) for r in rs.remove_repeats(df).collect()} == {b"short", b"x y z" * 30}
     assert rs.remove_repeats(df.limit(0)).count() == 0
+
+
+def test_each_suffix_is_sorted_once(monkeypatch):
+    rng = np.random.default_rng(3)
+    width = rs.WINDOW + rs.RUN - 1
+    text = rng.integers(97, 123, 40_000).astype(np.uint8)
+    first, windows = rs.anchor_runs(rs.window_anchors(text))
+    sizes = windows + rs.WINDOW - 1
+    pieces = np.zeros((len(first), width), dtype=np.uint8)
+    for row, (a, size) in enumerate(zip(first, sizes)):
+        pieces[row, width - size :] = text[a : a + size]
+    twice, sizes = np.concatenate([pieces, pieces]), np.concatenate([sizes, sizes])
+    sort, rows = np.argsort, []
+    monkeypatch.setattr(rs.np, "argsort", lambda x, **kind: rows.append(len(x)) or sort(x, **kind))
+    low = rs.repeated_windows(twice, sizes, np.arange(len(twice)))
+    assert sum(rows) <= twice.size
+    assert (low[: len(first)] == low[len(first) :]).all()
+    assert (low.max(axis=1, where=np.arange(rs.RUN) < sizes[:, None] - rs.WINDOW + 1, initial=-1) == np.tile(np.arange(len(first)), 2)).all()
