@@ -235,3 +235,29 @@ def test_most_similar_with_repeated_and_unrelated_vectors(spark):
     got = sorted((r.query_id, r.rank, r.candidate_id) for r in most_similar(asked, known, 4, 3, tile=2).collect())
     assert got == [(1, 1, 20), (1, 2, 1), (1, 3, 2)]
     assert most_similar(asked, known.limit(0), 4, 3).count() == 0
+
+
+def test_similarity_copies_rows_a_few_times():
+    from featurekit.operators.similarity import tile_blocks
+
+    assert sum(tile_blocks(2_000_000, 2_000_000, 12)) < 20
+
+
+def test_nearest_by_cosine_passes_over_no_answer(spark):
+    import numpy as np
+
+    from featurekit.operators.similarity import nearest_by_cosine
+
+    # Made-up documents; the first words are frequent and weigh little.
+    rng = np.random.default_rng(3)
+    dense = (rng.random((5000, 60)) < np.linspace(0.7, 0.02, 60)) * np.linspace(0.3, 4, 60)
+    dense = dense[dense.any(axis=1)]
+    rows = [(i, np.flatnonzero(v).tolist(), v[v > 0].tolist()) for i, v in enumerate(dense)]
+    docs = spark.createDataFrame(rows, "id long, idx array<int>, val array<double>")
+    got = {r.id: (r.nearest_id, r.cosine) for r in nearest_by_cosine(docs, "id", "idx", "val", 60).collect()}
+    unit = dense / np.linalg.norm(dense, axis=1)[:, None]
+    cosine = unit @ unit.T
+    np.fill_diagonal(cosine, -1)
+    nearest = (cosine >= cosine.max(axis=1)[:, None] - 1e-12).argmax(axis=1)
+    assert [got[i][0] for i in range(len(dense))] == nearest.tolist()
+    assert np.allclose([got[i][1] for i in range(len(dense))], cosine.max(axis=1), atol=1e-12)
