@@ -261,3 +261,21 @@ def test_nearest_by_cosine_passes_over_no_answer(spark):
     nearest = (cosine >= cosine.max(axis=1)[:, None] - 1e-12).argmax(axis=1)
     assert [got[i][0] for i in range(len(dense))] == nearest.tolist()
     assert np.allclose([got[i][1] for i in range(len(dense))], cosine.max(axis=1), atol=1e-12)
+
+
+def test_most_similar_over_frequent_words(spark):
+    import numpy as np
+
+    from featurekit.operators.similarity import most_similar
+
+    # Made-up documents; the first words are frequent and weigh little.
+    rng = np.random.default_rng(5)
+    dense = (rng.random((6000, 60)) < np.linspace(0.7, 0.02, 60)) * np.linspace(0.3, 4, 60)
+    dense = dense[dense.any(axis=1)]
+    rows = [(i, np.flatnonzero(v).tolist(), v[v > 0].tolist()) for i, v in enumerate(dense)]
+    docs = spark.createDataFrame(rows, "id long, idx array<int>, val array<double>")
+    got = {(r.query_id, r.rank): r.candidate_id for r in most_similar(docs.where("id < 300"), docs.where("id >= 300"), 60, 5).collect()}
+    unit = dense / np.linalg.norm(dense, axis=1)[:, None]
+    cosine = np.round(unit[:300] @ unit[300:].T, 9)
+    best = np.argsort(-cosine, axis=1, kind="stable")[:, :5] + 300
+    assert got == {(i, j + 1): best[i, j] for i in range(300) for j in range(5)}
