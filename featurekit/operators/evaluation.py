@@ -50,9 +50,20 @@ def vote(
     gathered into one array and voted in place, so the only grouping is by
     query, which the ranking window before it has already partitioned.
     """
-    lists = neighbours.where(F.col("rank") > skip_nearest).groupBy(*query_keys).agg(
+    lists = neighbour_lists(neighbours, query_keys, label, skip_nearest)
+    return vote_lists(lists, query_keys, k_max, skip_nearest=skip_nearest, k_min=k_min)
+
+
+def neighbour_lists(neighbours: DataFrame, query_keys: Sequence[str], label: str, skip_nearest: int = 0) -> DataFrame:
+    """Each query's neighbours beyond ``skip_nearest`` as ``_nb``, an array of rank
+    and label."""
+    return neighbours.where(F.col("rank") > skip_nearest).groupBy(*query_keys).agg(
         F.array_sort(F.collect_list(F.struct(F.col("rank").alias("r"), F.col(label).alias("l")))).alias("_nb")
     )
+
+
+def vote_lists(lists: DataFrame, query_keys: Sequence[str], k_max: int, *, skip_nearest: int = 0, k_min: int = 1) -> DataFrame:
+    """``vote`` of the ``neighbour_lists``, each row keeping its ``query_keys``."""
     per_k = lists.select(
         *query_keys,
         F.inline(
@@ -93,18 +104,21 @@ def fold_accuracy(
     fold: str = "fold",
     actual: str = "actual",
     k_values: Sequence[int] = (5,),
+    weight: str | None = None,
 ) -> DataFrame:
     """Accuracy per (k, fold): n_rows held out, n_correct, accuracy_pct.
 
     ``held_out`` has one row per held-out query with its fold; ``predictions``
     has ``fold, k, predicted`` and the ``actual`` label.  Held-out rows
     without a prediction count as wrong.  Folds without rows are absent.
+    ``weight`` names a column of both that holds how many queries a row stands for.
     """
     spark = held_out.sparkSession
-    n_rows = held_out.groupBy(fold).agg(F.count(F.lit(1)).alias("n_rows"))
+    each = F.col(weight) if weight else F.lit(1)
+    n_rows = held_out.groupBy(fold).agg(F.sum(each).alias("n_rows"))
     ks = spark.createDataFrame([(int(k),) for k in k_values], "k int")
     correct = predictions.groupBy(fold, "k").agg(
-        F.sum(F.when(F.col("predicted") == F.col(actual), 1).otherwise(0)).alias("n_correct")
+        F.sum(F.when(F.col("predicted") == F.col(actual), each).otherwise(0)).alias("n_correct")
     )
     # n_rows has one row per fold and ks one per k: both tiny by construction.
     grid = F.broadcast(n_rows).crossJoin(F.broadcast(ks))

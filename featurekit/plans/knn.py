@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurekit.operators.stats import exact_mean_sd
-from featurekit.operators.evaluation import assign_folds, fold_accuracy, sweep_summary, vote
+from featurekit.operators.evaluation import assign_folds, fold_accuracy, neighbour_lists, sweep_summary, vote, vote_lists
 from featurekit.operators.labels import label_dictionary
 from featurekit.operators.joins import checked_broadcast
 from featurekit.operators.neighbours import knn_classify, nearest_neighbours, pairwise_distance
@@ -124,27 +124,33 @@ def specimen_self_neighbours(spark: SparkSession, folder: str, k: int = 10) -> D
 # --- cross-validation -------------------------------------------------------
 
 
+def held_out_points(rows: DataFrame, label: str = LABEL) -> DataFrame:
+    """The points that labelled rows (with ``fold``) hold in each fold, since rows
+    of one fold with equal features have the same neighbours.  ``specimen_id`` is
+    the smallest there, and ``held`` lists each ``actual`` label with its number of
+    rows ``n``."""
+    labels = rows.groupBy("features", "fold", F.col(label).alias("actual")).agg(F.min("specimen_id").alias("specimen_id"), F.count("*").alias("n"))
+    return stable(labels.groupBy("features", "fold").agg(F.min("specimen_id").alias("specimen_id"), F.collect_list(F.struct("actual", "n")).alias("held")))
+
+
 def cross_validated_neighbours(
-    rows: DataFrame, k_max: int, *, label: str = LABEL, training: DataFrame | None = None
+    points: DataFrame, training: DataFrame, k_max: int, *, label: str = LABEL, apart: bool = False
 ) -> DataFrame:
-    """For each labelled row (with ``fold``), its k_max nearest training rows,
-    carrying the row's fold and actual label and the neighbour's label.
-
-    Training rows are those of the other folds, unless ``training`` gives the
-    rows of every fold's training set, ``fold`` being the fold held out.
-    ``rows`` are read several times: they come from a checkpoint."""
-    q = rows.select("specimen_id", "features", "fold", F.col(label).alias("actual"))
-    c = (rows if training is None else training).select("specimen_id", "features", "fold", F.col(label).alias("neighbour_label"))
+    """For each of the ``held_out_points``, its k_max nearest training rows,
+    carrying the point's fold and the neighbour's label.
+
+    Training rows are those of ``training`` in other folds, or with ``apart`` in the
+    same, ``fold`` then being the fold that a row is trained on for."""
     return nearest_neighbours(
-        q,
-        c,
+        points,
+        training.select("specimen_id", "features", "fold", F.col(label).alias("neighbour_label")),
         k_max,
         query_id="specimen_id",
         candidate_id="specimen_id",
-        group="fold" if training is None else None,
-        within=None if training is None else "fold",
+        group=None if apart else "fold",
+        within="fold" if apart else None,
         checkpointed=True,
-        query_payload=["fold", "actual"],
+        query_payload=["fold", "held"],
         candidate_payload=["neighbour_label"],
     )
 
@@ -161,20 +167,27 @@ def cross_validate(
     """Per-fold accuracy of the neighbour vote for each k in ``k_values``.
 
     ``rows``: one labelled row per id with ``features`` and ``fold``; checkpointed
-    here unless they already come from a checkpoint.  ``training``: see
-    ``cross_validated_neighbours``.
+    here unless they already come from a checkpoint.  ``training`` gives the rows of
+    every fold's training set, ``fold`` being the fold held out; without it they are
+    the rows of the other folds.
     Returns ``k, fold, n_rows, n_correct, accuracy_pct``.
     """
     k_values = sorted(set(int(k) for k in k_values))
     k_max = max(k_values)
     rows = rows.select("specimen_id", "features", "fold", label)
     rows = rows if checkpointed else stable(rows)
-    nb = cross_validated_neighbours(rows, k_max + skip_nearest, label=label, training=training)
-    votes = vote(
-        nb, ["specimen_id", "fold", "actual"], "neighbour_label", k_max,
-        skip_nearest=skip_nearest, k_min=min(k_values),
+    points = held_out_points(rows, label)
+    nb = cross_validated_neighbours(
+        points, rows if training is None else training, k_max + skip_nearest, label=label, apart=training is not None
+    )
+    # Points with the same labels around them vote alike.
+    lists = neighbour_lists(nb, ["specimen_id", "fold", "held"], "neighbour_label", skip_nearest)
+    lists = lists.select("fold", "_nb", F.inline("held")).groupBy("fold", "_nb", "actual").agg(F.sum("n").alias("n"))
+    votes = vote_lists(
+        lists, ["fold", "actual", "n"], k_max, skip_nearest=skip_nearest, k_min=min(k_values)
     ).where(F.col("k").isin(k_values))
-    return fold_accuracy(rows.select("specimen_id", "fold"), votes, k_values=k_values)
+    held = points.select("fold", F.inline("held"))
+    return fold_accuracy(held, votes, k_values=k_values, weight="n")
 
 
 def _folded(rows: DataFrame) -> DataFrame:
@@ -260,13 +273,14 @@ def knn_confusion_matrix(spark: SparkSession, folder: str, k: int = 5) -> DataFr
     vote had no voters are counted under a NULL prediction.  The diagonal
     sums to the correct predictions of ``knn_fold_accuracy``."""
     rows = stable(_folded(labelled_specimens(spark, folder)))
-    nb = cross_validated_neighbours(rows, k)
+    points = held_out_points(rows)
+    nb = cross_validated_neighbours(points, rows, k)
     votes = vote(nb, ["specimen_id"], "neighbour_label", k, k_min=k).where(F.col("k") == k)
     return (
-        rows.select("specimen_id", F.col(LABEL).alias("actual"))
-        .join(votes.select("specimen_id", "predicted"), "specimen_id", "left")
+        points.join(votes.select("specimen_id", "predicted"), "specimen_id", "left")
+        .select("predicted", F.inline("held"))
         .groupBy("actual", "predicted")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("n").alias("n"))
     )
 
 

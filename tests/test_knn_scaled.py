@@ -86,3 +86,10 @@ def test_fold_scaled_matches_brute_force(spark, folder):
     for f in expected:
         assert got[f][:2] == expected[f][:2], f
         assert got[f][2] == pytest.approx(expected[f][2])
+
+
+def test_rows_at_one_point_are_searched_for_once(spark):
+    rows = [(i, [float(i % 3)], i % 2, "ab"[i % 5 == 0]) for i in range(60)]
+    points = K.held_out_points(spark.createDataFrame(rows, "specimen_id bigint, features array<double>, fold int, class string"))
+    held = {r.specimen_id: sorted(map(tuple, r.held)) for r in points.collect()}
+    assert held == {i: [("a", 8), ("b", 2)] for i in range(6)}
