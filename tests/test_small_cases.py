@@ -239,3 +239,14 @@ def test_all_pairs_are_formed_without_copies_of_the_rows(spark):
         expected = [(x.id, y.id, far(x.features, y.features)) for x in a.collect() for y in b.collect()]
         assert sorted(map(tuple, pairs.collect())) == sorted(expected)
         assert "Generate" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
+def test_one_far_query_does_not_widen_the_search_of_others():
+    """Made-up points: most in a cluster, some queries far outside of it."""
+    rng = np.random.default_rng(8)
+    candidates = rng.random((20_000, 4))
+    queries = rng.random((2000, 4))
+    queries[::50] += 30
+    left, right = pa.table({"_qid": np.arange(2000), "_f": list(queries)}), pa.table({"_cid": np.arange(20_000), "_f": list(candidates)})
+    compared = sum(distance.size for _, _, distance in _distances(left, right, 5, False, 0.0))
+    assert compared < 2000 * 20_000 / 20
